@@ -83,10 +83,15 @@ def classification_report(df: DataFrame, target: str = "target", prediction: str
     def wavg(a: Column, b: Column) -> Column:
         return div(a * s0 + b * s1, total)
 
+    def row(name: str, p: Column, r: Column, f: Column, support: Column) -> Column:
+        return F.struct(
+            F.lit(name).alias("class"), p.alias("precision"), r.alias("recall"), f.alias("f1"), support.alias("support")
+        )
+
     rows = F.array(
-        F.struct(F.lit("0").alias("class"), p0.alias("precision"), r0.alias("recall"), f0.alias("f1"), s0.alias("support")),
-        F.struct(F.lit("1"), p1, r1, f1, s1),
-        F.struct(F.lit("macro avg"), (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, total),
-        F.struct(F.lit("weighted avg"), wavg(p0, p1), wavg(r0, r1), wavg(f0, f1), total),
+        row("0", p0, r0, f0, s0),
+        row("1", p1, r1, f1, s1),
+        row("macro avg", (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, total),
+        row("weighted avg", wavg(p0, p1), wavg(r0, r1), wavg(f0, f1), total),
     )
     return c.select(F.inline(rows))

@@ -109,11 +109,11 @@ def write_posts_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Write rows as CSV with a header, quoting so newlines and quotes survive.
 
     White space is written as is.  ``single_file`` is meant for small outputs
-    such as review samples.
+    such as review samples.  The target folder must not exist yet.
     """
     out = df.coalesce(1) if single_file else df
     (
-        out.write.mode("overwrite")
+        out.write.mode("errorifexists")
         .option("header", True)
         .option("escape", '"')
         .option("quoteAll", True)
