@@ -13,6 +13,7 @@ import html as _html
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Default element patterns of the post pages: body, author handle, post time.
 PAGE_PATTERNS = {
@@ -22,7 +23,7 @@ PAGE_PATTERNS = {
 }
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def unescape_entities(s: pd.Series) -> pd.Series:
     """Decode HTML character references (named, decimal and hex)."""
     return s.map(lambda v: _html.unescape(v) if isinstance(v, str) else v)
