@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.functions import html
@@ -90,7 +90,7 @@ def select_run_posts(posts: DataFrame, seen: DataFrame, terms: Sequence[str], n:
 class CollectionResult:
     posts: DataFrame
     authors: DataFrame
-    saved: Observation
+    saved: int
 
 
 def run_collection(
@@ -111,23 +111,27 @@ def run_collection(
     ``sink`` chooses where the posts go: ``"archive"`` appends them under
     generated ids (skipping ids already there), ``"topic"`` publishes them as
     collector messages.  Every author met is appended to ``seen_path``.  The
-    returned observation holds the count of saved posts once written.
+    result reports how many posts the run saved, counted from what was stored.
     """
     posts = latest_fetch_posts(pages)
     top, authors = select_run_posts(posts, seen, terms, n)
     selected = curate.assign_label(top, label).select("status_id", "usertag", "post", "time_date", "label")
-    saved = Observation("saved_posts")
     if sink == "archive":
         if archive_path is None:
             raise ValueError("archive sink needs archive_path")
-        rows = sinks.archive_ids(selected, ["status_id", "label"])
-        rows = rows.withColumn("saved_at", F.current_timestamp()).observe(saved, F.count(F.lit(1)).alias("saved"))
-        sinks.append_archive(rows.select("doc_id", "post", "label", "usertag", "time_date", "saved_at"), archive_path)
+        rows = sinks.archive_ids(selected, ["status_id", "label"]).withColumn("saved_at", F.current_timestamp())
+        rows = rows.select("doc_id", "post", "label", "usertag", "time_date", "saved_at")
+        existing = _existing(spark, archive_path)
+        sinks.append_archive(rows, archive_path, existing)
+        ids = sinks.archive_ids(selected, ["status_id", "label"]).select("doc_id")
+        saved = spark.read.parquet(archive_path).join(ids, "doc_id", "left_semi").count()
     elif sink == "topic":
         if topic_target is None:
             raise ValueError("topic sink needs topic_target")
         msgs = selected.withColumn("msg_value", encode_post_json(["post", "label", "usertag", "time_date"]).cast("binary"))
-        publish_messages(msgs, "posts_live", transport, topic_target, observation=saved)
+        before = _topic_count(spark, topic_target)
+        publish_messages(msgs, "posts_live", transport, topic_target)
+        saved = _topic_count(spark, topic_target) - before
     else:
         raise ValueError(f"unknown sink {sink!r}")
     if seen_path is not None:
@@ -137,6 +141,18 @@ def run_collection(
     return CollectionResult(selected, authors, saved)
 
 
+def _existing(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception:
+        return None
+
+
+def _topic_count(spark: SparkSession, target: str) -> int:
+    existing = _existing(spark, target)
+    return 0 if existing is None else existing.count()
+
+
 def collect_search_run(
     spark: SparkSession,
     base: str,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.functions.records import encode_post_json
@@ -28,12 +28,15 @@ def read_export_csv(spark: SparkSession, base: str) -> DataFrame:
     return exports.parse_export_files(export_files(spark, base))
 
 
-def read_export_skip_bad(
-    spark: SparkSession, base: str, dataset_name: str | None = None, observation: Observation | None = None
-) -> DataFrame:
+def read_export_skip_bad(spark: SparkSession, base: str, dataset_name: str | None = None) -> DataFrame:
     """Export records without the ones that have too many fields; numbering keeps its gaps."""
     records = exports.parse_export_files(export_files(spark, base, dataset_name))
-    return exports.skip_wide_records(records, observation).select(*RECORD_COLUMNS)
+    return exports.skip_wide_records(records).select(*RECORD_COLUMNS)
+
+
+def skipped_records(spark: SparkSession, base: str, dataset_name: str | None = None) -> DataFrame:
+    """How many records of each export file are skipped for having too many fields."""
+    return exports.skipped_per_file(exports.parse_export_files(export_files(spark, base, dataset_name)))
 
 
 def profile_export(spark: SparkSession, base: str) -> DataFrame:

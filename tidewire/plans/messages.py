@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.functions.records import encode_post_json, parse_broker_records
@@ -63,9 +63,11 @@ def archive_messages(spark: SparkSession, base: str) -> DataFrame:
 def publish_archive_to_topic(
     spark: SparkSession, base: str, kind: str = "files", target: str | None = None, topic: str = "posts_live"
 ) -> DataFrame:
-    """Publish every archived post to the live topic, counting the messages written."""
+    """Publish every archived post to the live topic; returns the messages.
+
+    ``topic_message_count`` counts what a file transport received.
+    """
     messages = archive_messages(spark, base)
     sink = target or fresh_folder(job_folder(spark, "publish_archive_to_topic", base))
-    written = Observation("published")
-    publish_messages(messages, topic, kind, sink, observation=written)
+    publish_messages(messages, topic, kind, sink)
     return messages

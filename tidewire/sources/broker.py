@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,18 +96,14 @@ def publish_messages(
     topic: str,
     kind: str,
     target: str,
-    observation: Observation | None = None,
     options: dict[str, str] | None = None,
 ) -> None:
     """Publish a ``msg_value`` column (binary or string) to ``topic``, without a key.
 
     ``kind="kafka"`` writes through Spark's Kafka sink to the brokers in
     ``target``; ``kind="files"`` appends record rows under folder ``target``.
-    With an ``observation``, the number of messages written is recorded.
     """
     out = messages.select(F.col("msg_value").cast("binary").alias("value"))
-    if observation is not None:
-        out = out.observe(observation, F.count(F.lit(1)).alias("messages"))
     if kind == "kafka":
         writer = out.write.format("kafka").option("kafka.bootstrap.servers", target).option("topic", topic)
         for k, v in (options or {}).items():
@@ -119,3 +115,8 @@ def publish_messages(
         ).parquet(target)
     else:
         raise ValueError(f"unknown topic kind {kind!r}")
+
+
+def topic_message_count(spark: SparkSession, target: str, topic: str | None = None) -> int:
+    """Number of messages in a file-transport topic folder."""
+    return read_post_records(spark, target, [topic] if topic else None).count()

@@ -19,7 +19,7 @@ import io
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,19 +64,12 @@ def parse_export_files(files: DataFrame) -> DataFrame:
     return files.select("file_name", "content").mapInPandas(_parse_files, RECORD_SCHEMA)
 
 
-def skip_wide_records(records: DataFrame, observation: Observation | None = None) -> DataFrame:
-    """Drop records with more fields than the export has columns.
+def skip_wide_records(records: DataFrame) -> DataFrame:
+    """Drop records with more fields than the export has columns; numbers keep their gaps.
 
-    Record numbers keep their gaps.  With an ``observation``, the numbers of
-    kept and skipped records are recorded when the result is computed.
+    ``skipped_per_file`` reports how many records each file loses.
     """
     wide = F.col("field_count") > len(EXPORT_FIELDS)
-    if observation is not None:
-        records = records.observe(
-            observation,
-            F.count(F.when(wide, 1)).alias("skipped"),
-            F.count(F.when(~wide, 1)).alias("kept"),
-        )
     return records.where(~wide).drop("field_count")
 
 

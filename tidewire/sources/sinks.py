@@ -108,7 +108,7 @@ def write_posts(df: DataFrame, kind: str, **options) -> None:
     if kind == "archive":
         append_archive(df, options["path"], options.get("existing"))
     elif kind == "topic":
-        publish_messages(df, options["topic"], options.get("transport", "files"), options["target"], options.get("observation"))
+        publish_messages(df, options["topic"], options.get("transport", "files"), options["target"])
     else:
         raise ValueError(f"unknown post sink {kind!r}")
 
