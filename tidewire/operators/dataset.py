@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewire.functions import text as tx
+from tidewire.functions.arrays import explode_elements
 from tidewire.session import cut_lineage
 from tidewire.sources.tables import collect_bounded
 
@@ -45,7 +46,7 @@ def label_by_hashtag(df: DataFrame, tag_labels: DataFrame, text: str = "post", k
         out = df.withColumn("_labels", F.when(F.col(text).isNotNull(), labels))
     else:
         found = (
-            df.select(key, F.explode(tags).alias("tag"))
+            explode_elements(df, tags, "tag", [key])
             .join(tag_labels.select(F.lower("tag").alias("tag"), "label"), "tag")
             .groupBy(key)
             .agg(F.collect_list("label").alias("_labels"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions import text as tx
+from tidewire.functions.arrays import posexplode_elements
 from tidewire.sources.tables import collect_bounded
 
 
@@ -32,7 +33,7 @@ def stop_word_list(stop_words: DataFrame, column: str = "word") -> list[str] | N
 
 
 def _remove_by_join(df: DataFrame, stop_words: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    exploded = df.select(*keys, F.posexplode("tokens").alias("_pos", "_tok"))
+    exploded = posexplode_elements(df, "tokens", "_pos", "_tok", keys)
     kept = exploded.join(
         stop_words.select(F.col(column).alias("_tok")).distinct(), "_tok", "left_anti"
     )

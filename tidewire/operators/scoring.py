@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions import text as tx
+from tidewire.functions.arrays import explode_elements
 from tidewire.sources.tables import collect_bounded
 
 
@@ -49,7 +50,7 @@ def score_tokens(df: DataFrame, weights: DataFrame, keys: Sequence[str], tokens:
         s = weight_sum(F.col(tokens), mapping)
         out = df.withColumn("_s", s)
     else:
-        exploded = df.select(*keys, F.explode(tokens).alias("term"))
+        exploded = explode_elements(df, tokens, "term", keys)
         sums = exploded.join(weights.select("term", "weight"), "term").groupBy(*keys).agg(F.sum("weight").alias("_w"))
         out = df.join(sums, list(keys), "left").withColumn(
             "_s", F.when(F.col(tokens).isNotNull(), F.coalesce("_w", F.lit(0.0)))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewire.functions.arrays import explode_elements
 from tidewire.operators.curate import ranked_head
 from tidewire.operators.normalize import adjacent_pairs
 
@@ -27,11 +28,7 @@ def term_counts(df: DataFrame, tokens: str = "tokens", by: Sequence[str] = (), n
         items = adjacent_pairs(tokens)
     else:
         raise ValueError("n must be 1 or 2")
-    return (
-        df.select(*by, F.explode(items).alias(term))
-        .groupBy(*by, term)
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+    return explode_elements(df, items, term, by).groupBy(*by, term).agg(F.count(F.lit(1)).alias("count"))
 
 
 def top_terms(df: DataFrame, k: int, tokens: str = "tokens", n: int = 1, term: str = "term") -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewire.functions import text as tx
+from tidewire.functions.arrays import explode_elements
 from tidewire.operators import curate, dataset, lexicon, normalize, scoring, stats
 from tidewire.sources.tables import read_table
 
@@ -20,7 +21,7 @@ STANCE_CLASSES = ("P", "I")
 
 
 def archive(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "post_archive")
+    return read_table(spark, base, "post_archive", spread=True)
 
 
 def deduplicated(spark: SparkSession, base: str) -> DataFrame:
@@ -176,7 +177,7 @@ def stem_corpus(spark: SparkSession, base: str) -> DataFrame:
     """The Porter stem of every distinct lemma in the archive."""
     pos, lemmas = _lexicons(spark, base)
     normed = normalized_archive(spark, base)
-    distinct = normed.select(F.explode("tokens").alias("token")).distinct()
+    distinct = explode_elements(normed, "tokens", "token").distinct()
     lemmatized = lexicon.lemmatize_tokens(lexicon.tag_tokens(distinct, pos), lemmas)
     return lexicon.stem_table(lemmatized.select(F.col("lemma").alias("term")))
 

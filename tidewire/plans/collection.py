@@ -41,7 +41,7 @@ def extract_posts(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def extract_page_posts(spark: SparkSession, base: str) -> DataFrame:
     """Body, author and post time from each stored single-post page."""
-    return extract_posts(read_table(spark, base, "timeline_pages"))
+    return extract_posts(read_table(spark, base, "timeline_pages", spread=True))
 
 
 def latest_fetch_posts(pages: DataFrame) -> DataFrame:
@@ -165,7 +165,7 @@ def collect_search_run(
     folder = sinks.fresh_folder(job_folder(spark, "collect_search_run", base))
     result = run_collection(
         spark,
-        read_table(spark, base, "timeline_pages"),
+        read_table(spark, base, "timeline_pages", spread=True),
         read_table(spark, base, "seen_authors"),
         terms,
         label,

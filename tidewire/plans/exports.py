@@ -17,7 +17,7 @@ RECORD_COLUMNS = ["file_name", "record_no", *exports.EXPORT_FIELDS]
 
 
 def export_files(spark: SparkSession, base: str, dataset_name: str | None = None) -> DataFrame:
-    files = read_table(spark, base, "export_files")
+    files = read_table(spark, base, "export_files", spread=True)
     if dataset_name is not None:
         files = files.where(F.col("dataset") == dataset_name)
     return files

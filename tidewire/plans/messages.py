@@ -15,7 +15,7 @@ RECORD_KEY = ["topic", "msg_partition", "msg_offset"]
 
 
 def post_messages(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "post_messages")
+    return read_table(spark, base, "post_messages", spread=True)
 
 
 def parse_post_messages(spark: SparkSession, base: str) -> DataFrame:
@@ -55,7 +55,7 @@ def quarantine_bad_messages(spark: SparkSession, base: str, out: str | None = No
 
 def archive_messages(spark: SparkSession, base: str) -> DataFrame:
     """Archived posts as collector-format JSON messages."""
-    posts = read_table(spark, base, "post_archive")
+    posts = read_table(spark, base, "post_archive", spread=True)
     msg = encode_post_json(["post", "label", "usertag", "time_date"])
     return posts.select("doc_id", "post", "label", "usertag", "time_date", msg.cast("binary").alias("msg_value"))
 

@@ -259,7 +259,7 @@ def rescore_archive_to_index(spark: SparkSession, base: str, index: str | None =
     from tidewire.functions.text import parse_post_time
     from tidewire.operators.curate import dedup_posts
 
-    posts = dedup_posts(read_table(spark, base, "post_archive")).where(F.col("post").isNotNull())
+    posts = dedup_posts(read_table(spark, base, "post_archive", spread=True)).where(F.col("post").isNotNull())
     scored = scoring.score_text(posts, read_table(spark, base, "stance_weights"), "post", ["doc_id"])
     docs = scored.select(
         "doc_id", "usertag", "post", parse_post_time(F.col("time_date")).alias("time_date"), "label", "score", "prediction"
