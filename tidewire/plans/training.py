@@ -186,3 +186,16 @@ def model_roundtrip(spark: SparkSession, base: str, out: str | None = None) -> D
     before = model.score(rows).select("review_id", F.col("score").alias("score_before"))
     after = reloaded.score(rows).select("review_id", F.col("score").alias("score_after"))
     return before.join(after, "review_id")
+
+
+def pooled_training_history(spark: SparkSession, base: str) -> DataFrame:
+    """Training loss per pass of the order-blind classifier, as captured at fit time."""
+    model, _ = train_pooled(spark, base)
+    return models.training_history(spark, model)
+
+
+def describe_stance_model(spark: SparkSession, base: str) -> DataFrame:
+    """Stages of the order-aware classifier with their parameter counts."""
+    train, _ = _split_frames(spark, base)
+    model = models.train_stance_model(train, "sequence", text_settings(spark, base))
+    return models.describe_model(spark, model)
