@@ -16,8 +16,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ASCII_WORD = "[A-Za-z0-9_]"
-
 # Cleaning rules, applied in this order: (name, Java pattern, replacement).
 CLEANING_RULES: list[tuple[str, str, str]] = [
     ("urls", r"(?i)(?<![A-Za-z0-9_])(?:https?://|www\.)\S+", ""),
@@ -123,11 +121,15 @@ def join_tokens(col: Column) -> Column:
 
 
 def remove_stopwords(tokens: Column, words: list[str]) -> Column:
-    """Drop tokens equal to a stop word, keeping order and repeats."""
-    stop = F.array(*[F.lit(w) for w in sorted(set(words))]) if words else None
-    if stop is None:
+    """Drop tokens equal to a stop word, keeping order and repeats.
+
+    The membership test is an ``IN`` list, which Spark turns into a hash-set
+    lookup.
+    """
+    stop = sorted(set(words))
+    if not stop:
         return tokens
-    return F.filter(tokens, lambda t: ~F.array_contains(stop, t))
+    return F.filter(tokens, lambda t: ~t.isin(stop))
 
 
 def strip_label_tags(col: Column, tags: list[str]) -> Column:
@@ -140,8 +142,7 @@ def strip_label_tags(col: Column, tags: list[str]) -> Column:
     pieces = F.split(col, WHITESPACE_RUN)
     pieces = F.filter(pieces, lambda p: p != "")
     if lowered:
-        tag_array = F.array(*[F.lit(t) for t in lowered])
-        pieces = F.filter(pieces, lambda p: ~F.array_contains(tag_array, F.lower(p)))
+        pieces = F.filter(pieces, lambda p: ~F.lower(p).isin(lowered))
     return F.array_join(pieces, " ")
 
 
