@@ -139,6 +139,13 @@ def minority_size(df: DataFrame, classes: Sequence[str], label: str = "label") -
     return min(counts.get(c, 0) for c in classes)
 
 
+def ranked_minority(ranked: DataFrame, classes: Sequence, label: str, rank: str) -> int:
+    """Smallest class size read off a ``sequential_rank`` result: the largest rank per class."""
+    rows = collect_bounded(ranked.groupBy(label).agg(F.max(rank).alias("_n")), 10_000) or []
+    sizes = {r[label]: r["_n"] for r in rows}
+    return min(sizes.get(c, 0) for c in classes)
+
+
 def balance_classes(
     df: DataFrame,
     order: Sequence[str],
@@ -152,8 +159,8 @@ def balance_classes(
     classes are dropped.  ``rank`` numbers the kept rows 1..m per class.
     """
     stance = df.where(F.col(label).isin(list(classes)))
-    m = minority_size(stance, classes, label)
     ranked = sequential_rank(stance, order, by=[label], rank=rank)
+    m = ranked_minority(ranked, classes, label, rank)
     return ranked.where(F.col(rank) <= m)
 
 

@@ -79,15 +79,17 @@ class TextSettings:
 
 
 def _classifier(max_iter: int) -> LogisticRegression:
-    return LogisticRegression(featuresCol="features", labelCol="target", maxIter=max_iter, regParam=0.001)
+    return LogisticRegression(
+        featuresCol="features", labelCol="target", maxIter=max_iter, regParam=0.01, standardization=False
+    )
 
 
-def pooled_pipeline(terms: list[str], max_iter: int = 50) -> Pipeline:
+def pooled_pipeline(terms: list[str], max_iter: int = 20) -> Pipeline:
     counts = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="features")
     return Pipeline(stages=[counts, _classifier(max_iter)])
 
 
-def sequence_pipeline(num_features: int = 1 << 18, max_iter: int = 50) -> Pipeline:
+def sequence_pipeline(num_features: int = 1 << 18, max_iter: int = 20) -> Pipeline:
     ids_as_terms = SQLTransformer(
         statement="SELECT *, transform(filter(token_ids, x -> x > 0), x -> CAST(x AS STRING)) AS id_terms FROM __THIS__"
     )
@@ -141,7 +143,7 @@ def train_stance_model(
     kind: str,
     settings: TextSettings,
     tokens: str = "tokens",
-    max_iter: int = 50,
+    max_iter: int = 20,
 ) -> StanceModel:
     """Fit a stance model on ``train`` (``tokens`` and ``target`` columns).
 

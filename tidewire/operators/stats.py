@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,19 +52,30 @@ def top_terms_by_class(df: DataFrame, label: str, k: int, tokens: str = "tokens"
 
 
 def _misra_gries(capacity: int, tokens: str):
-    """Per-partition Misra-Gries summary over token arrays, at most ``capacity`` counters."""
+    """Per-partition Misra-Gries summary over token arrays, at most ``capacity`` counters.
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
+    Each Arrow batch is counted with vectorised Arrow kernels; only the
+    batch's distinct terms reach Python, where they are merged into the
+    summary.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary: dict[str, int] = {}
         for batch in batches:
-            counts = batch[tokens].explode().dropna().value_counts()
-            if counts.empty:
+            flat = pc.list_flatten(batch.column(tokens))
+            if len(flat) == 0:
                 continue
-            summary = summary.add(counts, fill_value=0).astype("int64")
+            counted = pc.value_counts(flat)
+            for term, n in zip(counted.field("values").to_pylist(), counted.field("counts").to_pylist()):
+                if term is not None:
+                    summary[term] = summary.get(term, 0) + n
             if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"term": summary.index.astype(str), "count": summary.values.astype("int64")})
+                cut = sorted(summary.values(), reverse=True)[capacity]
+                summary = {t: n - cut for t, n in summary.items() if n > cut}
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(summary.keys()), pa.string()), pa.array(list(summary.values()), pa.int64())],
+            names=["term", "count"],
+        )
 
     return run
 
@@ -72,12 +84,12 @@ def approx_top_terms(df: DataFrame, k: int, capacity: int = 100_000, tokens: str
     """Approximate heavy hitters in one pass with bounded memory per task.
 
     Each task keeps a Misra-Gries summary of at most ``capacity`` counters;
-    summaries are merged by a grouped sum and pruned again to ``capacity``.
-    Each estimate undercounts by at most (tokens seen) / (capacity + 1), and
-    is exact while a task sees fewer distinct terms than ``capacity``.
+    the summaries are merged by a grouped sum.  Each estimate undercounts by
+    at most (tokens seen by a task) / (capacity + 1) per task, and is exact
+    while every task sees fewer distinct terms than ``capacity``.
     """
     schema = T.StructType([T.StructField("term", T.StringType()), T.StructField("count", T.LongType())])
-    partial = df.select(tokens).where(F.col(tokens).isNotNull()).mapInPandas(_misra_gries(capacity, tokens), schema)
+    partial = df.select(tokens).mapInArrow(_misra_gries(capacity, tokens), schema)
     merged = partial.groupBy("term").agg(F.sum("count").alias("est"))
     head = merged.orderBy(F.col("est").desc(), F.col("term").asc()).limit(k)
     return head.select("term", F.col("est").cast("double").alias("est_count"))

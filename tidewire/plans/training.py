@@ -38,8 +38,8 @@ def training_rows(spark: SparkSession, base: str) -> DataFrame:
     both = dataset.augment_without_tags(tidy.select("seq", "text", "target"), tags, text="text")
     normed = normalize.normalize_posts(both, read_table(spark, base, "stop_words"), text="text", keys=("seq", "variant"))
     rows = normed.select("seq", F.col("variant").cast("int"), "target", "clean_text", "tokens")
-    m = dataset.minority_size(rows.withColumn("_c", F.col("target").cast("string")), ["0", "1"], "_c")
     ranked = dataset.sequential_rank(rows, ["seq", "variant"], by=["target"], rank="_rank")
+    m = dataset.ranked_minority(ranked, [0, 1], "target", "_rank")
     return ranked.withColumn("kept", F.col("_rank") <= m).drop("_rank")
 
 

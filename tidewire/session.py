@@ -20,24 +20,21 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
-    Reads ``spark.checkpoint.dir``.  When it is unset and the session runs in
-    local mode, a fresh temporary folder is created and registered; on a
+    Reads ``spark.checkpoint.dir`` (or a checkpoint folder already set on the
+    context).  When neither is set and the session runs in local mode, a fresh
+    temporary folder is registered as the context's checkpoint folder; on a
     cluster an unset value is an error, because a machine-local folder would
     not survive the loss of an executor.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"set {CHECKPOINT_CONF} to a shared folder before running this job"
-            )
-        root = tempfile.mkdtemp(prefix="tidewire-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        if not (sc.master or "").startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running this job")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidewire-ckpt-"))
+        root = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
