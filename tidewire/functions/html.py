@@ -17,11 +17,15 @@ from pyspark.sql import types as T
 
 # Default element patterns of the post pages: body, author handle, post time.
 PAGE_PATTERNS = {
-    "body": r'(?s)<div\s+class="post-body"[^>]*>(.*?)</div>',
-    "handle": r'(?s)<span\s+class="handle"[^>]*>(.*?)</span>',
-    "time": r'<time\b[^>]*\bdatetime="([^"]*)"',
+    "body": r'(?s)<div\b[^>]*\bclass="post-body"[^>]*>(.*?)</div>',
+    "handle": r'(?s)<span\b[^>]*\bclass="handle"[^>]*>(.*?)</span>',
+    "time": r"<time\b[^>]*>",
 }
 
+# The datetime attribute inside a time tag.
+DATETIME_ATTRIBUTE = r'\bdatetime="([^"]*)"'
+
+
 
 @F.pandas_udf(T.StringType())
 def unescape_entities(s: pd.Series) -> pd.Series:
@@ -54,6 +58,7 @@ def page_handle(page: Column, pattern: str = PAGE_PATTERNS["handle"]) -> Column:
 
 
 def page_time(page: Column, pattern: str = PAGE_PATTERNS["time"]) -> Column:
-    """First ``<time datetime>`` of the page as ``yyyy-MM-dd HH:mm:ss`` text, or ``unknown``."""
-    raw = _first_group(page, pattern)
+    """The datetime of the page's first ``<time>`` tag as ``yyyy-MM-dd HH:mm:ss`` text, or ``unknown``."""
+    tag = F.try_element_at(F.regexp_extract_all(page, F.lit(pattern), 0), F.lit(1))
+    raw = F.try_element_at(F.regexp_extract_all(tag, F.lit(DATETIME_ATTRIBUTE), 1), F.lit(1))
     return F.coalesce(F.replace(F.substring(raw, 1, 19), F.lit("T"), F.lit(" ")), F.lit("unknown"))

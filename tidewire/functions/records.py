@@ -35,9 +35,10 @@ def decode_value(col: Column) -> Column:
 def parse_post_json(value: Column) -> Column:
     """Parse a JSON text into a struct of post fields and a corrupt flag.
 
-    The struct has ``usertag``, ``text`` (``text``, else ``post``), ``raw_time``
-    (the sent string), ``time_date`` (UTC timestamp or null), ``label`` (with
-    NaN as null) and ``corrupt``, true when the value is not a JSON object.
+    The struct has ``usertag``, ``text`` (``text``, else ``post``), ``post``,
+    ``raw_time`` (the sent string), ``time_date`` (UTC timestamp or null),
+    ``label`` (with NaN as null), ``raw_label`` (as sent) and ``corrupt``, true
+    when the value is not a JSON object.
     Fields of a corrupt value are null.
     """
     parsed = F.from_json(value, WIRE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
@@ -59,6 +60,7 @@ def parse_post_json(value: Column) -> Column:
         keep(parsed["time_date"]).alias("raw_time"),
         keep(parse_post_time(parsed["time_date"])).alias("time_date"),
         keep(label).alias("label"),
+        keep(parsed["label"]).alias("raw_label"),
         corrupt.alias("corrupt"),
     )
 
@@ -89,6 +91,7 @@ def parse_broker_records(records: DataFrame) -> DataFrame:
         "_p.raw_time",
         "_p.time_date",
         "_p.label",
+        "_p.raw_label",
         "_p.corrupt",
     )
 

@@ -156,7 +156,7 @@ def live_archive_rows(records: DataFrame) -> DataFrame:
         "msg_partition",
         "msg_offset",
         "post",
-        "label",
+        F.col("raw_label").alias("label"),
         "usertag",
         F.col("raw_time").alias("time_date"),
         F.col("msg_time").alias("saved_at"),
