@@ -26,6 +26,9 @@ from pyspark.ml.feature import CountVectorizerModel, HashingTF, NGram, SQLTransf
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tidewire.functions import lookup
 
 from tidewire.operators.curate import ranked_head
 from tidewire.operators.stats import term_counts
@@ -51,11 +54,9 @@ def vocabulary_terms(vocab: DataFrame) -> list[str]:
 
 def encode_ids(tokens: Column, terms: list[str], length: int = 280) -> Column:
     """Token ids (1 for unknown terms), cut or zero-padded on the right to ``length``."""
-    if terms:
-        lookup = F.create_map(*[F.lit(x) for i, t in enumerate(terms) for x in (t, i + 2)])
-        ids = F.transform(F.slice(tokens, 1, length), lambda t: F.coalesce(F.try_element_at(lookup, t), F.lit(UNKNOWN_ID)))
-    else:
-        ids = F.transform(F.slice(tokens, 1, length), lambda t: F.lit(UNKNOWN_ID))
+    spark = SparkSession.getActiveSession()
+    table = {t: i + 2 for i, t in enumerate(terms)}
+    ids = lookup.map_elements(spark, F.slice(tokens, 1, length), table, F.lit(UNKNOWN_ID), T.IntegerType())
     ids = F.coalesce(ids, F.array().cast("array<int>"))
     pad = F.array_repeat(F.lit(PAD_ID), F.greatest(F.lit(length) - F.size(ids), F.lit(0)))
     return F.concat(ids, pad).cast("array<int>")

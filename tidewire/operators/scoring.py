@@ -14,10 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewire.functions import lookup
 from tidewire.functions import text as tx
 from tidewire.functions.arrays import explode_elements
 from tidewire.sources.tables import collect_bounded
 
+# Weight tables up to this many terms are applied in place; larger ones are joined.
+WEIGHTS_IN_PLACE_MAX = 2_000_000
+
 
 def threshold_score(score: Column, at: float = 0.5) -> Column:
     """1 when the score is at least ``at`` (exactly 0.5 gives 1), else 0; null stays null."""
@@ -29,25 +33,15 @@ def sigmoid(s: Column) -> Column:
 
 
 def weight_map(weights: DataFrame) -> dict[str, float] | None:
-    rows = collect_bounded(weights.select("term", "weight"))
+    rows = collect_bounded(weights.select("term", "weight"), WEIGHTS_IN_PLACE_MAX)
     return None if rows is None else {r["term"]: float(r["weight"]) for r in rows}
 
 
-def weight_sum(tokens: Column, mapping: dict[str, float]) -> Column:
-    """Sum of weights over ``tokens`` from a literal map; null tokens give null."""
-    if not mapping:
-        return F.when(tokens.isNotNull(), F.lit(0.0))
-    lookup = F.create_map(*[F.lit(x) for k in sorted(mapping) for x in (k, float(mapping[k]))])
-    return F.aggregate(
-        tokens, F.lit(0.0), lambda acc, t: acc + F.coalesce(F.try_element_at(lookup, t), F.lit(0.0))
-    )
-
-
 def score_tokens(df: DataFrame, weights: DataFrame, keys: Sequence[str], tokens: str = "tokens") -> DataFrame:
     """Add ``score`` and ``prediction`` from a tokens column."""
     mapping = weight_map(weights)
     if mapping is not None:
-        s = weight_sum(F.col(tokens), mapping)
+        s = lookup.weight_sum(df.sparkSession, F.col(tokens), mapping)
         out = df.withColumn("_s", s)
     else:
         exploded = explode_elements(df, tokens, "term", keys)
@@ -93,8 +87,9 @@ def register_predict(spark, weights: DataFrame, name: str = "predict") -> None:
     The function body is plain Spark SQL (the cleaning rules and a literal
     weight map), so it runs inside the JVM wherever SQL calls it.
     """
-    mapping = weight_map(weights)
-    if mapping is None:
+    rows = collect_bounded(weights.select("term", "weight"))
+    if rows is None:
         raise ValueError("weight table too large to inline into a SQL function")
+    mapping = {r["term"]: float(r["weight"]) for r in rows}
     body = predict_sql(mapping, "text")
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING) RETURNS INT RETURN {body}")
