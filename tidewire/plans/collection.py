@@ -19,7 +19,7 @@ from tidewire.functions import html
 from tidewire.functions import text as tx
 from tidewire.functions.records import encode_post_json
 from tidewire.operators import curate
-from tidewire.session import job_folder
+from tidewire.session import cut_lineage, job_folder
 from tidewire.sources import sinks
 from tidewire.sources.broker import publish_messages
 from tidewire.sources.tables import read_table
@@ -80,6 +80,9 @@ def select_run_posts(posts: DataFrame, seen: DataFrame, terms: Sequence[str], n:
         F.col("_n.time_date").alias("time_date"),
         F.col("_n.t").alias("_t"),
     )
+    # One row per author; materialised once because the run writes posts,
+    # counts them and records authors from the same selection.
+    per_author = cut_lineage(per_author)
     authors = per_author.select("usertag")
     kept = per_author.where(F.col("post").isNotNull() & (F.col("post") != ""))
     top = kept.orderBy(F.col("_t").desc(), F.col("status_id").desc()).limit(n).drop("_t")

@@ -51,12 +51,16 @@ def read_post_stream(
     file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
     options: dict[str, str] | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """A streaming DataFrame of broker records.
 
     For Kafka, ``source`` is the bootstrap server list and ``topics`` are
-    subscribed.  For files, ``source`` is a folder; ``file_pattern`` limits
-    which files are read and ``topics`` filters records.
+    subscribed; ``partitions`` becomes ``minPartitions``, which splits offset
+    ranges over more tasks without a shuffle.  For files, ``source`` is a
+    folder; ``file_pattern`` limits which files are read, ``topics`` filters
+    records, and ``partitions`` spreads each micro-batch over that many tasks
+    (a file is otherwise read by as few tasks as it has row groups).
     """
     if kind == "kafka":
         reader = (
@@ -65,6 +69,8 @@ def read_post_stream(
             .option("subscribe", ",".join(topics or []))
             .option("startingOffsets", starting_offsets)
         )
+        if partitions:
+            reader = reader.option("minPartitions", str(partitions))
         for k, v in (options or {}).items():
             reader = reader.option(k, v)
         return from_kafka_columns(reader.load())
@@ -80,6 +86,8 @@ def read_post_stream(
     records = reader.load(source)
     if topics:
         records = records.where(F.col("topic").isin(list(topics)))
+    if partitions:
+        records = records.repartition(partitions)
     return records
 
 

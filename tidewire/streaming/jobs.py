@@ -91,7 +91,14 @@ def resume_stream(df: DataFrame, paths: StreamPaths, **kwargs) -> StreamingQuery
 
 def _topic_stream(spark: SparkSession, base: str, topics: Sequence[str] | None) -> DataFrame:
     """Broker records of the ``post_messages`` table, read as a file stream from the earliest file."""
-    return read_post_stream(spark, base.rstrip("/"), topics, kind="files", file_pattern="post_messages.parquet")
+    return read_post_stream(
+        spark,
+        base.rstrip("/"),
+        topics,
+        kind="files",
+        file_pattern="post_messages.parquet",
+        partitions=spark.sparkContext.defaultParallelism,
+    )
 
 
 def classify_stream(records: DataFrame, weights: DataFrame) -> DataFrame:
