@@ -184,3 +184,36 @@ def describe_model(spark: SparkSession, model: StanceModel) -> DataFrame:
 def training_history(spark: SparkSession, model: StanceModel) -> DataFrame:
     """Training loss per pass, as captured when the model was fitted."""
     return spark.createDataFrame(list(enumerate(model.loss_history)), "pass int, loss double")
+
+
+def score_posts(df: DataFrame, model: StanceModel, tokens: str = "tokens") -> DataFrame:
+    """Class-1 probability ``score`` and ``prediction`` of each row's tokens."""
+    return model.score(df, tokens)
+
+
+def persist_model(model: StanceModel, path: str) -> StanceModel:
+    """Save ``model`` with its vocabulary and text settings under ``path`` and load it back."""
+    model.save(path)
+    return StanceModel.load(SparkSession.getActiveSession(), path)
+
+
+def score_with_external_model(
+    df: DataFrame,
+    make_predict_fn,
+    ids: str = "token_ids",
+    length: int = 280,
+    batch_size: int = 1024,
+    output: str = "score",
+) -> DataFrame:
+    """Apply a model trained elsewhere to fixed-length id sequences, in Arrow batches.
+
+    ``make_predict_fn`` is called once per Python worker and returns a
+    function from an ``(n, length)`` integer array to ``n`` scores, so the
+    model is loaded once per worker rather than per row.
+    """
+    from pyspark.ml.functions import predict_batch_udf
+
+    predict = predict_batch_udf(
+        make_predict_fn, return_type=T.DoubleType(), batch_size=batch_size, input_tensor_shapes=[[length]]
+    )
+    return df.withColumn(output, predict(F.col(ids)))

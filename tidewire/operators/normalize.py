@@ -75,3 +75,32 @@ def adjacent_pairs(tokens: str = "tokens"):
     arr = F.col(tokens)
     pairs = F.transform(arr, lambda t, i: F.when(i > 0, F.concat_ws(" ", F.element_at(arr, i), t)))
     return F.filter(pairs, lambda p: p.isNotNull())
+
+
+def normalize_text(
+    df: DataFrame,
+    stop_words: DataFrame,
+    text: str = "post",
+    keys: Sequence[str] = ("doc_id",),
+    contractions_first: bool = False,
+    pos_lexicon: DataFrame | None = None,
+    lemma_lexicon: DataFrame | None = None,
+) -> DataFrame:
+    """The whole normalisation chain, configured by its arguments.
+
+    Cleaning (optionally with contractions first), tokens, stop words, and,
+    when both lexicons are given, lemmatisation by part of speech followed by
+    stemming.  Adds ``clean_text`` and ``tokens``.
+    """
+    from tidewire.operators.lexicon import lemmatize_and_stem
+
+    cleaned = clean_posts(df, text, contractions_first)
+    words = stop_word_list(stop_words)
+    if words is not None:
+        out = cleaned.withColumn("tokens", tx.remove_stopwords(F.col("tokens"), words))
+    else:
+        out = _remove_by_join(cleaned, stop_words, keys, "word")
+    out = out.withColumn("clean_text", tx.join_tokens(F.col("tokens")))
+    if pos_lexicon is not None and lemma_lexicon is not None:
+        out = lemmatize_and_stem(out, pos_lexicon, lemma_lexicon, keys)
+    return out

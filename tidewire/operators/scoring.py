@@ -93,3 +93,8 @@ def register_predict(spark, weights: DataFrame, name: str = "predict") -> None:
     mapping = {r["term"]: float(r["weight"]) for r in rows}
     body = predict_sql(mapping, "text")
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING) RETURNS INT RETURN {body}")
+
+
+def register_sql_functions(spark, weights: DataFrame) -> None:
+    """Register the SQL functions of the stance model: ``predict(text)``."""
+    register_predict(spark, weights)

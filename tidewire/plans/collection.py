@@ -27,15 +27,20 @@ from tidewire.sources.tables import read_table
 _UNKNOWN_LAST = -(2**62)
 
 
-def extract_posts(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Body, author handle and post time of each page (plus the ``keep`` columns)."""
+def extract_posts(pages: DataFrame, keep: Sequence[str] = (), patterns: dict[str, str] | None = None) -> DataFrame:
+    """Body, author handle and post time of each page (plus the ``keep`` columns).
+
+    ``patterns`` overrides the element patterns (keys ``body``, ``handle``,
+    ``time``) for pages of another layout.
+    """
+    p = {**html.PAGE_PATTERNS, **(patterns or {})}
     return pages.select(
         "fetch_id",
         "status_id",
         *keep,
-        html.page_handle(F.col("html")).alias("usertag"),
-        html.page_body(F.col("html")).alias("post"),
-        html.page_time(F.col("html")).alias("time_date"),
+        html.page_handle(F.col("html"), p["handle"]).alias("usertag"),
+        html.page_body(F.col("html"), p["body"]).alias("post"),
+        html.page_time(F.col("html"), p["time"]).alias("time_date"),
     )
 
 

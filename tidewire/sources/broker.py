@@ -128,3 +128,18 @@ def publish_messages(
 def topic_message_count(spark: SparkSession, target: str, topic: str | None = None) -> int:
     """Number of messages in a file-transport topic folder."""
     return read_post_records(spark, target, [topic] if topic else None).count()
+
+
+def publish_posts(
+    posts: DataFrame,
+    topic: str,
+    kind: str,
+    target: str,
+    fields: Sequence[str] = ("post", "label", "usertag", "time_date"),
+    options: dict[str, str] | None = None,
+) -> None:
+    """Publish posts as JSON messages holding ``fields`` (nulls as JSON null), one per row."""
+    from tidewire.functions.records import encode_post_json
+
+    messages = posts.select(encode_post_json(list(fields)).alias("msg_value"))
+    publish_messages(messages, topic, kind, target, options)

@@ -276,3 +276,25 @@ def rescore_archive_to_index(spark: SparkSession, base: str, index: str | None =
     return sinks.read_upserted(spark, target, ["doc_id"]).select(
         "doc_id", "usertag", "post", "time_date", "label", "score", "prediction"
     )
+
+
+def count_written(df: DataFrame, name: str = "written") -> DataFrame:
+    """Publish the row count of every micro-batch as observed metric ``name``.
+
+    The counts appear in ``StreamingQuery.lastProgress["observedMetrics"]``;
+    summing them over progress reports gives the running total.
+    """
+    return df.observe(name, F.count(F.lit(1)).alias("rows"))
+
+
+def preview_stream(df: DataFrame, checkpoint: str, interval: str = "10 seconds", rows: int = 20) -> StreamingQuery:
+    """Print parsed records to the console every ``interval``; returns the running query."""
+    return (
+        df.writeStream.outputMode("update")
+        .format("console")
+        .option("truncate", "false")
+        .option("numRows", str(rows))
+        .option("checkpointLocation", checkpoint)
+        .trigger(processingTime=interval)
+        .start()
+    )
