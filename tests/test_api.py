@@ -97,3 +97,13 @@ def test_count_written_metric(spark, small):
     query = jobs.run_stream(jobs.count_written(rows, "saved"), paths)
     observed = sum(p["observedMetrics"]["saved"]["rows"] for p in query.recentProgress if p.get("observedMetrics"))
     assert observed == spark.read.parquet(paths.output).count()
+
+
+def test_cli_runs_a_job(spark, small):
+    import os
+
+    from tidewire import cli
+
+    out = os.path.join(tempfile.mkdtemp(prefix="tidewire-cli-"), "result")
+    cli.main(["class_counts", small, out])
+    assert spark.read.parquet(out).count() == archive.class_counts(spark, small).count()

@@ -71,7 +71,7 @@ def _stance_rows_with_saved_at(spark: SparkSession, base: str) -> DataFrame:
         .groupBy(*curate.POST_KEY)
         .agg(first.alias("_f"))
         .where(F.col("label").isin(list(STANCE_CLASSES)))
-        .select(F.col("_f.doc_id").alias("doc_id"), F.col("_f.saved_at").alias("saved_at"), "label", "post")
+        .select(F.col("_f.doc_id").alias("doc_id"), F.col("_f.saved_at").alias("saved_at"), "label")
     )
 
 
