@@ -166,10 +166,6 @@ def parse_post_time(col: Column) -> Column:
     )
 
 
-def wire_time(col: Column) -> Column:
-    """Cut an ISO time to ``yyyy-MM-dd HH:mm:ss`` text, keeping nulls."""
-    return F.replace(F.substring(col, 1, 19), F.lit("T"), F.lit(" "))
-
 
 def lowercase(col: Column) -> Column:
     """Lower-case text; applied after camel-case splitting, which needs the capitals."""

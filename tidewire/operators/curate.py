@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewire.functions import text as tx
-from tidewire.operators.normalize import clean_posts
 
 POST_KEY = ["post", "usertag", "time_date", "label"]
 
@@ -116,7 +115,6 @@ def slice_posts(df: DataFrame, n: int, offset: int = 0, order: Sequence[str] = (
 __all__ = [
     "POST_KEY",
     "assign_label",
-    "clean_posts",
     "dedup_posts",
     "drop_empty_posts",
     "exclude_authors",
