@@ -107,3 +107,18 @@ def test_cli_runs_a_job(spark, small):
     out = os.path.join(tempfile.mkdtemp(prefix="tidewire-cli-"), "result")
     cli.main(["class_counts", small, out])
     assert spark.read.parquet(out).count() == archive.class_counts(spark, small).count()
+
+
+def test_live_connectors_are_wired(spark):
+    """Kafka and the search index go through their Spark connectors; without the jars Spark names the missing source."""
+    import pytest as _pytest
+
+    from tidewire.sources import sinks
+
+    with _pytest.raises(Exception, match="(?i)kafka"):
+        broker.read_post_stream(spark, "broker:9092", ["posts_live"], kind="kafka", partitions=4)
+    docs = spark.createDataFrame([("d1", 0.5)], "doc_id string, score double")
+    with _pytest.raises(Exception, match="(?i)elasticsearch"):
+        sinks.write_search_index(docs, "posts", kind="elasticsearch")
+    with _pytest.raises(ValueError):
+        broker.read_post_stream(spark, "x", kind="pigeon")
