@@ -111,3 +111,20 @@ def test_quarantine_and_good_partition_records(spark, small):
     good, bad = messages.split_good_bad(read_table(spark, small, "post_messages"))
     total = read_table(spark, small, "post_messages").select(*KEY).distinct().count()
     assert good.count() + bad.count() == total
+
+
+def test_model_scoring_stream_equals_batch(spark, small):
+    from tidewire.operators import models
+    from tidewire.plans import training
+    from tidewire.sources import sinks
+
+    base = _copy_of(small)
+    train, _ = training._split_frames(spark, small)
+    model = models.train_stance_model(train, "sequence", training.text_settings(spark, small))
+    stream = jobs.classify_stream_with_model(jobs._topic_stream(spark, base, None), model)
+    paths = jobs.StreamPaths.under(tempfile.mkdtemp(prefix="tidewire-model-stream-"))
+    jobs.run_stream(stream, paths, sink=sinks.upsert_writer(paths.output))
+    got = sinks.read_upserted(spark, paths.output, KEY).select(*KEY, "score", "prediction")
+    batch = jobs.classify_stream_with_model(read_table(spark, base, "post_messages").dropDuplicates(KEY), model)
+    want = batch.select(*KEY, "score", "prediction")
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)

@@ -122,6 +122,33 @@ def classify_stream(records: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
+def classify_stream_with_model(records: DataFrame, model) -> DataFrame:
+    """Parse each record and score it with a trained stance model; one row out per record in.
+
+    Text is normalised with the settings saved alongside the model (cleaning,
+    contractions, stop words), so live posts are prepared as the training
+    posts were.  Corrupt values are dropped; null text gives null scores.
+    """
+    from tidewire.functions import text as tx
+
+    settings = model.settings
+    parsed = parse_broker_records(records).where(~F.col("corrupt"))
+    tokens = tx.remove_stopwords(tx.tokenize(tx.clean_text(F.col("text"), settings.contractions_first)), settings.stop_words)
+    scored = model.score(parsed.withColumn("tokens", tokens))
+    score = F.when(F.col("text").isNotNull(), F.col("score"))
+    return scored.select(
+        message_id(*RECORD_KEY).alias("doc_id"),
+        *RECORD_KEY,
+        "usertag",
+        "text",
+        "time_date",
+        "label",
+        score.alias("score"),
+        F.when(F.col("text").isNotNull(), F.col("prediction")).alias("prediction"),
+        F.current_timestamp().alias("ingest_time"),
+    )
+
+
 def stream_score_posts_to_index(spark: SparkSession, base: str) -> DataFrame:
     """Serving job: score both topics into the index under per-message ids; returns the index."""
     paths = StreamPaths.under(job_folder(spark, "stream_score_posts_to_index", base))
