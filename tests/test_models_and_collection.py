@@ -143,3 +143,18 @@ def test_collect_search_run_matches_brute_force(spark, sf001):
     want = _brute_force_run(spark, sf001, {"tunnel", "harbour"}, 25)
     assert [r["status_id"] for r in sorted(got, key=lambda r: (r["time_date"], r["status_id"]), reverse=True)] == want
     assert {r["label"] for r in got} == {"I"}
+
+
+def test_sql_function_of_trained_model(spark, sf001, split_frames):
+    from tidewire.operators import normalize
+
+    train, _ = split_frames
+    model = models.train_stance_model(train, "pooled", training.text_settings(spark, sf001))
+    models.register_model_predict(spark, model, "predict_pooled")
+    holdout = training.holdout_rows(spark, sf001)
+    holdout.createOrReplaceTempView("holdout_for_sql")
+    via_sql = {r[0]: r[1] for r in spark.sql("SELECT review_id, predict_pooled(text) FROM holdout_for_sql").collect()}
+    stop = read_table(spark, sf001, "stop_words")
+    rows = normalize.normalize_posts(holdout, stop, text="text", keys=("review_id",))
+    direct = {r["review_id"]: r["prediction"] for r in model.score(rows).collect()}
+    assert via_sql == direct

@@ -186,6 +186,32 @@ def training_history(spark: SparkSession, model: StanceModel) -> DataFrame:
     return spark.createDataFrame(list(enumerate(model.loss_history)), "pass int, loss double")
 
 
+def linear_weights(model: StanceModel) -> tuple[dict[str, float], float]:
+    """Term weights and intercept of an order-blind model (its logistic regression over term counts)."""
+    if model.kind != "pooled":
+        raise ValueError("only the order-blind model is linear in term counts")
+    counts, lr = model.pipeline.stages[0], model.pipeline.stages[-1]
+    coefficients = lr.coefficients.toArray()
+    weights = {t: float(w) for t, w in zip(counts.vocabulary, coefficients) if w != 0.0}
+    return weights, float(lr.intercept)
+
+
+def register_model_predict(spark: SparkSession, model: StanceModel, name: str = "predict") -> None:
+    """Register ``name(text)`` in SQL for an order-blind model.
+
+    The model is linear in term counts, so its weights are inlined into a
+    plain SQL function; stop words carry no weight because they never enter
+    the vocabulary.
+    """
+    from tidewire.operators.scoring import predict_sql
+
+    if model.settings.contractions_first:
+        raise ValueError("the SQL function cleans text with contractions left in place")
+    weights, intercept = linear_weights(model)
+    body = predict_sql(weights, "text", intercept)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING) RETURNS INT RETURN {body}")
+
+
 def score_posts(df: DataFrame, model: StanceModel, tokens: str = "tokens") -> DataFrame:
     """Class-1 probability ``score`` and ``prediction`` of each row's tokens."""
     return model.score(df, tokens)

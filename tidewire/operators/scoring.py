@@ -62,8 +62,8 @@ def score_text(df: DataFrame, weights: DataFrame, text: str, keys: Sequence[str]
     return score_tokens(with_tokens, weights, keys, "_tokens").drop("_tokens")
 
 
-def predict_sql(mapping: dict[str, float], text: str = "text") -> str:
-    """The prediction of a literal weight map as a Spark SQL expression over ``text``."""
+def predict_sql(mapping: dict[str, float], text: str = "text", intercept: float = 0.0) -> str:
+    """The prediction of a literal weight map (plus ``intercept``) as a Spark SQL expression over ``text``."""
 
     def lit(s: str) -> str:
         return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -78,7 +78,7 @@ def predict_sql(mapping: dict[str, float], text: str = "text") -> str:
         total = f"aggregate({tokens}, CAST(0 AS DOUBLE), (acc, t) -> acc + coalesce(try_element_at({lookup}, t), CAST(0 AS DOUBLE)))"
     else:
         total = f"CASE WHEN {text} IS NULL THEN NULL ELSE CAST(0 AS DOUBLE) END"
-    return f"CAST(1.0 / (1.0 + exp(-({total}))) >= 0.5 AS INT)"
+    return f"CAST(1.0 / (1.0 + exp(-(CAST({float(intercept)!r} AS DOUBLE) + {total}))) >= 0.5 AS INT)"
 
 
 def register_predict(spark, weights: DataFrame, name: str = "predict") -> None:
