@@ -128,3 +128,15 @@ def test_model_scoring_stream_equals_batch(spark, small):
     batch = jobs.classify_stream_with_model(read_table(spark, base, "post_messages").dropDuplicates(KEY), model)
     want = batch.select(*KEY, "score", "prediction")
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_empty_topic_gives_empty_results(spark, small):
+    base = _copy_of(small)
+    empty = tempfile.mkdtemp(prefix="tidewire-empty-")
+    records = read_table(spark, base, "post_messages").limit(0)
+    records.write.mode("overwrite").parquet(os.path.join(empty, "post_messages.parquet"))
+    shutil.copy(os.path.join(base, "stance_weights.parquet"), os.path.join(empty, "stance_weights.parquet"))
+    assert jobs.stream_score_posts_to_index(spark, empty).count() == 0
+    assert jobs.stream_dedup_authors(spark, empty).count() == 0
+    assert jobs.stream_count_saved(spark, empty).count() == 0
+    assert jobs.stream_archive_live_posts(spark, empty).count() == 0

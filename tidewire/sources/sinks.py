@@ -16,8 +16,10 @@ import time
 import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def write_version(df: DataFrame, path: str, version: int) -> None:
@@ -34,13 +36,25 @@ def upsert_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_upserted(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read the Parquet folder ``path``; a folder that was never written reads as no rows of ``schema``."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def read_upserted(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType | None = None) -> DataFrame:
     """The current rows of an upsert table: the newest version of each key.
 
     A grouped ``max_by`` combines on the map side, so hot keys cost one
-    partial row per task.
+    partial row per task.  ``schema`` (without the version column) gives the
+    columns of a table that no batch has written yet.
     """
-    raw = spark.read.parquet(path)
+    versioned = None if schema is None else T.StructType(schema.fields + [T.StructField("version", T.LongType())])
+    raw = read_or_empty(spark, path, versioned)
     values = [c for c in raw.columns if c not in (*keys, "version")]
     latest = F.max_by(F.struct(*values), F.col("version"))
     return raw.groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*")

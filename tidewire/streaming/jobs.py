@@ -154,7 +154,7 @@ def stream_score_posts_to_index(spark: SparkSession, base: str) -> DataFrame:
     paths = StreamPaths.under(job_folder(spark, "stream_score_posts_to_index", base))
     scored = classify_stream(_topic_stream(spark, base, None), read_table(spark, base, "stance_weights"))
     run_stream(scored, paths, sink=sinks.upsert_writer(paths.output), name=None)
-    return sinks.read_upserted(spark, paths.output, RECORD_KEY).select(
+    return sinks.read_upserted(spark, paths.output, RECORD_KEY, scored.schema).select(
         "doc_id", *RECORD_KEY, "usertag", "text", "time_date", "label", "score", "prediction", "ingest_time"
     )
 
@@ -179,7 +179,7 @@ def preview_post_stream(spark: SparkSession, base: str, interval: str = "10 seco
     parsed = parse_broker_records(_topic_stream(spark, base, ["posts_replay"])).where(~F.col("corrupt"))
     preview = parsed.select("msg_partition", "msg_offset", "usertag", "text", "time_date", "label")
     run_stream(preview, paths, sink=preview_sink(paths.output), mode="update", trigger={"processingTime": interval})
-    return spark.read.parquet(paths.output).drop("version")
+    return sinks.read_or_empty(spark, paths.output, preview.schema).drop("version")
 
 
 def live_archive_rows(records: DataFrame) -> DataFrame:
@@ -207,7 +207,7 @@ def stream_archive_live_posts(spark: SparkSession, base: str) -> DataFrame:
     rows = live_archive_rows(_topic_stream(spark, base, ["posts_live"]))
     counted = rows.observe("saved_posts", F.count(F.lit(1)).alias("saved"))
     run_stream(counted, paths, sink=sinks.upsert_writer(paths.output))
-    return sinks.read_upserted(spark, paths.output, ["doc_id"]).select(
+    return sinks.read_upserted(spark, paths.output, ["doc_id"], rows.schema).select(
         "doc_id", "msg_partition", "msg_offset", "post", "label", "usertag", "time_date", "saved_at"
     )
 
@@ -232,7 +232,7 @@ def stream_dedup_authors(spark: SparkSession, base: str) -> DataFrame:
         "usertag", "msg_partition", "msg_offset"
     )
     run_stream(admitted, paths, sink="parquet")
-    return spark.read.parquet(paths.output)
+    return sinks.read_or_empty(spark, paths.output, admitted.schema)
 
 
 def distinct_records(records: DataFrame, delay: str | None = None) -> DataFrame:
@@ -266,7 +266,7 @@ def stream_count_saved(spark: SparkSession, base: str) -> DataFrame:
     paths = StreamPaths.under(job_folder(spark, "stream_count_saved", base))
     counts = saved_counts(_topic_stream(spark, base, None))
     run_stream(counts, paths, sink=sinks.upsert_writer(paths.output), mode="update")
-    return sinks.read_upserted(spark, paths.output, ["topic"]).select("topic", "saved", "rejected")
+    return sinks.read_upserted(spark, paths.output, ["topic"], counts.schema).select("topic", "saved", "rejected")
 
 
 def stance_counts(scored: DataFrame) -> DataFrame:
@@ -283,7 +283,7 @@ def stream_stance_counts(spark: SparkSession, base: str) -> DataFrame:
     scored = classify_stream(records, read_table(spark, base, "stance_weights"))
     counts = stance_counts(scored)
     run_stream(counts, paths, sink=sinks.upsert_writer(paths.output), mode="update")
-    return sinks.read_upserted(spark, paths.output, ["topic", "prediction"]).select(
+    return sinks.read_upserted(spark, paths.output, ["topic", "prediction"], counts.schema).select(
         "topic", F.col("prediction").cast("int"), "posts", "mean_score"
     )
 
