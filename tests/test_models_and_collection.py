@@ -158,3 +158,16 @@ def test_sql_function_of_trained_model(spark, sf001, split_frames):
     rows = normalize.normalize_posts(holdout, stop, text="text", keys=("review_id",))
     direct = {r["review_id"]: r["prediction"] for r in model.score(rows).collect()}
     assert via_sql == direct
+
+
+def test_collection_run_is_idempotent(spark, small):
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="tidewire-run-")
+    args = dict(terms=("tunnel",), label="P", n=10, sink="archive", archive_path=f"{folder}/archive")
+    pages, seen = read_table(spark, small, "timeline_pages"), read_table(spark, small, "seen_authors")
+    first = collection.run_collection(spark, pages, seen, **args)
+    second = collection.run_collection(spark, pages, seen, **args)
+    stored = spark.read.parquet(f"{folder}/archive")
+    assert first.saved == second.saved == stored.count() == first.posts.count()
+    assert stored.select("doc_id").distinct().count() == stored.count()

@@ -108,10 +108,15 @@ def archive_ids(df: DataFrame, columns: Sequence[str], prefix: str = "") -> Data
 def append_archive(df: DataFrame, path: str, existing: DataFrame | None = None) -> None:
     """Append posts to the archive at ``path``, skipping ids already stored.
 
-    ``existing`` is the current archive, when there is one; the anti join
-    makes a repeated append of the same run add nothing.
+    ``existing`` is the current archive, when there is one, so a repeated
+    append of the same run adds nothing.  The archive is only scanned for the
+    ids of the new rows (a semi join whose small side, the new ids, Spark
+    broadcasts), so a run of a hundred posts never shuffles the archive.
     """
-    out = df if existing is None else df.join(existing.select("doc_id"), "doc_id", "left_anti")
+    out = df
+    if existing is not None:
+        present = existing.select("doc_id").join(df.select("doc_id"), "doc_id", "left_semi")
+        out = df.join(present, "doc_id", "left_anti")
     out.write.mode("append").parquet(path)
 
 
