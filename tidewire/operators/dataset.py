@@ -87,6 +87,14 @@ def label_tags_list(tag_labels: DataFrame) -> list[str]:
     return [r[0] for r in rows]
 
 
+def _shuffle_partitions(spark) -> int:
+    value = spark.conf.get("spark.sql.shuffle.partitions", None)
+    try:
+        return max(1, int(value))
+    except (TypeError, ValueError):
+        return spark.sparkContext.defaultParallelism
+
+
 def sequential_rank(
     df: DataFrame,
     order: Sequence[str],
@@ -107,7 +115,7 @@ def sequential_rank(
     """
     spark = df.sparkSession
     keys = [*by, *order]
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or _shuffle_partitions(spark)
     ordered = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
