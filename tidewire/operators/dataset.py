@@ -13,7 +13,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tidewire.functions import lookup
 from tidewire.functions import text as tx
 from tidewire.functions.arrays import explode_elements
 from tidewire.session import cut_lineage
@@ -38,11 +40,8 @@ def label_by_hashtag(df: DataFrame, tag_labels: DataFrame, text: str = "post", k
     mapping = tag_label_map(tag_labels)
     tags = tx.hashtags(F.col(text))
     if mapping is not None:
-        lookup = F.create_map(*[F.lit(x) for kv in sorted(mapping.items()) for x in kv]) if mapping else None
-        if lookup is None:
-            labels = F.array().cast("array<string>")
-        else:
-            labels = F.filter(F.transform(tags, lambda t: F.try_element_at(lookup, t)), lambda v: v.isNotNull())
+        found = lookup.map_elements(df.sparkSession, tags, mapping, F.lit(None).cast("string"), T.StringType())
+        labels = F.filter(found, lambda v: v.isNotNull())
         out = df.withColumn("_labels", F.when(F.col(text).isNotNull(), labels))
     else:
         found = (

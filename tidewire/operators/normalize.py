@@ -1,7 +1,7 @@
 """Text normalisation of post tables: cleaning, tokens and stop words.
 
 Stop-word lists are small lexicons; up to ``LITERAL_LEXICON_MAX_ROWS`` words
-are shipped inside the plan as a literal array.  A larger list is applied as
+are shipped inside the plan as an ``IN`` list (a hash set).  A larger list is applied as
 a token-level anti join followed by a regroup on the row key.
 """
 

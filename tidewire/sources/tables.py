@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-# Lexicons up to this many rows are shipped to tasks inside the plan as
-# literals; larger ones are joined instead.
+# Lexicons up to this many rows are read to the driver and applied in place
+# (see ``tidewire.functions.lookup``); larger ones are joined instead.
 LITERAL_LEXICON_MAX_ROWS = 20_000
 
 
