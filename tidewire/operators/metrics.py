@@ -31,8 +31,17 @@ def evaluate_scores(df: DataFrame, target: str = "target", score: str = "score",
     )
 
 
-def evaluation_summary(df: DataFrame, target: str = "target", score: str = "score", prediction: str = "prediction") -> DataFrame:
-    """One row: rows, accuracy, log_loss, majority_rate and the four confusion counts."""
+def evaluation_summary(
+    df: DataFrame,
+    target: str = "target",
+    score: str = "score",
+    prediction: str = "prediction",
+    extra: list[Column] | None = None,
+) -> DataFrame:
+    """One row: rows, accuracy, log_loss, majority_rate and the four confusion counts.
+
+    ``extra`` aggregates are computed in the same pass.
+    """
     ones = F.sum(F.col(target)).cast("double")
     n = F.count(F.lit(1)).cast("double")
     return df.agg(
@@ -44,6 +53,7 @@ def evaluation_summary(df: DataFrame, target: str = "target", score: str = "scor
         _cell(0, 1, target, prediction).alias("fp"),
         _cell(1, 0, target, prediction).alias("fn"),
         _cell(0, 0, target, prediction).alias("tn"),
+        *(extra or []),
     )
 
 

@@ -142,9 +142,9 @@ def train_and_save_stance_model(spark: SparkSession, base: str, out: str | None
     reloaded = models.StanceModel.load(spark, f"{folder}/model")
     after = reloaded.score(test).select("seq", "variant", F.col("prediction").alias("prediction_after"))
     joined = before.join(after, ["seq", "variant"])
-    summary = metrics.evaluation_summary(joined)
-    agreement = joined.agg(F.avg((F.col("prediction") == F.col("prediction_after")).cast("double")).alias("reload_agreement"))
-    return summary.select(F.col("rows").alias("test_rows"), "accuracy", "log_loss", "majority_rate").join(agreement)
+    agreement = F.avg((F.col("prediction") == F.col("prediction_after")).cast("double")).alias("reload_agreement")
+    summary = metrics.evaluation_summary(joined, extra=[agreement])
+    return summary.select(F.col("rows").alias("test_rows"), "accuracy", "log_loss", "majority_rate", "reload_agreement")
 
 
 def holdout_rows(spark: SparkSession, base: str) -> DataFrame:
