@@ -110,7 +110,9 @@ def sequential_rank(
     is checkpointed so that the count table and the join back see the same
     partitioning, then each row's rank is the rows of its group in earlier
     partitions plus its position in its own.  The count table has at most
-    (partitions x groups per partition) rows and is broadcast.
+    (partitions x groups per partition) rows and is broadcast, so ``by`` is
+    meant for a few large groups such as classes; many small groups are
+    better served by a window partitioned on them.
     """
     spark = df.sparkSession
     keys = [*by, *order]
