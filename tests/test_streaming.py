@@ -140,3 +140,15 @@ def test_empty_topic_gives_empty_results(spark, small):
     assert jobs.stream_dedup_authors(spark, empty).count() == 0
     assert jobs.stream_count_saved(spark, empty).count() == 0
     assert jobs.stream_archive_live_posts(spark, empty).count() == 0
+
+
+def test_replayed_version_is_read_once(spark):
+    from tidewire.sources import sinks
+
+    path = tempfile.mkdtemp(prefix="tidewire-versions-") + "/t"
+    df = spark.createDataFrame([("k1", 1), ("k2", 2)], "k string, v int")
+    sinks.write_version(df, path, 0)
+    sinks.write_version(df, path, 0)
+    sinks.write_version(spark.createDataFrame([("k1", 5)], "k string, v int"), path, 1)
+    assert sorted(map(tuple, sinks.read_versions(spark, path).select("k", "v").collect())) == [("k1", 1), ("k1", 5), ("k2", 2)]
+    assert sorted(map(tuple, sinks.read_upserted(spark, path, ["k"]).select("k", "v").collect())) == [("k1", 5), ("k2", 2)]

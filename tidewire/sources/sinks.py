@@ -1,10 +1,13 @@
 """Keyed sinks: the post archive and the search index.
 
 Without a table format that supports MERGE, an upsert table is kept as an
-append-only set of versions: every write lands in ``<path>/version=<n>/``
-and readers keep the newest version of each key.  A replayed micro-batch
-writes the same rows under the same version, so replays never add a second
-document.  ``compact`` rewrites a table as one version when the log grows.
+append-only set of versions: every write lands in its own folder
+``<path>/version=<n>/attempt=<id>/`` and readers keep the newest version of
+each key.  A micro-batch that is replayed after a failure writes the same rows
+under the same version in a new attempt folder, so replays never add a second
+document, and append-only readers take one attempt per version
+(``read_versions``).  Nothing is ever deleted; ``compact`` rewrites a table as
+one version into a new folder when the log grows.
 
 The live search index uses the Elasticsearch connector with the document id
 mapped to the key, which gives the same upsert semantics.
@@ -23,8 +26,23 @@ from pyspark.sql import types as T
 
 
 def write_version(df: DataFrame, path: str, version: int) -> None:
-    """Append ``df`` as version ``version`` of the upsert table at ``path``."""
-    df.write.mode("append").parquet(f"{path}/version={int(version)}")
+    """Write ``df`` as version ``version`` of the table at ``path``, in a new attempt folder."""
+    # The letter prefix keeps partition discovery from reading the id as a number.
+    df.write.parquet(f"{path}/version={int(version)}/attempt=a{uuid.uuid4().hex}")
+
+
+def read_versions(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Every row written to a versioned table, taking one attempt of each version.
+
+    For append-only outputs (such as a preview of every delivered record): a
+    replayed batch's second attempt is ignored instead of doubling its rows.
+    """
+    versioned = None if schema is None else T.StructType(
+        schema.fields + [T.StructField("version", T.LongType()), T.StructField("attempt", T.StringType())]
+    )
+    raw = read_or_empty(spark, path, versioned)
+    first = raw.groupBy("version").agg(F.min("attempt").alias("attempt"))
+    return raw.join(first, ["version", "attempt"], "left_semi").drop("attempt")
 
 
 def upsert_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -53,9 +71,11 @@ def read_upserted(spark: SparkSession, path: str, keys: Sequence[str], schema: T
     partial row per task.  ``schema`` (without the version column) gives the
     columns of a table that no batch has written yet.
     """
-    versioned = None if schema is None else T.StructType(schema.fields + [T.StructField("version", T.LongType())])
+    versioned = None if schema is None else T.StructType(
+        schema.fields + [T.StructField("version", T.LongType()), T.StructField("attempt", T.StringType())]
+    )
     raw = read_or_empty(spark, path, versioned)
-    values = [c for c in raw.columns if c not in (*keys, "version")]
+    values = [c for c in raw.columns if c not in (*keys, "version", "attempt")]
     latest = F.max_by(F.struct(*values), F.col("version"))
     return raw.groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*")
 

@@ -179,7 +179,7 @@ def preview_post_stream(spark: SparkSession, base: str, interval: str = "10 seco
     parsed = parse_broker_records(_topic_stream(spark, base, ["posts_replay"])).where(~F.col("corrupt"))
     preview = parsed.select("msg_partition", "msg_offset", "usertag", "text", "time_date", "label")
     run_stream(preview, paths, sink=preview_sink(paths.output), mode="update", trigger={"processingTime": interval})
-    return sinks.read_or_empty(spark, paths.output, preview.schema).drop("version")
+    return sinks.read_versions(spark, paths.output, preview.schema).drop("version")
 
 
 def live_archive_rows(records: DataFrame) -> DataFrame:
