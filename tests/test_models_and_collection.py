@@ -171,3 +171,16 @@ def test_collection_run_is_idempotent(spark, small):
     stored = spark.read.parquet(f"{folder}/archive")
     assert first.saved == second.saved == stored.count() == first.posts.count()
     assert stored.select("doc_id").distinct().count() == stored.count()
+
+
+def test_perceptron_models(spark, sf001, split_frames):
+    train, test = split_frames
+    settings = training.text_settings(spark, sf001)
+    pooled = models.train_stance_model(train, "pooled", settings, max_iter=30, hidden=[16, 24])
+    summary = training._test_summary(pooled.score(test)).first()
+    assert summary["accuracy"] > summary["majority_rate"]
+    seq = models.train_stance_model(train, "sequence", settings, max_iter=30, hidden=[32], num_features=2048)
+    summary = training._test_summary(seq.score(test)).first()
+    assert summary["accuracy"] > summary["majority_rate"]
+    described = {r["kind"]: r["parameters"] for r in models.describe_model(spark, seq).collect()}
+    assert described["MultilayerPerceptronClassificationModel"] == 2048 * 32 + 32 + 32 * 2 + 2

@@ -21,7 +21,7 @@ import json
 from dataclasses import asdict, dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import CountVectorizerModel, HashingTF, NGram, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,25 +79,30 @@ class TextSettings:
         return cls(**json.loads(text))
 
 
-def _classifier(max_iter: int) -> LogisticRegression:
+def _classifier(max_iter: int, hidden: list[int] | None = None, inputs: int = 0):
+    """Logistic regression, or with ``hidden`` layer sizes a multilayer perceptron."""
+    if hidden:
+        return MultilayerPerceptronClassifier(
+            featuresCol="features", labelCol="target", layers=[inputs, *hidden, 2], maxIter=max_iter, seed=42
+        )
     return LogisticRegression(
         featuresCol="features", labelCol="target", maxIter=max_iter, regParam=0.01, standardization=False
     )
 
 
-def pooled_pipeline(terms: list[str], max_iter: int = 20) -> Pipeline:
+def pooled_pipeline(terms: list[str], max_iter: int = 20, hidden: list[int] | None = None) -> Pipeline:
     counts = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="features")
-    return Pipeline(stages=[counts, _classifier(max_iter)])
+    return Pipeline(stages=[counts, _classifier(max_iter, hidden, len(terms))])
 
 
-def sequence_pipeline(num_features: int = 1 << 18, max_iter: int = 20) -> Pipeline:
+def sequence_pipeline(num_features: int = 1 << 18, max_iter: int = 20, hidden: list[int] | None = None) -> Pipeline:
     ids_as_terms = SQLTransformer(
         statement="SELECT *, transform(filter(token_ids, x -> x > 0), x -> CAST(x AS STRING)) AS id_terms FROM __THIS__"
     )
     pairs = NGram(n=2, inputCol="id_terms", outputCol="id_pairs")
     grams = SQLTransformer(statement="SELECT *, concat(id_terms, id_pairs) AS grams FROM __THIS__")
     hashed = HashingTF(inputCol="grams", outputCol="features", numFeatures=num_features)
-    return Pipeline(stages=[ids_as_terms, pairs, grams, hashed, _classifier(max_iter)])
+    return Pipeline(stages=[ids_as_terms, pairs, grams, hashed, _classifier(max_iter, hidden, num_features)])
 
 
 @dataclass
@@ -145,26 +150,34 @@ def train_stance_model(
     settings: TextSettings,
     tokens: str = "tokens",
     max_iter: int = 20,
+    hidden: list[int] | None = None,
+    num_features: int = 1 << 18,
 ) -> StanceModel:
     """Fit a stance model on ``train`` (``tokens`` and ``target`` columns).
 
-    The vocabulary comes from the training rows only.  The training loss per
-    pass is kept in ``loss_history``.
+    The vocabulary comes from the training rows only.  By default the
+    classifier is a logistic regression; ``hidden`` layer sizes (for example
+    ``[16, 24]`` over term counts, or ``[128, 64, 32]`` over 2,048 hashed
+    sequence features) give a multilayer perceptron instead.  The training
+    loss per pass is kept in ``loss_history``.
     """
     vocab = build_vocabulary(train, settings.max_tokens, tokens)
     terms = vocabulary_terms(vocab)
     if kind == "pooled":
-        pipeline = pooled_pipeline(terms, max_iter)
+        pipeline = pooled_pipeline(terms, max_iter, hidden)
         prepared = train
     elif kind == "sequence":
-        pipeline = sequence_pipeline(max_iter=max_iter)
+        pipeline = sequence_pipeline(num_features, max_iter, hidden)
         prepared = train.withColumn("token_ids", encode_ids(F.col(tokens), terms, settings.sequence_length))
     else:
         raise ValueError(f"unknown model kind {kind!r}")
     prepared = prepared.select("token_ids" if kind == "sequence" else tokens, F.col("target").cast("double").alias("target"))
     fitted = pipeline.fit(prepared)
-    lr = fitted.stages[-1]
-    history = list(lr.summary.objectiveHistory) if lr.hasSummary else []
+    classifier = fitted.stages[-1]
+    history = []
+    if classifier.hasSummary:
+        summary = classifier.summary() if callable(classifier.summary) else classifier.summary
+        history = list(summary.objectiveHistory)
     return StanceModel(kind, fitted, terms, settings, history)
 
 
@@ -175,6 +188,8 @@ def describe_model(spark: SparkSession, model: StanceModel) -> DataFrame:
         params = 0
         if hasattr(stage, "coefficients"):
             params = stage.coefficients.size + 1
+        elif hasattr(stage, "weights"):
+            params = stage.weights.size
         elif hasattr(stage, "vocabulary"):
             params = len(stage.vocabulary)
         rows.append((i, type(stage).__name__, int(params)))
