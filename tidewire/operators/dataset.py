@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -117,12 +118,16 @@ def sequential_rank(
     spark = df.sparkSession
     keys = [*by, *order]
     n = partitions or _shuffle_partitions(spark)
+    # The range partitioner reads its input once to sample the key bounds and
+    # again to partition it; keeping the input avoids computing it twice.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
     ordered = (
-        df.repartitionByRange(n, *keys)
+        source.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_mid", F.monotonically_increasing_id())
     )
     ordered = cut_lineage(ordered)
+    source.unpersist()
     ordered = ordered.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit(_LOCAL_MASK))
     )
