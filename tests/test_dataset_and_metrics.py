@@ -112,3 +112,22 @@ def test_zero_cells_present(spark):
     assert cells == {(0, 0): 1, (0, 1): 0, (1, 0): 0, (1, 1): 0}
     report = {r["class"]: r for r in metrics.classification_report(df).collect()}
     assert report["1"]["precision"] == 0.0 and report["1"]["f1"] == 0.0
+
+
+def test_results_do_not_depend_on_partitioning(spark, odd):
+    from tidewire.operators import curate, stats
+    from tidewire.operators.normalize import normalize_posts
+
+    base = archive.archive(spark, odd)
+    stop = archive.stop_words(spark, odd)
+    tags = archive.label_tags(spark, odd)
+
+    def results(df):
+        return [
+            sorted(map(tuple, curate.dedup_posts(df).collect()), key=repr),
+            sorted(map(tuple, curate.latest_post_per_author(df).collect()), key=repr),
+            sorted(map(tuple, stats.top_terms(normalize_posts(df, stop), 50).collect()), key=repr),
+            sorted(map(tuple, dataset.label_by_hashtag(df, tags).select("doc_id", "weak_label", "status", "n_tags").collect()), key=repr),
+        ]
+
+    assert results(base) == results(base.repartition(13, "usertag")) == results(base.coalesce(1))
