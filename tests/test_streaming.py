@@ -152,3 +152,24 @@ def test_replayed_version_is_read_once(spark):
     sinks.write_version(spark.createDataFrame([("k1", 5)], "k string, v int"), path, 1)
     assert sorted(map(tuple, sinks.read_versions(spark, path).select("k", "v").collect())) == [("k1", 1), ("k1", 5), ("k2", 2)]
     assert sorted(map(tuple, sinks.read_upserted(spark, path, ["k"]).select("k", "v").collect())) == [("k1", 5), ("k2", 2)]
+
+
+def test_resume_after_stop_on_new_files(spark, odd):
+    """Stop after the first half of the records, add the second half, resume: no row lost or doubled."""
+    folder = tempfile.mkdtemp(prefix="tidewire-resume-")
+    shutil.copy(os.path.join(odd, "stance_weights.parquet"), os.path.join(folder, "stance_weights.parquet"))
+    records = read_table(spark, odd, "post_messages")
+
+    def land(df, name):
+        staging = tempfile.mkdtemp(prefix="tidewire-staging-")
+        df.coalesce(1).write.mode("overwrite").parquet(os.path.join(staging, "out"))
+        part = [f for f in os.listdir(os.path.join(staging, "out")) if f.endswith(".parquet")][0]
+        shutil.copy(os.path.join(staging, "out", part), os.path.join(folder, name))
+
+    land(records.where("msg_offset % 2 = 0"), "post_messages.parquet")
+    first = jobs.stream_score_posts_to_index(spark, folder).select(*KEY).collect()
+    land(records.where("msg_offset % 2 = 1"), "post_messages-0002.parquet")
+    after = jobs.stream_score_posts_to_index(spark, folder).select(*KEY).collect()
+    want = sorted(map(tuple, _batch_scored(spark, odd).select(*KEY).collect()))
+    assert 0 < len(first) < len(want)
+    assert sorted(map(tuple, after)) == want

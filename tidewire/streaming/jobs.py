@@ -90,13 +90,17 @@ def resume_stream(df: DataFrame, paths: StreamPaths, **kwargs) -> StreamingQuery
 
 
 def _topic_stream(spark: SparkSession, base: str, topics: Sequence[str] | None) -> DataFrame:
-    """Broker records of the ``post_messages`` table, read as a file stream from the earliest file."""
+    """Broker records of the ``post_messages`` files of a folder, read as a file stream from the earliest file.
+
+    Files named ``post_messages*.parquet`` that land in the folder later are
+    picked up by the next micro-batch.
+    """
     return read_post_stream(
         spark,
         base.rstrip("/"),
         topics,
         kind="files",
-        file_pattern="post_messages.parquet",
+        file_pattern="post_messages*.parquet",
         partitions=spark.sparkContext.defaultParallelism,
     )
 
