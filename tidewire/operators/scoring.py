@@ -1,9 +1,10 @@
 """Scoring posts with a linear stance model over cleaned tokens.
 
 The model is a table of term weights.  A post's score is the logistic of the
-sum of its tokens' weights (repeats counted, unknown terms 0).  Small weight
-tables are shipped inside the plan as a literal map, so scoring is a narrow,
-shuffle-free projection that works the same on streams; large tables are
+sum of its tokens' weights (repeats counted, unknown terms 0).  Weight tables
+of up to ``WEIGHTS_IN_PLACE_MAX`` terms are applied in place (a literal map
+when tiny, otherwise a broadcast dictionary), so scoring is a narrow,
+shuffle-free projection that works the same on streams; larger tables are
 joined to exploded tokens and summed per post.
 """
 
