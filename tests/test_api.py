@@ -122,3 +122,29 @@ def test_live_connectors_are_wired(spark):
         sinks.write_search_index(docs, "posts", kind="elasticsearch")
     with _pytest.raises(ValueError):
         broker.read_post_stream(spark, "x", kind="pigeon")
+
+
+def test_small_operators(spark):
+    from tidewire.operators import curate, stats
+    from tidewire.sources import sinks
+
+    # Made-up posts.
+    df = spark.createDataFrame(
+        [(3, "c", None), (1, "", "P"), (2, "b", "I"), (4, "d", "I")], "seq long, post string, label string"
+    )
+    assert [r["seq"] for r in curate.slice_posts(df, 2, offset=1).collect()] == [2, 3]
+    assert curate.drop_empty_posts(df).count() == 3
+    assert {r["label"] for r in curate.assign_label(df, "P").collect()} == {"P"}
+    assert sorted(stats.distinct_values(df, "label").collect(), key=repr) == sorted(
+        [(None,), ("P",), ("I",)], key=repr
+    )
+    assert {r["label"]: r["count"] for r in stats.value_counts(df, "label").collect()} == {None: 1, "P": 1, "I": 2}
+    with_time = records.add_ingest_time(df, at="2024-01-01 00:00:00")
+    assert {str(r["ingest_time"]) for r in with_time.collect()} == {"2024-01-01 00:00:00"}
+
+    path = tempfile.mkdtemp(prefix="tidewire-compact-") + "/t"
+    sinks.write_version(spark.createDataFrame([("k", 1)], "k string, v int"), path, 0)
+    sinks.write_version(spark.createDataFrame([("k", 2)], "k string, v int"), path, 1)
+    target = tempfile.mkdtemp(prefix="tidewire-compact-") + "/t"
+    sinks.compact(spark, path, ["k"], target)
+    assert [tuple(r) for r in sinks.read_upserted(spark, target, ["k"]).collect()] == [("k", 2)]
