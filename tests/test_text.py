@@ -86,3 +86,14 @@ def test_porter(word, stem):
 def test_stem_udf(spark):
     df = spark.createDataFrame([("ponies",), (None,), ("happy",)], "t string")
     assert [r[0] for r in df.select(porter.stem_terms(F.col("t"))).collect()] == ["poni", None, "happi"]
+
+
+def test_normalisation_is_idempotent(spark, odd):
+    from tidewire.operators.normalize import normalize_posts
+    from tidewire.plans import archive
+
+    stop = archive.stop_words(spark, odd)
+    once = normalize_posts(archive.archive(spark, odd), stop).select("doc_id", F.col("clean_text").alias("post"))
+    twice = normalize_posts(once, stop).select("doc_id", "clean_text")
+    pairs = once.join(twice, "doc_id").collect()
+    assert pairs and all(r["post"] == r["clean_text"] for r in pairs)
