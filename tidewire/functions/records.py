@@ -45,7 +45,7 @@ def parse_post_json(value: Column) -> Column:
     corrupt = (
         value.isNull()
         | parsed["_corrupt"].isNotNull()
-        | ~F.ltrim(value).startswith("{")
+        | ~value.rlike(r"^\s*\{")
     )
 
     def keep(c: Column) -> Column:
