@@ -131,3 +131,14 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
         ]
 
     assert results(base) == results(base.repartition(13, "usertag")) == results(base.coalesce(1))
+
+
+def test_sequential_rank_with_adaptive_partitions(spark):
+    rows = _random_rows(2000, ["P", "I"], 99)
+    df = spark.createDataFrame(rows, "doc_id string, label string, t int").repartition(6)
+    got = dataset.sequential_rank(df, ["t", "doc_id"], by=["label"])
+    w = Window.partitionBy("label").orderBy("t", "doc_id")
+    want = df.withColumn("rank", F.row_number().over(w))
+    assert sorted(map(tuple, got.select("doc_id", "rank").collect())) == sorted(
+        map(tuple, want.select("doc_id", "rank").collect())
+    )

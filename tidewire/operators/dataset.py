@@ -87,14 +87,6 @@ def label_tags_list(tag_labels: DataFrame) -> list[str]:
     return [r[0] for r in rows]
 
 
-def _shuffle_partitions(spark) -> int:
-    value = spark.conf.get("spark.sql.shuffle.partitions", None)
-    try:
-        return max(1, int(value))
-    except (TypeError, ValueError):
-        return spark.sparkContext.defaultParallelism
-
-
 def sequential_rank(
     df: DataFrame,
     order: Sequence[str],
@@ -115,14 +107,15 @@ def sequential_rank(
     meant for a few large groups such as classes; many small groups are
     better served by a window partitioned on them.
     """
-    spark = df.sparkSession
     keys = [*by, *order]
-    n = partitions or _shuffle_partitions(spark)
     # The range partitioner reads its input once to sample the key bounds and
     # again to partition it; keeping the input avoids computing it twice.
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges, which keeps every partition a contiguous run of the order.
+    ranged = source.repartitionByRange(partitions, *keys) if partitions else source.repartitionByRange(*keys)
     ordered = (
-        source.repartitionByRange(n, *keys)
+        ranged
         .sortWithinPartitions(*keys)
         .withColumn("_mid", F.monotonically_increasing_id())
     )
