@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Part of every job folder's identity: a change to how jobs lay out their
+# sinks and checkpoints starts new folders instead of resuming old ones.
+OUTPUT_LAYOUT = "2"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
@@ -45,7 +49,7 @@ def job_folder(spark: SparkSession, job: str, *identity: str) -> str:
     resumes from its stream checkpoint instead of starting over; different
     inputs never share state.
     """
-    digest = hashlib.sha1("\x1f".join(identity).encode("utf-8")).hexdigest()[:16]
+    digest = hashlib.sha1("\x1f".join((OUTPUT_LAYOUT, *identity)).encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/tidewire/{job}/{digest}"
 
 
