@@ -38,9 +38,14 @@ def weight_map(weights: DataFrame) -> dict[str, float] | None:
     return None if rows is None else {r["term"]: float(r["weight"]) for r in rows}
 
 
-def score_tokens(df: DataFrame, weights: DataFrame, keys: Sequence[str], tokens: str = "tokens") -> DataFrame:
-    """Add ``score`` and ``prediction`` from a tokens column."""
-    mapping = weight_map(weights)
+def score_tokens(df: DataFrame, weights: DataFrame | dict, keys: Sequence[str], tokens: str = "tokens") -> DataFrame:
+    """Add ``score`` and ``prediction`` from a tokens column.
+
+    ``weights`` is the weight table, or its terms and weights already read
+    (as ``weight_map`` returns them), which saves re-reading the table for
+    every micro-batch.
+    """
+    mapping = weights if isinstance(weights, dict) else weight_map(weights)
     if mapping is not None:
         s = lookup.weight_sum(df.sparkSession, F.col(tokens), mapping)
         out = df.withColumn("_s", s)
@@ -57,7 +62,7 @@ def score_tokens(df: DataFrame, weights: DataFrame, keys: Sequence[str], tokens:
     )
 
 
-def score_text(df: DataFrame, weights: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
+def score_text(df: DataFrame, weights: DataFrame | dict, text: str, keys: Sequence[str]) -> DataFrame:
     """Clean ``text`` with the cleaning rules and score its tokens."""
     with_tokens = df.withColumn("_tokens", tx.tokenize(tx.clean_text(F.col(text))))
     return score_tokens(with_tokens, weights, keys, "_tokens").drop("_tokens")

@@ -28,7 +28,7 @@ from tidewire.operators import scoring
 from tidewire.session import job_folder
 from tidewire.sources import sinks
 from tidewire.sources.broker import read_post_stream
-from tidewire.sources.tables import read_table
+from tidewire.sources.tables import read_table, spread_over_cores
 
 RECORD_KEY = ["topic", "msg_partition", "msg_offset"]
 
@@ -95,17 +95,10 @@ def _topic_stream(spark: SparkSession, base: str, topics: Sequence[str] | None)
     Files named ``post_messages*.parquet`` that land in the folder later are
     picked up by the next micro-batch.
     """
-    return read_post_stream(
-        spark,
-        base.rstrip("/"),
-        topics,
-        kind="files",
-        file_pattern="post_messages*.parquet",
-        partitions=spark.sparkContext.defaultParallelism,
-    )
+    return read_post_stream(spark, base.rstrip("/"), topics, kind="files", file_pattern="post_messages*.parquet")
 
 
-def classify_stream(records: DataFrame, weights: DataFrame) -> DataFrame:
+def classify_stream(records: DataFrame, weights: DataFrame | dict) -> DataFrame:
     """Parse, clean and score each record; one row out per record in.
 
     Corrupt values are dropped; null text gives null score and prediction.
@@ -153,12 +146,32 @@ def classify_stream_with_model(records: DataFrame, model) -> DataFrame:
     )
 
 
+def classify_into(output: str, weights: DataFrame) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that classifies each micro-batch and upserts it into ``output``.
+
+    A micro-batch read in fewer tasks than there are cores (one small file, a
+    topic with few partitions) is spread over all cores first, because
+    cleaning is CPU-bound; a batch that is already split is not shuffled.
+    The weight table is read once, when the job starts.
+    """
+    mapping = scoring.weight_map(weights)
+    table = weights if mapping is None else mapping
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        scored = classify_stream(spread_over_cores(batch), table)
+        sinks.write_version(scored, output, batch_id)
+
+    return write
+
+
 def stream_score_posts_to_index(spark: SparkSession, base: str) -> DataFrame:
     """Serving job: score both topics into the index under per-message ids; returns the index."""
     paths = StreamPaths.under(job_folder(spark, "stream_score_posts_to_index", base))
-    scored = classify_stream(_topic_stream(spark, base, None), read_table(spark, base, "stance_weights"))
-    run_stream(scored, paths, sink=sinks.upsert_writer(paths.output), name=None)
-    return sinks.read_upserted(spark, paths.output, RECORD_KEY, scored.schema).select(
+    weights = read_table(spark, base, "stance_weights")
+    records = _topic_stream(spark, base, None)
+    run_stream(records, paths, sink=classify_into(paths.output, weights))
+    schema = classify_stream(records, weights).schema
+    return sinks.read_upserted(spark, paths.output, RECORD_KEY, schema).select(
         "doc_id", *RECORD_KEY, "usertag", "text", "time_date", "label", "score", "prediction", "ingest_time"
     )
 
