@@ -180,8 +180,13 @@ def preview_sink(output: str, rows: int = 20) -> Callable[[DataFrame, int], None
     """A console-style ``foreachBatch`` sink that also keeps what it showed under ``output``."""
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        batch.show(rows, truncate=False)
-        sinks.write_version(batch, output, batch_id)
+        # Two actions read the batch; keep it rather than parse it twice.
+        batch.persist()
+        try:
+            batch.show(rows, truncate=False)
+            sinks.write_version(batch, output, batch_id)
+        finally:
+            batch.unpersist()
 
     return show
 
