@@ -36,10 +36,16 @@ RECORD_SCHEMA = T.StructType(
 )
 
 
+# Parsed records are handed back to Spark in chunks of this many rows, so a
+# task holds at most one chunk of parsed records whatever its input size.
+_CHUNK_ROWS = 10_000
+
+
 def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     width = len(EXPORT_FIELDS)
+    columns = RECORD_SCHEMA.fieldNames()
+    rows: list[list] = []
     for batch in batches:
-        rows: list[list] = []
         for name, content in zip(batch["file_name"], batch["content"]):
             if content is None:
                 continue
@@ -49,8 +55,11 @@ def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 fields = [v if v != "" else None for v in record[:width]]
                 fields += [None] * (width - len(fields))
                 rows.append([name, number, *fields, len(record)])
-        if rows:
-            yield pd.DataFrame(rows, columns=RECORD_SCHEMA.fieldNames())
+                if len(rows) >= _CHUNK_ROWS:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+    if rows:
+        yield pd.DataFrame(rows, columns=columns)
 
 
 def parse_export_files(files: DataFrame) -> DataFrame:
