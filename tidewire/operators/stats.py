@@ -80,13 +80,16 @@ def _misra_gries(capacity: int, tokens: str):
     return run
 
 
-def approx_top_terms(df: DataFrame, k: int, capacity: int = 100_000, tokens: str = "tokens") -> DataFrame:
+def approx_top_terms(df: DataFrame, k: int, capacity: int = 300_000, tokens: str = "tokens") -> DataFrame:
     """Approximate heavy hitters in one pass with bounded memory per task.
 
-    Each task keeps a Misra-Gries summary of at most ``capacity`` counters;
-    the summaries are merged by a grouped sum.  Each estimate undercounts by
-    at most (tokens seen by a task) / (capacity + 1) per task, and is exact
-    while every task sees fewer distinct terms than ``capacity``.
+    Each task keeps a Misra-Gries summary of at most ``capacity`` counters
+    (a few tens of MB); the summaries are merged by a grouped sum.  Summed
+    over tasks, an estimate undercounts by at most (all tokens) /
+    (capacity + 1), and is exact while every task sees fewer distinct terms
+    than ``capacity``.  In word-frequency data the 200th term holds roughly
+    1/2,000 of all tokens, so the default keeps estimates of the top 200
+    within 1%.
     """
     schema = T.StructType([T.StructField("term", T.StringType()), T.StructField("count", T.LongType())])
     partial = df.select(tokens).mapInArrow(_misra_gries(capacity, tokens), schema)
