@@ -173,3 +173,21 @@ def test_resume_after_stop_on_new_files(spark, odd):
     want = sorted(map(tuple, _batch_scored(spark, odd).select(*KEY).collect()))
     assert 0 < len(first) < len(want)
     assert sorted(map(tuple, after)) == want
+
+
+def test_bounded_state_variants(spark, small):
+    from tidewire.sources import sinks
+
+    base = _copy_of(small)
+    paths = jobs.StreamPaths.under(tempfile.mkdtemp(prefix="tidewire-bounded-"))
+    admitted = jobs.dedup_authors_stream(jobs._topic_stream(spark, base, ["posts_live"]), delay="365 days")
+    jobs.run_stream(admitted.select("usertag", "msg_partition", "msg_offset"), paths)
+    rows = spark.read.parquet(paths.output).collect()
+    assert len(rows) == len({r["usertag"] for r in rows}) > 0
+
+    counts = jobs.saved_counts(jobs._topic_stream(spark, base, None), delay="365 days")
+    paths2 = jobs.StreamPaths.under(tempfile.mkdtemp(prefix="tidewire-bounded-"))
+    jobs.run_stream(counts, paths2, sink=sinks.upsert_writer(paths2.output), mode="update")
+    got = {r["topic"]: (r["saved"], r["rejected"]) for r in sinks.read_upserted(spark, paths2.output, ["topic"]).collect()}
+    exact = {r["topic"]: (r["saved"], r["rejected"]) for r in jobs.stream_count_saved(spark, base).collect()}
+    assert got == exact
