@@ -142,3 +142,12 @@ def test_sequential_rank_with_adaptive_partitions(spark):
     assert sorted(map(tuple, got.select("doc_id", "rank").collect())) == sorted(
         map(tuple, want.select("doc_id", "rank").collect())
     )
+
+
+def test_metrics_of_no_rows(spark):
+    empty = spark.createDataFrame([], "target int, score double, prediction int")
+    s = metrics.evaluation_summary(empty).first()
+    assert s["rows"] == 0 and s["accuracy"] is None and s["majority_rate"] is None
+    assert {r["n"] for r in metrics.confusion_matrix(empty).collect()} == {0}
+    report = {r["class"]: r for r in metrics.classification_report(empty).collect()}
+    assert report["weighted avg"]["support"] == 0 and report["weighted avg"]["f1"] == 0.0

@@ -48,7 +48,7 @@ def evaluation_summary(
         F.count(F.lit(1)).cast("long").alias("rows"),
         F.avg((F.col(prediction) == F.col(target)).cast("double")).alias("accuracy"),
         F.avg(log_loss_term(F.col(target), F.col(score))).alias("log_loss"),
-        (F.greatest(ones, n - ones) / n).alias("majority_rate"),
+        F.try_divide(F.greatest(ones, n - ones), n).alias("majority_rate"),
         _cell(1, 1, target, prediction).alias("tp"),
         _cell(0, 1, target, prediction).alias("fp"),
         _cell(1, 0, target, prediction).alias("fn"),
