@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidewire.llm import packing, pieces
+from tidewire.llm import packing, pieces, quality
 from tidewire.sources.tables import read_table
 
 
@@ -26,3 +27,11 @@ def pack_sequences(spark: SparkSession, base: str) -> DataFrame:
 def sentencepiece_round_trip(spark: SparkSession, base: str) -> DataFrame:
     """Digests of each document's SentencePiece ids and of the text they decode to."""
     return pieces.codec_digests(read_table(spark, base, "documents"), _tokenizer("piece_bpe_32k.model"))
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Quality score of every document; the labels of a third of the documents are held out of training."""
+    docs = read_table(spark, base, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+    scores = quality.score_documents(docs, read_table(spark, base, "labels").where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
