@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.llm import packing, pieces, quality
+from tidewire.llm import packing, personal_data, pieces, quality
 from tidewire.sources.tables import read_table
 
 
@@ -35,3 +35,14 @@ def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
     scores = quality.score_documents(docs, read_table(spark, base, "labels").where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Spans of personal data in every document, with counts by kind and a digest of the rule-based ones."""
+    found = personal_data.find_personal_data(read_table(spark, base, "documents"))
+    return found.select(
+        "doc_id",
+        *(personal_data.count_of("base", kind).alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(personal_data.written(F.col("base")), 256).alias("base_sha256"),
+        personal_data.written(personal_data.in_order("concat(base, added)")).alias("spans"),
+    )
