@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.llm import packing, personal_data, pieces, quality
+from tidewire.llm import packing, personal_data, pieces, quality, url_filter
 from tidewire.sources.tables import read_table
 
 
@@ -46,3 +46,11 @@ def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
         F.sha2(personal_data.written(F.col("base")), 256).alias("base_sha256"),
         personal_data.written(personal_data.in_order("concat(base, added)")).alias("spans"),
     )
+
+
+URL_RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block"))
+
+
+def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, with the rule that says so."""
+    return url_filter.judge_urls(read_table(spark, base, "pages"), URL_RULES)
