@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.llm import packing, personal_data, pieces, quality, url_filter
+from tidewire.llm.near_duplicates import near_duplicate_classes
 from tidewire.sources.tables import read_table
 
 
@@ -54,3 +55,8 @@ URL_RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/
 def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Whether each page's address is allowed or blocked, with the rule that says so."""
     return url_filter.judge_urls(read_table(spark, base, "pages"), URL_RULES)
+
+
+def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """The near-duplicate class of every document, and how many verified links its text has."""
+    return near_duplicate_classes(read_table(spark, base, "documents"))
