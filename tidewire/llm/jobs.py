@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.llm import packing, personal_data, pieces, quality, url_filter
+from tidewire.llm import packing, personal_data, pieces, quality, repeats, url_filter
 from tidewire.llm.near_duplicates import near_duplicate_classes
 from tidewire.sources.tables import read_table
 
@@ -60,3 +60,8 @@ def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """The near-duplicate class of every document, and how many verified links its text has."""
     return near_duplicate_classes(read_table(spark, base, "documents"))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """How much of every document stands earlier in the corpus, and a digest of what is left."""
+    return repeats.repeat_digests(read_table(spark, base, "documents"))
