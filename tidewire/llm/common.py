@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidewire.session import checkpoint_root
 
@@ -47,6 +48,11 @@ def keep(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_longs(schema: StructType, *names: str) -> StructType:
+    """A copy of ``schema`` with further columns of type long."""
+    return StructType([*schema, *(StructField(name, LongType()) for name in names)])
+
+
 def text_column(batch: pa.RecordBatch, name: str = "text") -> pa.Array:
     """The texts of a batch, with null as the empty text."""
     return pc.fill_null(batch.column(name).cast(pa.large_string()), "")

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.llm import packing, personal_data, pieces, quality, repeats, url_filter
+from tidewire.llm.inner_products import largest_products
 from tidewire.llm.near_duplicates import near_duplicate_classes
+from tidewire.llm.nearest import nearest_neighbours
 from tidewire.sources.tables import read_table
 
 
@@ -65,3 +67,13 @@ def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """How much of every document stands earlier in the corpus, and a digest of what is left."""
     return repeats.repeat_digests(read_table(spark, base, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The five nearest embeddings found for every fiftieth one."""
+    return nearest_neighbours(read_table(spark, base, "embeddings"))
+
+
+def largest_embedding_products(spark: SparkSession, base: str) -> DataFrame:
+    """The five embeddings of largest integer inner product for every fiftieth one."""
+    return largest_products(read_table(spark, base, "embeddings"))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewire.llm.common import keep, map_batches, slices, text_column
+from tidewire.llm.common import keep, map_batches, slices, text_column, with_longs
 from tidewire.llm.words import word_tokenizer
 
 CAPACITY = 4096
@@ -182,8 +182,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             there = rank - run[:, 1]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(run[:, 2] + there // run[:, 3]), pa.array(run[:, 4] + there % run[:, 3] * length)], [*names, "sequence_id", "offset"])
 
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
-    return map_batches(ranked.select(*names, "_rank"), place, schema)
+    return map_batches(ranked.select(*names, "_rank"), place, with_longs(pieces.schema, "sequence_id", "offset"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY, end_id: int = 1) -> DataFrame:
