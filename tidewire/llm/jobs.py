@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.llm import packing, personal_data, pieces, quality, repeats, url_filter
+from tidewire.llm import packing, personal_data, pieces, quality, repeats, secrets, url_filter
 from tidewire.llm.inner_products import largest_products
 from tidewire.llm.near_duplicates import near_duplicate_classes
 from tidewire.llm.nearest import nearest_neighbours
@@ -77,3 +77,8 @@ def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
 def largest_embedding_products(spark: SparkSession, base: str) -> DataFrame:
     """The five embeddings of largest integer inner product for every fiftieth one."""
     return largest_products(read_table(spark, base, "embeddings"))
+
+
+def secrets_found(spark: SparkSession, base: str) -> DataFrame:
+    """Every secret in the documents, with its place and score."""
+    return secrets.scan_secrets(read_table(spark, base, "documents"))

@@ -293,10 +293,12 @@ def drop_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
     Characters of which only some bytes are repeated go as a whole.
     """
+    names = docs.columns
+
     def finish(table: pa.Table, spans: pa.Table) -> pa.Table:
         data, offsets, gone = removed_bytes(table, spans, length)
         texts = [data[a:b][~gone[a:b]].tobytes().decode("utf-8", "ignore") for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
         table = table.set_column(table.column_names.index("text"), "text", pa.array(texts, pa.string()))
-        return table.select(docs.columns)
+        return table.select(names)
 
     return _over_repeats(docs, length, finish, docs.schema)
