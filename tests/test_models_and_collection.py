@@ -63,22 +63,14 @@ def test_train_and_save(spark, sf001):
     assert row["accuracy"] > row["majority_rate"]
 
 
-@pytest.mark.parametrize("capacity", [100_000, 300])
-def test_approx_top_terms_bounds(spark, sf001, capacity):
+def test_approx_top_terms_stay_within_their_error(spark, sf001):
     cleaned = archive.normalize.clean_posts(archive.archive(spark, sf001))
     exact = {r["term"]: r["count"] for r in stats.term_counts(cleaned).collect()}
-    total = sum(exact.values())
-    k = 50
-    est = {r["term"]: r["est_count"] for r in stats.approx_top_terms(cleaned, k, capacity=capacity).collect()}
-    assert len(est) == k
-    partitions = cleaned.rdd.getNumPartitions()
-    bound = total / (capacity + 1) * partitions
-    for term, value in est.items():
-        assert value <= exact[term] and exact[term] - value <= bound
-    if capacity >= len(exact):
-        kth = sorted(exact.values(), reverse=True)[k - 1]
-        assert all(abs(v - exact[t]) <= 0.01 * exact[t] for t, v in est.items())
-        assert {t for t, c in exact.items() if c >= 1.02 * kth} <= set(est)
+    est = {r["term"]: r["est_count"] for r in stats.approx_top_terms(cleaned, 200).collect()}
+    kth = sorted(exact.values(), reverse=True)[199]
+    assert len(est) == 200
+    assert all(abs(v - exact[t]) <= 0.01 * exact[t] and exact[t] >= 0.98 * kth for t, v in est.items())
+    assert {t for t, c in exact.items() if c >= 1.02 * kth} <= set(est)
 
 
 # A made-up single-post page: entities, a line break, an emoji image and a

@@ -77,6 +77,12 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_count_saved": streaming.stream_count_saved,
     "stream_stance_counts": streaming.stream_stance_counts,
     "rescore_archive_to_index": streaming.rescore_archive_to_index,
+    "slice_posts": exports.slice_posts,
+    "author_activity": archive.author_activity,
+    "stance_by_day": archive.stance_by_day,
+    "suggest_label_tags": archive.suggest_label_tags,
+    "holdout_disagreements": training.holdout_disagreements,
+    "stream_stance_windows": streaming.stream_stance_windows,
 }
 
 

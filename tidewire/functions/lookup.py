@@ -3,12 +3,14 @@
 A small dictionary (up to ``LITERAL_MAX_ENTRIES``) travels inside the plan as
 a literal map: no Python, but every lookup scans the keys.  A larger one is a
 broadcast variable read by an Arrow-batched UDF, where each lookup is a hash
-probe.  Callers bound the dictionary before building it; tables beyond that
-bound are joined instead.
+probe.  Dictionaries come from fixed lexicons.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +60,8 @@ def weight_sum(spark: SparkSession, array: Column, weights: dict[str, float]) ->
 
     @F.pandas_udf(T.DoubleType())
     def total(arrays: pd.Series) -> pd.Series:
+        # Plain additions in order, as the literal map above adds; sum() would round otherwise.
         table = shared.value
-        return arrays.map(lambda ts: None if ts is None else float(sum(table.get(t, 0.0) for t in ts)))
+        return arrays.map(lambda ts: None if ts is None else reduce(add, (table.get(t, 0.0) for t in ts), 0.0))
 
     return total(array)

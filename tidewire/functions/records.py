@@ -14,11 +14,9 @@ from pyspark.sql import types as T
 
 from tidewire.functions.text import parse_post_time
 
-# The union of both producers' fields, parsed as strings, plus the raw value
-# of records that are not JSON.
+# The union of both producers' fields, parsed as strings.
 WIRE_SCHEMA = T.StructType(
     [T.StructField(name, T.StringType()) for name in ("text", "post", "usertag", "time_date", "label")]
-    + [T.StructField("_corrupt", T.StringType())]
 )
 
 # Label values that stand for a missing label: a bare NaN arrives with its quotes.
@@ -32,21 +30,31 @@ def decode_value(col: Column) -> Column:
     return col.cast("string")
 
 
+def parse_json_objects(value: Column) -> Column:
+    """All JSON objects of a text as an array; null when anything but objects and commas is in it.
+
+    Reading the text as the inside of a JSON array makes whatever follows the
+    first object visible.
+    """
+    return F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(WIRE_SCHEMA))
+
+
 def parse_post_json(value: Column) -> Column:
-    """Parse a JSON text into a struct of post fields and a corrupt flag.
+    """Parse a JSON text into a struct of post fields and a corrupt flag (see ``post_fields``)."""
+    return post_fields(value, parse_json_objects(value))
+
+
+def post_fields(value: Column, objects: Column) -> Column:
+    """The post fields of a JSON text and its parsed ``objects``, with a corrupt flag.
 
     The struct has ``usertag``, ``text`` (``text``, else ``post``), ``post``,
     ``raw_time`` (the sent string), ``time_date`` (UTC timestamp or null),
     ``label`` (with NaN as null), ``raw_label`` (as sent) and ``corrupt``, true
-    when the value is not a JSON object.
+    when the value is not exactly one JSON object.
     Fields of a corrupt value are null.
     """
-    parsed = F.from_json(value, WIRE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    corrupt = (
-        value.isNull()
-        | parsed["_corrupt"].isNotNull()
-        | ~value.rlike(r"^\s*\{")
-    )
+    parsed = F.get(objects, F.lit(0))
+    corrupt = value.isNull() | objects.isNull() | (F.size(objects) != 1) | ~value.rlike(r"^\s*\{")
 
     def keep(c: Column) -> Column:
         return F.when(~corrupt, c)
@@ -78,8 +86,8 @@ def parse_broker_records(records: DataFrame) -> DataFrame:
         "msg_offset",
         "msg_time",
         raw.alias("raw_value"),
-        parse_post_json(raw).alias("_p"),
-    ).select(
+        parse_json_objects(raw).alias("_objects"),
+    ).withColumn("_p", post_fields(F.col("raw_value"), F.col("_objects"))).select(
         "topic",
         "msg_partition",
         "msg_offset",

@@ -20,16 +20,16 @@ from tidewire.functions import lookup
 from tidewire.functions import text as tx
 from tidewire.functions.arrays import explode_elements
 from tidewire.session import cut_lineage
-from tidewire.sources.tables import collect_bounded
+from tidewire.sources.tables import read_lexicon
 
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 
 
-def tag_label_map(tag_labels: DataFrame) -> dict[str, str] | None:
-    """The hashtag-to-class lexicon as a dict, or None if it is too large to ship."""
-    rows = collect_bounded(tag_labels.select(F.lower("tag").alias("tag"), "label"))
-    return None if rows is None else {r["tag"]: r["label"] for r in rows}
+def tag_label_map(tag_labels: DataFrame) -> dict[str, str]:
+    """The hashtag-to-class lexicon as a dict."""
+    rows = read_lexicon(tag_labels.select(F.lower("tag").alias("tag"), "label"))
+    return {r["tag"]: r["label"] for r in rows}
 
 
 def label_by_hashtag(df: DataFrame, tag_labels: DataFrame, text: str = "post", key: str = "doc_id") -> DataFrame:
@@ -40,21 +40,9 @@ def label_by_hashtag(df: DataFrame, tag_labels: DataFrame, text: str = "post", k
     """
     mapping = tag_label_map(tag_labels)
     tags = tx.hashtags(F.col(text))
-    if mapping is not None:
-        found = lookup.map_elements(df.sparkSession, tags, mapping, F.lit(None).cast("string"), T.StringType())
-        labels = F.filter(found, lambda v: v.isNotNull())
-        out = df.withColumn("_labels", F.when(F.col(text).isNotNull(), labels))
-    else:
-        found = (
-            explode_elements(df, tags, "tag", [key])
-            .join(tag_labels.select(F.lower("tag").alias("tag"), "label"), "tag")
-            .groupBy(key)
-            .agg(F.collect_list("label").alias("_labels"))
-        )
-        out = df.join(found, key, "left").withColumn(
-            "_labels",
-            F.when(F.col(text).isNotNull(), F.coalesce("_labels", F.array().cast("array<string>"))),
-        )
+    found = lookup.map_elements(df.sparkSession, tags, mapping, F.lit(None).cast("string"), T.StringType())
+    labels = F.filter(found, lambda v: v.isNotNull())
+    out = df.withColumn("_labels", F.when(F.col(text).isNotNull(), labels))
     n_tags = F.coalesce(F.size("_labels"), F.lit(0)).cast("int")
     distinct = F.array_distinct("_labels")
     status = (
@@ -81,10 +69,7 @@ def augment_without_tags(
 
 
 def label_tags_list(tag_labels: DataFrame) -> list[str]:
-    rows = collect_bounded(tag_labels.select("tag"))
-    if rows is None:
-        raise ValueError("label tag lexicon is too large to strip by literal")
-    return [r[0] for r in rows]
+    return [r[0] for r in read_lexicon(tag_labels.select("tag"))]
 
 
 def sequential_rank(
@@ -141,14 +126,14 @@ def class_sizes(df: DataFrame, label: str = "label") -> DataFrame:
 
 def minority_size(df: DataFrame, classes: Sequence[str], label: str = "label") -> int:
     """Size of the smallest of ``classes``; 0 when one is absent."""
-    rows = collect_bounded(class_sizes(df.where(F.col(label).isin(list(classes))), label), 10_000)
-    counts = {r[label]: r["posts"] for r in rows or []}
+    rows = read_lexicon(class_sizes(df.where(F.col(label).isin(list(classes))), label))
+    counts = {r[label]: r["posts"] for r in rows}
     return min(counts.get(c, 0) for c in classes)
 
 
 def ranked_minority(ranked: DataFrame, classes: Sequence, label: str, rank: str) -> int:
     """Smallest class size read off a ``sequential_rank`` result: the largest rank per class."""
-    rows = collect_bounded(ranked.groupBy(label).agg(F.max(rank).alias("_n")), 10_000) or []
+    rows = read_lexicon(ranked.where(F.col(label).isin(list(classes))).groupBy(label).agg(F.max(rank).alias("_n")))
     sizes = {r[label]: r["_n"] for r in rows}
     return min(sizes.get(c, 0) for c in classes)
 

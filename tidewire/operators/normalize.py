@@ -1,20 +1,16 @@
 """Text normalisation of post tables: cleaning, tokens and stop words.
 
-Stop-word lists are small lexicons; up to ``LITERAL_LEXICON_MAX_ROWS`` words
-are shipped inside the plan as an ``IN`` list (a hash set).  A larger list is applied as
-a token-level anti join followed by a regroup on the row key.
+Stop-word lists are fixed lexicons and travel inside the plan as an ``IN`` list
+(a hash set).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions import text as tx
-from tidewire.functions.arrays import posexplode_elements
-from tidewire.sources.tables import collect_bounded
+from tidewire.sources.tables import read_lexicon
 
 
 def clean_posts(df: DataFrame, text: str = "post", contractions_first: bool = False) -> DataFrame:
@@ -27,46 +23,22 @@ def clean_posts(df: DataFrame, text: str = "post", contractions_first: bool = Fa
     return df.withColumn("clean_text", cleaned).withColumn("tokens", tx.tokenize(F.col("clean_text")))
 
 
-def stop_word_list(stop_words: DataFrame, column: str = "word") -> list[str] | None:
-    rows = collect_bounded(stop_words.select(column).where(F.col(column).isNotNull()))
-    return None if rows is None else [r[0] for r in rows]
-
-
-def _remove_by_join(df: DataFrame, stop_words: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    exploded = posexplode_elements(df, "tokens", "_pos", "_tok", keys)
-    kept = exploded.join(
-        stop_words.select(F.col(column).alias("_tok")).distinct(), "_tok", "left_anti"
-    )
-    regrouped = kept.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct("_pos", "_tok"))).alias("_pairs")
-    )
-    joined = df.drop("tokens").join(regrouped, list(keys), "left")
-    tokens = F.when(
-        F.col("clean_text").isNotNull(),
-        F.coalesce(F.transform("_pairs", lambda p: p["_tok"]), F.array().cast("array<string>")),
-    )
-    return joined.withColumn("tokens", tokens).drop("_pairs")
+def stop_word_list(stop_words: DataFrame, column: str = "word") -> list[str]:
+    return [r[0] for r in read_lexicon(stop_words.select(column).where(F.col(column).isNotNull()))]
 
 
 def normalize_posts(
     df: DataFrame,
     stop_words: DataFrame,
     text: str = "post",
-    keys: Sequence[str] = ("doc_id",),
     stop_column: str = "word",
 ) -> DataFrame:
     """Clean tokens without stop words, order and repeats kept.
 
     Adds ``tokens`` and ``clean_text`` (the tokens joined by single spaces).
-    ``keys`` must identify a row; they are used only when the stop-word list
-    is too large to ship as a literal.
     """
-    cleaned = clean_posts(df, text)
     words = stop_word_list(stop_words, stop_column)
-    if words is not None:
-        out = cleaned.withColumn("tokens", tx.remove_stopwords(F.col("tokens"), words))
-    else:
-        out = _remove_by_join(cleaned, stop_words, keys, stop_column)
+    out = clean_posts(df, text).withColumn("tokens", tx.remove_stopwords(F.col("tokens"), words))
     return out.withColumn("clean_text", tx.join_tokens(F.col("tokens")))
 
 
@@ -81,7 +53,6 @@ def normalize_text(
     df: DataFrame,
     stop_words: DataFrame,
     text: str = "post",
-    keys: Sequence[str] = ("doc_id",),
     contractions_first: bool = False,
     pos_lexicon: DataFrame | None = None,
     lemma_lexicon: DataFrame | None = None,
@@ -95,12 +66,8 @@ def normalize_text(
     from tidewire.operators.lexicon import lemmatize_and_stem
 
     cleaned = clean_posts(df, text, contractions_first)
-    words = stop_word_list(stop_words)
-    if words is not None:
-        out = cleaned.withColumn("tokens", tx.remove_stopwords(F.col("tokens"), words))
-    else:
-        out = _remove_by_join(cleaned, stop_words, keys, "word")
+    out = cleaned.withColumn("tokens", tx.remove_stopwords(F.col("tokens"), stop_word_list(stop_words)))
     out = out.withColumn("clean_text", tx.join_tokens(F.col("tokens")))
     if pos_lexicon is not None and lemma_lexicon is not None:
-        out = lemmatize_and_stem(out, pos_lexicon, lemma_lexicon, keys)
+        out = lemmatize_and_stem(out, pos_lexicon, lemma_lexicon)
     return out

@@ -1,11 +1,10 @@
 """Scoring posts with a linear stance model over cleaned tokens.
 
 The model is a table of term weights.  A post's score is the logistic of the
-sum of its tokens' weights (repeats counted, unknown terms 0).  Weight tables
-of up to ``WEIGHTS_IN_PLACE_MAX`` terms are applied in place (a literal map
-when tiny, otherwise a broadcast dictionary), so scoring is a narrow,
-shuffle-free projection that works the same on streams; larger tables are
-joined to exploded tokens and summed per post.
+sum of its tokens' weights (repeats counted, unknown terms 0).  The weights
+are applied in place (a literal map when tiny, otherwise a broadcast
+dictionary), so scoring is a narrow, shuffle-free projection that works the
+same on streams.
 """
 
 from __future__ import annotations
@@ -17,11 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewire.functions import lookup
 from tidewire.functions import text as tx
-from tidewire.functions.arrays import explode_elements
-from tidewire.sources.tables import collect_bounded
-
-# Weight tables up to this many terms are applied in place; larger ones are joined.
-WEIGHTS_IN_PLACE_MAX = 2_000_000
+from tidewire.sources.tables import read_lexicon
 
 
 def threshold_score(score: Column, at: float = 0.5) -> Column:
@@ -33,9 +28,8 @@ def sigmoid(s: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-s))
 
 
-def weight_map(weights: DataFrame) -> dict[str, float] | None:
-    rows = collect_bounded(weights.select("term", "weight"), WEIGHTS_IN_PLACE_MAX)
-    return None if rows is None else {r["term"]: float(r["weight"]) for r in rows}
+def weight_map(weights: DataFrame) -> dict[str, float]:
+    return {r["term"]: float(r["weight"]) for r in read_lexicon(weights.select("term", "weight"))}
 
 
 def score_tokens(df: DataFrame, weights: DataFrame | dict, keys: Sequence[str], tokens: str = "tokens") -> DataFrame:
@@ -46,15 +40,7 @@ def score_tokens(df: DataFrame, weights: DataFrame | dict, keys: Sequence[str],
     every micro-batch.
     """
     mapping = weights if isinstance(weights, dict) else weight_map(weights)
-    if mapping is not None:
-        s = lookup.weight_sum(df.sparkSession, F.col(tokens), mapping)
-        out = df.withColumn("_s", s)
-    else:
-        exploded = explode_elements(df, tokens, "term", keys)
-        sums = exploded.join(weights.select("term", "weight"), "term").groupBy(*keys).agg(F.sum("weight").alias("_w"))
-        out = df.join(sums, list(keys), "left").withColumn(
-            "_s", F.when(F.col(tokens).isNotNull(), F.coalesce("_w", F.lit(0.0)))
-        ).drop("_w")
+    out = df.withColumn("_s", lookup.weight_sum(df.sparkSession, F.col(tokens), mapping))
     return (
         out.withColumn("score", sigmoid(F.col("_s")))
         .withColumn("prediction", threshold_score(F.col("score")))
@@ -93,11 +79,7 @@ def register_predict(spark, weights: DataFrame, name: str = "predict") -> None:
     The function body is plain Spark SQL (the cleaning rules and a literal
     weight map), so it runs inside the JVM wherever SQL calls it.
     """
-    rows = collect_bounded(weights.select("term", "weight"))
-    if rows is None:
-        raise ValueError("weight table too large to inline into a SQL function")
-    mapping = {r["term"]: float(r["weight"]) for r in rows}
-    body = predict_sql(mapping, "text")
+    body = predict_sql(weight_map(weights), "text")
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING) RETURNS INT RETURN {body}")
 
 

@@ -8,13 +8,10 @@ so a class with millions of distinct terms still ships only k rows per task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidewire.functions.arrays import explode_elements
 from tidewire.operators.curate import ranked_head
@@ -51,51 +48,11 @@ def top_terms_by_class(df: DataFrame, label: str, k: int, tokens: str = "tokens"
     return out.select(label, F.col("rank").cast("int"), "term", F.col("count").cast("long"))
 
 
-def _misra_gries(capacity: int, tokens: str):
-    """Per-partition Misra-Gries summary over token arrays, at most ``capacity`` counters.
-
-    Each Arrow batch is counted with vectorised Arrow kernels; only the
-    batch's distinct terms reach Python, where they are merged into the
-    summary.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary: dict[str, int] = {}
-        for batch in batches:
-            flat = pc.list_flatten(batch.column(tokens))
-            if len(flat) == 0:
-                continue
-            counted = pc.value_counts(flat)
-            for term, n in zip(counted.field("values").to_pylist(), counted.field("counts").to_pylist()):
-                if term is not None:
-                    summary[term] = summary.get(term, 0) + n
-            if len(summary) > capacity:
-                cut = sorted(summary.values(), reverse=True)[capacity]
-                summary = {t: n - cut for t, n in summary.items() if n > cut}
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(summary.keys()), pa.string()), pa.array(list(summary.values()), pa.int64())],
-            names=["term", "count"],
-        )
-
-    return run
-
-
-def approx_top_terms(df: DataFrame, k: int, capacity: int = 300_000, tokens: str = "tokens") -> DataFrame:
-    """Approximate heavy hitters in one pass with bounded memory per task.
-
-    Each task keeps a Misra-Gries summary of at most ``capacity`` counters
-    (a few tens of MB); the summaries are merged by a grouped sum.  Summed
-    over tasks, an estimate undercounts by at most (all tokens) /
-    (capacity + 1), and is exact while every task sees fewer distinct terms
-    than ``capacity``.  In word-frequency data the 200th term holds roughly
-    1/2,000 of all tokens, so the default keeps estimates of the top 200
-    within 1%.
-    """
-    schema = T.StructType([T.StructField("term", T.StringType()), T.StructField("count", T.LongType())])
-    partial = df.select(tokens).mapInArrow(_misra_gries(capacity, tokens), schema)
-    merged = partial.groupBy("term").agg(F.sum("count").alias("est"))
-    head = merged.orderBy(F.col("est").desc(), F.col("term").asc()).limit(k)
-    return head.select("term", F.col("est").cast("double").alias("est_count"))
+def approx_top_terms(df: DataFrame, k: int, capacity: int = 1_000_000, tokens: str = "tokens") -> DataFrame:
+    """Approximate heavy hitters in one pass, by Spark's ``approx_top_k`` with at most ``capacity`` counters."""
+    terms = explode_elements(df, F.col(tokens), "term", [])
+    found = terms.agg(F.expr(f"approx_top_k(term, {int(k)}, {int(capacity)})").alias("found"))
+    return found.select(F.inline("found")).toDF("term", "count").select("term", F.col("count").cast("double").alias("est_count"))
 
 
 def value_counts(df: DataFrame, column: str, count: str = "count") -> DataFrame:

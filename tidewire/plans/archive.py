@@ -152,7 +152,7 @@ def normalize_posts_full(spark: SparkSession, base: str) -> DataFrame:
     """Normalised tokens, lemmatised by part of speech, then stemmed."""
     pos, lemmas = _lexicons(spark, base)
     normed = normalized_archive(spark, base).select("doc_id", "clean_text", "tokens")
-    return lexicon.lemmatize_and_stem(normed, pos, lemmas, keys=["doc_id"]).select("doc_id", "clean_text", "tokens")
+    return lexicon.lemmatize_and_stem(normed, pos, lemmas).select("doc_id", "clean_text", "tokens")
 
 
 def _token_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -239,3 +239,28 @@ def evaluate_scores(spark: SparkSession, base: str) -> DataFrame:
     rows = rows.withColumn("target", dataset.encode_target(F.col("label")))
     scored = scoring.score_text(rows, weights(spark, base), "post", ["doc_id"])
     return metrics.evaluate_scores(scored)
+
+
+def author_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Posts, first and last post time and stance mix of every author, to find bots and campaign accounts."""
+    posts = deduplicated(spark, base).where(F.col("usertag").isNotNull()).withColumn("at", tx.parse_post_time(F.col("time_date")))
+    sides = [F.count(F.when(F.col("label") == side, 1)).alias(f"{side.lower()}_posts") for side in STANCE_CLASSES]
+    return posts.groupBy("usertag").agg(F.count("*").alias("posts"), *sides, F.min("at").alias("first_post"), F.max("at").alias("last_post"))
+
+
+def stance_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Posts per UTC day and side over the deduplicated archive, for trend reports."""
+    posts = deduplicated(spark, base).where(F.col("label").isin(*STANCE_CLASSES)).withColumn("at", tx.parse_post_time(F.col("time_date")))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("at") / 86_400).cast("int"))
+    return posts.where(F.col("at").isNotNull()).groupBy(day.alias("day"), "label").agg(F.count("*").alias("posts"))
+
+
+def suggest_label_tags(spark: SparkSession, base: str) -> DataFrame:
+    """Hashtags outside the label list with how often they go with each side, as candidates for new label tags."""
+    tags = label_tags(spark, base)
+    labelled = dataset.label_by_hashtag(deduplicated(spark, base), tags).where(F.col("status") != "conflict")
+    rows = explode_elements(labelled, tx.hashtags(F.col("post")), "hashtag", ["weak_label"])
+    known = [tag.lower() for tag in dataset.label_tags_list(tags)]
+    side = lambda label: F.count(F.when(F.col("weak_label") == label, 1))
+    counts = [side("P").alias("p_posts"), side("I").alias("i_posts"), F.count(F.when(F.col("weak_label").isNull(), 1)).alias("unlabelled_posts")]
+    return rows.where(~F.col("hashtag").isin(known)).groupBy("hashtag").agg(*counts)

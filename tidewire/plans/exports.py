@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewire.functions.records import encode_post_json
@@ -53,9 +53,26 @@ def export_error_flags(spark: SparkSession, base: str) -> DataFrame:
 
 
 def numbered_records(spark: SparkSession, base: str, dataset_name: str) -> DataFrame:
-    """Records of one export set numbered ``seq`` 1..n by file name, then record number."""
-    rows = read_export_skip_bad(spark, base, dataset_name)
-    return dataset.sequential_rank(rows, ["file_name", "record_no"], rank="seq")
+    """Records of one export set numbered ``seq`` 1..n by file name, then record number.
+
+    Only the numbers of the skipped records and one count per file move; the
+    records themselves stay where they were parsed.
+    """
+    records = exports.parse_export_files(export_files(spark, base, dataset_name))
+    wide = F.col("field_count") > len(exports.EXPORT_FIELDS)
+    skipped = F.sort_array(F.collect_list(F.when(wide, F.col("record_no"))))
+    files = records.groupBy("file_name").agg(F.count(F.when(~wide, 1)).alias("_n"), skipped.alias("_skipped"))
+    files = files.withColumn("_before", F.sum("_n").over(Window.orderBy("file_name")) - F.col("_n")).drop("_n")
+    rows = exports.skip_wide_records(records).select(*RECORD_COLUMNS).join(files, "file_name")
+    earlier = F.size(F.filter("_skipped", lambda n: n < F.col("record_no")))
+    return rows.withColumn("seq", F.col("_before") + F.col("record_no") - earlier).drop("_before", "_skipped")
+
+
+def slice_posts(spark: SparkSession, base: str, first: int = 2, last: int | None = None) -> DataFrame:
+    """Rows ``first`` to ``last`` of the labelled export in file order; by default all but the very first."""
+    rows = numbered_records(spark, base, "labelled").where(F.col("seq") >= first)
+    rows = rows if last is None else rows.where(F.col("seq") <= last)
+    return rows.select(F.col("seq").cast("long").alias("position"), "file_name", "record_no", "post", "usertag", "time_date", "label")
 
 
 def tidy_export(spark: SparkSession, base: str) -> DataFrame:

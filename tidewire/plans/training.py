@@ -22,7 +22,7 @@ SEED = 42
 
 
 def text_settings(spark: SparkSession, base: str) -> models.TextSettings:
-    words = normalize.stop_word_list(read_table(spark, base, "stop_words")) or []
+    words = normalize.stop_word_list(read_table(spark, base, "stop_words"))
     return models.TextSettings(stop_words=sorted(words))
 
 
@@ -36,11 +36,15 @@ def training_rows(spark: SparkSession, base: str) -> DataFrame:
     tidy = exports.tidy_export(spark, base)
     tags = dataset.label_tags_list(read_table(spark, base, "label_tags"))
     both = dataset.augment_without_tags(tidy.select("seq", "text", "target"), tags, text="text")
-    normed = normalize.normalize_posts(both, read_table(spark, base, "stop_words"), text="text", keys=("seq", "variant"))
+    normed = normalize.normalize_posts(both, read_table(spark, base, "stop_words"), text="text")
     rows = normed.select("seq", F.col("variant").cast("int"), "target", "clean_text", "tokens")
-    ranked = dataset.sequential_rank(rows, ["seq", "variant"], by=["target"], rank="_rank")
+    # Only the keys are ranked; each class keeps what comes up to its own m-th key.
+    ranked = dataset.sequential_rank(rows.select("target", "seq", "variant"), ["seq", "variant"], by=["target"], rank="_rank")
     m = dataset.ranked_minority(ranked, [0, 1], "target", "_rank")
-    return ranked.withColumn("kept", F.col("_rank") <= m).drop("_rank")
+    kept = F.lit(False)
+    for r in ranked.where(F.col("_rank") == m).collect():  # one row per class
+        kept |= (F.col("target") == r["target"]) & (F.struct("seq", "variant") <= F.struct(F.lit(r["seq"]).alias("seq"), F.lit(r["variant"]).alias("variant")))
+    return rows.withColumn("kept", kept)
 
 
 def prepared_set(spark: SparkSession, base: str) -> DataFrame:
@@ -181,7 +185,7 @@ def model_roundtrip(spark: SparkSession, base: str, out: str | None = None) -> D
     model.save(f"{folder}/model")
     reloaded = models.StanceModel.load(spark, f"{folder}/model")
     stop = spark.createDataFrame([(w,) for w in reloaded.settings.stop_words], "word string")
-    rows = normalize.normalize_posts(holdout_rows(spark, base), stop, text="text", keys=("review_id",))
+    rows = normalize.normalize_posts(holdout_rows(spark, base), stop, text="text")
     rows = rows.select("review_id", "tokens")
     before = model.score(rows).select("review_id", F.col("score").alias("score_before"))
     after = reloaded.score(rows).select("review_id", F.col("score").alias("score_after"))
@@ -199,3 +203,9 @@ def describe_stance_model(spark: SparkSession, base: str) -> DataFrame:
     train, _ = _split_frames(spark, base)
     model = models.train_stance_model(train, "sequence", text_settings(spark, base))
     return models.describe_model(spark, model)
+
+
+def holdout_disagreements(spark: SparkSession, base: str) -> DataFrame:
+    """Hand-labelled posts where the deployed weights disagree with the label, with their scores and cleaned text."""
+    wrong = scored_holdout(spark, base).where(F.col("prediction") != F.col("target"))
+    return normalize.clean_posts(wrong, "text").select("review_id", "label", "prediction", "score", "text", "clean_text")

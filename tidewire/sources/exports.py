@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -42,6 +43,7 @@ _CHUNK_ROWS = 10_000
 
 
 def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    csv.field_size_limit(sys.maxsize)  # posts may be longer than the module's default limit
     width = len(EXPORT_FIELDS)
     columns = RECORD_SCHEMA.fieldNames()
     rows: list[list] = []

@@ -1,4 +1,4 @@
-"""Table access by name and the small-lexicon loading rule.
+"""Table access by name and the reading of fixed lexicons.
 
 Post data lives in Parquet tables, one folder per data set, with one
 ``<name>.parquet`` entry per table.  Callers pass the folder; nothing here
@@ -9,10 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-# Lexicons up to this many rows are read to the driver and applied in place
-# (see ``tidewire.functions.lookup``); larger ones are joined instead.
-LITERAL_LEXICON_MAX_ROWS = 20_000
-
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
@@ -41,11 +37,6 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def collect_bounded(df: DataFrame, max_rows: int = LITERAL_LEXICON_MAX_ROWS) -> list[Row] | None:
-    """Return the rows of ``df`` if it has at most ``max_rows`` of them, else None.
-
-    Only ``max_rows + 1`` rows ever reach the driver, so the check itself is
-    bounded whatever the table size.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    return rows if len(rows) <= max_rows else None
+def read_lexicon(df: DataFrame) -> list[Row]:
+    """The rows of a fixed lexicon or of a table with one row per class, whole."""
+    return df.collect()

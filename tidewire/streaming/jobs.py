@@ -74,7 +74,7 @@ def run_stream(
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     query = writer.start()
     if wait:
-        if (trigger or {}).get("availableNow"):
+        if (trigger or {"availableNow": True}).get("availableNow"):
             query.awaitTermination()
         else:
             query.processAllAvailable()
@@ -90,12 +90,13 @@ def resume_stream(df: DataFrame, paths: StreamPaths, **kwargs) -> StreamingQuery
 
 
 def _topic_stream(spark: SparkSession, base: str, topics: Sequence[str] | None) -> DataFrame:
-    """Broker records of the ``post_messages`` files of a folder, read as a file stream from the earliest file.
+    """Broker records of the ``post_messages`` table of a folder, read as a file stream from the earliest file.
 
-    Files named ``post_messages*.parquet`` that land in the folder later are
-    picked up by the next micro-batch.
+    The table may be one file, a folder of part files, or several of either
+    whose names begin with ``post_messages``.  What lands there later is picked
+    up by the next micro-batch.
     """
-    return read_post_stream(spark, base.rstrip("/"), topics, kind="files", file_pattern="post_messages*.parquet")
+    return read_post_stream(spark, f"{base.rstrip('/')}/post_messages*.parquet", topics, kind="files")
 
 
 def classify_stream(records: DataFrame, weights: DataFrame | dict) -> DataFrame:
@@ -154,8 +155,7 @@ def classify_into(output: str, weights: DataFrame) -> Callable[[DataFrame, int],
     cleaning is CPU-bound; a batch that is already split is not shuffled.
     The weight table is read once, when the job starts.
     """
-    mapping = scoring.weight_map(weights)
-    table = weights if mapping is None else mapping
+    table = scoring.weight_map(weights)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         scored = classify_stream(spread_over_cores(batch), table)
@@ -310,6 +310,22 @@ def stream_stance_counts(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def stance_windows(scored: DataFrame, delay: str = "200 days") -> DataFrame:
+    """Distinct messages per 10 minutes of post time and side; ``delay`` is how late a post may arrive to count."""
+    timed = scored.where(F.col("time_date").isNotNull() & F.col("prediction").isNotNull()).withWatermark("time_date", delay)
+    window = F.window("time_date", "10 minutes")
+    counts = timed.dropDuplicates([*RECORD_KEY, "time_date"]).groupBy(window.alias("window"), "prediction").count()
+    return counts.select(F.col("window.start").alias("window_start"), "prediction", F.col("count").alias("posts"))
+
+
+def stream_stance_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Live trend line: streamed posts per side in 10-minute windows of post time; returns the latest counts."""
+    paths = StreamPaths.under(job_folder(spark, "stream_stance_windows", base))
+    counts = stance_windows(classify_stream(_topic_stream(spark, base, None), read_table(spark, base, "stance_weights")))
+    run_stream(counts, paths, sink=sinks.upsert_writer(paths.output), mode="update")
+    return sinks.read_upserted(spark, paths.output, ["window_start", "prediction"], counts.schema).select("window_start", "prediction", "posts")
+
+
 def rescore_archive_to_index(spark: SparkSession, base: str, index: str | None = None) -> DataFrame:
     """Backfill: score the deduplicated archive and upsert it into the index by doc_id; returns the index."""
     from tidewire.functions.text import parse_post_time
