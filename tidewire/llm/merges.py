@@ -40,7 +40,7 @@ class PairMerges:
         out, left = symbols.astype(np.int32, copy=True), lengths.astype(np.int64, copy=True)
         order = np.argsort(lengths, kind="stable")
         sizes, first = np.unique(lengths[order], return_index=True)
-        for size, rows in zip(sizes.tolist(), np.split(order, first[1:]), strict=True):
+        for size, rows in zip(sizes.tolist(), np.split(order, first)[1:], strict=True):
             if 1 < size <= LONG_WORD:
                 for block in np.array_split(rows, max(1, len(rows) * size // 400_000)):
                     self._run_block(out, left, starts[block], block, size)
