@@ -3,8 +3,9 @@
 Per component, rows are listed by descending impact, the product with the
 query's component over the least possible one.  A query adds up the lists'
 segments by descending impact over all components.  Whatever a row has not yet
-received is at most the current impact for each component left, so the search
-stops once few rows can still be among the best, and scores those exactly.
+received is at most the current impact for each component left, which proves
+for many rows that they are not among the best.  The search stops once scoring
+all others exactly costs less than reading on.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from tidewire.llm.common import ship_package
 from tidewire.llm.vectors import best, flattened, found_rows, matrix, per_query, prepared, usable
 
 BLOCK = 16_384  # rows of one index, and queries that meet it at once
-STEPS = (0.5, 0.35, 0.25, 0.17, 0.11, 0.06, 0.0)  # impacts at which to look whether to stop, as shares of the largest
+STEPS = (0.8, 0.65, 0.5, 0.35, 0.2, 0.1, 0.0)  # impacts at which to look whether to stop, as shares of the largest
+READING = 16  # what reading a list entry costs, in multiplications of exact scoring
 _SEEN = float(1 << 36)  # counts the components a row has received, beside the sum of their impacts
 
 
@@ -26,44 +28,41 @@ class ImpactIndex:
     """Rows of an integer matrix, listed by value for each component."""
 
     def __init__(self, rows: np.ndarray):
-        self.rows = rows
+        self.rows = rows.astype(float)  # products of such integers are exact in double precision
         self.order = np.argsort(rows, axis=0, kind="stable").T.astype(np.int32)
         self.values = np.take_along_axis(rows.T, self.order, axis=1)
 
     def search(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows that include the ``k`` of largest product (and all equal to the last), and their products."""
-        n = len(self.rows)
+        n, used = len(self.rows), np.flatnonzero(query)
         ends = np.stack([self.values[:, 0] * query, self.values[:, -1] * query])
         least, top = ends.min(axis=0), int((ends.max(axis=0) - ends.min(axis=0)).max())
-        impacts = self.values * query[:, None] - least[:, None]
-        rising = query > 0
-        done = np.where(rising, n, 0)  # lists are read from the end where a larger value has more impact
+        done = np.where(query > 0, n, 0)  # lists are read from the end where a larger value has more impact
         sums, possible = np.zeros(n), np.arange(n)
-        for step in STEPS:
+        for step in STEPS if n > k and top else ():
             bound = int(step * top)
-            if n <= k or not top:
-                break
-            docs, gains, until = [], [], done.copy()
-            for d in range(len(query)):
-                line = impacts[d]
-                if rising[d]:
-                    until[d] = np.searchsorted(line, bound)
-                    part = slice(until[d], done[d])
+            docs, gains = [], []
+            for d in used.tolist():
+                q, needed = int(query[d]), bound + int(least[d])
+                if q > 0:
+                    until = int(np.searchsorted(self.values[d], -(-needed // q)))
+                    part = slice(until, done[d])
                 else:
-                    until[d] = n - np.searchsorted(line[::-1], bound)
-                    part = slice(done[d], until[d])
+                    until = int(np.searchsorted(self.values[d], needed // q, "right"))
+                    part = slice(done[d], until)
+                done[d] = until
                 docs.append(self.order[d, part])
-                gains.append(line[part])
-            done = until
+                gains.append(self.values[d, part] * q - least[d])
             sums += np.bincount(np.concatenate(docs), np.concatenate(gains) + _SEEN, n)
             seen = np.floor(sums / _SEEN)
             received = sums - seen * _SEEN
-            possible = np.flatnonzero(received + (len(query) - seen) * bound >= np.partition(received, n - k)[n - k])
-            if len(possible) <= max(4 * k, n // 50):
+            possible = np.flatnonzero(received + (len(used) - seen) * bound >= np.partition(received, n - k)[n - k])
+            unread = np.where(query > 0, done, n - done)[used].sum()
+            if len(possible) * len(query) <= READING * unread:
                 break
-        scores = self.rows[possible] @ query
+        scores = (self.rows @ query)[possible] if 2 * len(possible) > n else self.rows[possible] @ query
         keep = best(scores, k)
-        return possible[keep], scores[keep]
+        return possible[keep], scores[keep].astype(np.int64)
 
 
 def largest_products(vectors: DataFrame, every: int = 50, k: int = 5, scale: int = 256) -> DataFrame:
