@@ -147,7 +147,7 @@ def test_sql_function_of_trained_model(spark, sf001, split_frames):
     holdout.createOrReplaceTempView("holdout_for_sql")
     via_sql = {r[0]: r[1] for r in spark.sql("SELECT review_id, predict_pooled(text) FROM holdout_for_sql").collect()}
     stop = read_table(spark, sf001, "stop_words")
-    rows = normalize.normalize_posts(holdout, stop, text="text", keys=("review_id",))
+    rows = normalize.normalize_posts(holdout, stop, text="text")
     direct = {r["review_id"]: r["prediction"] for r in model.score(rows).collect()}
     assert via_sql == direct
 
