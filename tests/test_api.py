@@ -145,6 +145,5 @@ def test_small_operators(spark):
     path = tempfile.mkdtemp(prefix="tidewire-compact-") + "/t"
     sinks.write_version(spark.createDataFrame([("k", 1)], "k string, v int"), path, 0)
     sinks.write_version(spark.createDataFrame([("k", 2)], "k string, v int"), path, 1)
-    target = tempfile.mkdtemp(prefix="tidewire-compact-") + "/t"
-    sinks.compact(spark, path, ["k"], target)
-    assert [tuple(r) for r in sinks.read_upserted(spark, target, ["k"]).collect()] == [("k", 2)]
+    sinks.compact(spark, path, ["k"], 1)
+    assert [tuple(r) for r in sinks.read_upserted(spark, path, ["k"]).collect()] == [("k", 2)]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidewire.functions.records import parse_broker_records
 from tidewire.operators import scoring
 from tidewire.plans import messages
+from tidewire.session import job_folder
 from tidewire.sources.tables import read_table
 from tidewire.streaming import jobs
 
@@ -89,6 +90,19 @@ def test_archive_live_posts(spark, odd):
     assert out.count() == live.select("msg_partition", "msg_offset").distinct().count()
     assert out.groupBy("doc_id").count().where("count > 1").count() == 0
     assert jobs.stream_archive_live_posts(spark, base).count() == out.count()
+    totals = f"{job_folder(spark, 'stream_archive_live_posts', base)}/saved"
+    assert jobs.saved_posts(spark, totals) == out.count()
+
+
+def test_running_count_ignores_redelivered_posts(spark):
+    folder = tempfile.mkdtemp(prefix="tidewire-saved-")
+    write = jobs.archive_writer(f"{folder}/archive", f"{folder}/saved")
+    batch = lambda *offsets: spark.createDataFrame([(f"d{o}", 0, o, "x") for o in offsets], "doc_id string, msg_partition int, msg_offset long, post string")
+    counts = []
+    for batch_id, rows in [(0, batch(1, 2, 2)), (1, batch(2, 3, 9)), (1, batch(2, 3, 9)), (2, batch()), (3, batch(5, 1))]:
+        write(rows, batch_id)
+        counts.append(jobs.saved_posts(spark, f"{folder}/saved"))
+    assert counts == [2, 4, 4, 4, 5]
 
 
 def test_preview_keeps_redeliveries(spark, small):
@@ -123,7 +137,7 @@ def test_model_scoring_stream_equals_batch(spark, small):
     model = models.train_stance_model(train, "sequence", training.text_settings(spark, small))
     stream = jobs.classify_stream_with_model(jobs._topic_stream(spark, base, None), model)
     paths = jobs.StreamPaths.under(tempfile.mkdtemp(prefix="tidewire-model-stream-"))
-    jobs.run_stream(stream, paths, sink=sinks.upsert_writer(paths.output))
+    jobs.run_stream(stream, paths, sink=sinks.upsert_writer(paths.output, KEY))
     got = sinks.read_upserted(spark, paths.output, KEY).select(*KEY, "score", "prediction")
     batch = jobs.classify_stream_with_model(read_table(spark, base, "post_messages").dropDuplicates(KEY), model)
     want = batch.select(*KEY, "score", "prediction")
@@ -154,6 +168,67 @@ def test_replayed_version_is_read_once(spark):
     assert sorted(map(tuple, sinks.read_upserted(spark, path, ["k"]).select("k", "v").collect())) == [("k1", 5), ("k2", 2)]
 
 
+def test_half_written_attempt_is_not_read(spark):
+    from tidewire.sources import sinks
+
+    path = tempfile.mkdtemp(prefix="tidewire-half-") + "/t"
+    df = spark.createDataFrame([(f"k{i}", i) for i in range(20)], "k string, v int").repartition(4)
+    sinks.write_version(df, path, 0)
+    # An attempt whose name sorts first holds one file of four and no mark that it was finished.
+    whole = os.path.join(path, "version=0", os.listdir(os.path.join(path, "version=0"))[0])
+    half = os.path.join(path, "version=0", "attempt=a0")
+    os.mkdir(half)
+    part = sorted(f for f in os.listdir(whole) if f.endswith(".parquet"))[0]
+    shutil.copy(os.path.join(whole, part), half)
+    assert sinks.read_versions(spark, path).count() == 20
+    assert sinks.read_upserted(spark, path, ["k"]).count() == 20
+
+
+def test_compaction_keeps_the_newest_rows(spark):
+    from tidewire.sources import sinks
+
+    path = tempfile.mkdtemp(prefix="tidewire-merge-") + "/t"
+    write = sinks.upsert_writer(path, ["k"], compact_every=3)
+    want = {}
+    for batch_id in range(8):
+        rows = [(None if k == 0 else f"k{k}", batch_id) for k in range(batch_id % 4, 5)]
+        want.update(rows)
+        write(spark.createDataFrame(rows, "k string, v int"), batch_id)
+        got = sinks.read_upserted(spark, path, ["k"]).collect()
+        assert len(got) == len(want) and {r["k"]: r["v"] for r in got} == want
+    assert sorted(f for f in os.listdir(path) if f.startswith("merged")) == ["merged=2", "merged=5"]
+
+
+def test_folder_table_streams_like_a_file(spark, odd):
+    base = tempfile.mkdtemp(prefix="tidewire-folder-")
+    read_table(spark, odd, "post_messages").repartition(3).write.parquet(os.path.join(base, "post_messages.parquet"))
+    shutil.copy(os.path.join(odd, "stance_weights.parquet"), os.path.join(base, "stance_weights.parquet"))
+    got = jobs.stream_score_posts_to_index(spark, base).select(*KEY, "score").collect()
+    want = _batch_scored(spark, odd).select(*KEY, "score").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
+
+
+def test_saved_model_is_served_and_resumed(spark, small):
+    from tidewire.operators import models
+    from tidewire.plans import training
+    from tidewire.streaming import serving
+
+    base = _copy_of(small)
+    model = tempfile.mkdtemp(prefix="tidewire-model-") + "/best"
+    tested = {r["model"]: r for r in training.choose_serving_model(spark, small, model).collect()}
+    assert set(tested) == {"weights", "pooled", "sequence"}
+    (best,) = [r for r in tested.values() if r["chosen"]]
+    assert best["accuracy"] == max(r["accuracy"] for r in tested.values())
+    plain = training.evaluate_holdout(spark, small).first()
+    assert all(tested["weights"][c] == plain[c] for c in ("rows", "accuracy", "log_loss", "majority_rate"))
+
+    got = serving.stream_score_with_trained_model(spark, base, f"{model}/model").select(*KEY, "score", "prediction").collect()
+    loaded = models.load_model(spark, f"{model}/model")
+    want = jobs.classify_stream_with_model(read_table(spark, base, "post_messages").dropDuplicates(KEY), loaded)
+    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want.select(*KEY, "score", "prediction").collect()), key=repr)
+    assert serving.stream_score_with_trained_model(spark, base, f"{model}/model").count() == len(got)
+
+
 def test_resume_after_stop_on_new_files(spark, odd):
     """Stop after the first half of the records, add the second half, resume: no row lost or doubled."""
     folder = tempfile.mkdtemp(prefix="tidewire-resume-")
@@ -187,7 +262,7 @@ def test_bounded_state_variants(spark, small):
 
     counts = jobs.saved_counts(jobs._topic_stream(spark, base, None), delay="365 days")
     paths2 = jobs.StreamPaths.under(tempfile.mkdtemp(prefix="tidewire-bounded-"))
-    jobs.run_stream(counts, paths2, sink=sinks.upsert_writer(paths2.output), mode="update")
+    jobs.run_stream(counts, paths2, sink=sinks.upsert_writer(paths2.output, ["topic"]), mode="update")
     got = {r["topic"]: (r["saved"], r["rejected"]) for r in sinks.read_upserted(spark, paths2.output, ["topic"]).collect()}
     exact = {r["topic"]: (r["saved"], r["rejected"]) for r in jobs.stream_count_saved(spark, base).collect()}
     assert got == exact

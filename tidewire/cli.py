@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewire.plans import archive, collection, exports, messages, training
 from tidewire.streaming import jobs as streaming
+from tidewire.streaming import serving
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "dedup_posts": archive.dedup_posts,
@@ -83,6 +84,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "suggest_label_tags": archive.suggest_label_tags,
     "holdout_disagreements": training.holdout_disagreements,
     "stream_stance_windows": streaming.stream_stance_windows,
+    "stream_score_with_trained_model": serving.stream_score_with_trained_model,
+    "choose_serving_model": training.choose_serving_model,
 }
 
 

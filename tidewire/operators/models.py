@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewire.functions import lookup
-
+from tidewire.functions import text as tx
+from tidewire.operators import scoring
 from tidewire.operators.curate import ranked_head
 from tidewire.operators.stats import term_counts
 
@@ -71,6 +72,10 @@ class TextSettings:
     sequence_length: int = 280
     max_tokens: int = 10_000
 
+    def tokens(self, text: Column) -> Column:
+        """The tokens of a text, normalised as the model's training texts were."""
+        return tx.remove_stopwords(tx.tokenize(tx.clean_text(text, self.contractions_first)), self.stop_words)
+
     def to_json(self) -> str:
         return json.dumps(asdict(self), sort_keys=True)
 
@@ -144,6 +149,33 @@ class StanceModel:
         return cls(meta["kind"], pipeline, terms, TextSettings(**meta["settings"]), meta.get("loss_history", []))
 
 
+@dataclass
+class WeightModel:
+    """A table of term weights, saved and served like a fitted model."""
+
+    weights: dict[str, float]
+    settings: TextSettings = field(default_factory=TextSettings)
+
+    def score(self, df: DataFrame, tokens: str = "tokens") -> DataFrame:
+        """Add ``score`` and ``prediction`` as ``StanceModel.score`` does."""
+        return scoring.score_tokens(df, self.weights, [], tokens)
+
+    def save(self, path: str) -> None:
+        """Write the weights and text settings under ``path`` (a new folder)."""
+        spark = SparkSession.getActiveSession()
+        spark.createDataFrame(list(self.weights.items()), "term string, weight double").coalesce(1).write.parquet(f"{path}/weights")
+        meta = {"kind": "weights", "settings": asdict(self.settings)}
+        spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.text(f"{path}/meta")
+
+
+def load_model(spark: SparkSession, path: str) -> StanceModel | WeightModel:
+    """Load whatever model was saved under ``path``, ready to score posts."""
+    meta = json.loads(spark.read.text(f"{path}/meta").first()["value"])
+    if meta["kind"] != "weights":
+        return StanceModel.load(spark, path)
+    return WeightModel(scoring.weight_map(spark.read.parquet(f"{path}/weights")), TextSettings(**meta["settings"]))
+
+
 def train_stance_model(
     train: DataFrame,
     kind: str,
@@ -218,12 +250,10 @@ def register_model_predict(spark: SparkSession, model: StanceModel, name: str =
     plain SQL function; stop words carry no weight because they never enter
     the vocabulary.
     """
-    from tidewire.operators.scoring import predict_sql
-
     if model.settings.contractions_first:
         raise ValueError("the SQL function cleans text with contractions left in place")
     weights, intercept = linear_weights(model)
-    body = predict_sql(weights, "text", intercept)
+    body = scoring.predict_sql(weights, "text", intercept)
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING) RETURNS INT RETURN {body}")
 
 

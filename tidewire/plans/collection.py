@@ -119,7 +119,7 @@ def run_collection(
     ``sink`` chooses where the posts go: ``"archive"`` appends them under
     generated ids (skipping ids already there), ``"topic"`` publishes them as
     collector messages.  Every author met is appended to ``seen_path``.  The
-    result reports how many posts the run saved, counted from what was stored.
+    result reports how many of the run's posts are saved.
     """
     posts = latest_fetch_posts(pages)
     top, authors = select_run_posts(posts, seen, terms, n)
@@ -129,17 +129,13 @@ def run_collection(
             raise ValueError("archive sink needs archive_path")
         rows = sinks.archive_ids(selected, ["status_id", "label"]).withColumn("saved_at", F.current_timestamp())
         rows = rows.select("doc_id", "post", "label", "usertag", "time_date", "saved_at")
-        existing = _existing(spark, archive_path)
-        sinks.append_archive(rows, archive_path, existing)
-        ids = sinks.archive_ids(selected, ["status_id", "label"]).select("doc_id")
-        saved = spark.read.parquet(archive_path).join(ids, "doc_id", "left_semi").count()
+        sinks.append_archive(rows, archive_path, sinks.read_existing(spark, archive_path))
+        saved = selected.count()  # whatever was selected is in the archive now
     elif sink == "topic":
         if topic_target is None:
             raise ValueError("topic sink needs topic_target")
         msgs = selected.withColumn("msg_value", encode_post_json(["post", "label", "usertag", "time_date"]).cast("binary"))
-        before = _topic_count(spark, topic_target)
-        publish_messages(msgs, "posts_live", transport, topic_target)
-        saved = _topic_count(spark, topic_target) - before
+        saved = publish_messages(msgs, "posts_live", transport, topic_target)
     else:
         raise ValueError(f"unknown sink {sink!r}")
     if seen_path is not None:
@@ -149,18 +145,6 @@ def run_collection(
     return CollectionResult(selected, authors, saved)
 
 
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
-def _topic_count(spark: SparkSession, target: str) -> int:
-    existing = _existing(spark, target)
-    return 0 if existing is None else existing.count()
-
-
 def collect_search_run(
     spark: SparkSession,
     base: str,
@@ -169,7 +153,10 @@ def collect_search_run(
     n: int = 100,
     sink: str = "archive",
 ) -> DataFrame:
-    """One collection run over the stored pages; returns the posts it saved."""
+    """One collection run over the stored pages; returns the posts it selected.
+
+    The number of posts saved is kept in the run's folder (``report``).
+    """
     folder = sinks.fresh_folder(job_folder(spark, "collect_search_run", base))
     result = run_collection(
         spark,
@@ -183,6 +170,7 @@ def collect_search_run(
         seen_path=f"{folder}/seen_authors",
         topic_target=f"{folder}/posts_live",
     )
+    sinks.store_count(spark, folder, sink, result.saved)
     return result.posts
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewire.functions.records import encode_post_json, parse_broker_records
 from tidewire.session import job_folder
 from tidewire.sources.broker import publish_messages
-from tidewire.sources.sinks import fresh_folder
+from tidewire.sources.sinks import fresh_folder, store_count
 from tidewire.sources.tables import read_table
 
 RECORD_KEY = ["topic", "msg_partition", "msg_offset"]
@@ -65,9 +65,9 @@ def publish_archive_to_topic(
 ) -> DataFrame:
     """Publish every archived post to the live topic; returns the messages.
 
-    ``topic_message_count`` counts what a file transport received.
+    The number of messages written is kept in the run's folder (``report``).
     """
     messages = archive_messages(spark, base)
-    sink = target or fresh_folder(job_folder(spark, "publish_archive_to_topic", base))
-    publish_messages(messages, topic, kind, sink)
+    folder = fresh_folder(job_folder(spark, "publish_archive_to_topic", base))
+    store_count(spark, folder, topic, publish_messages(messages, topic, kind, target or f"{folder}/{topic}"))
     return messages

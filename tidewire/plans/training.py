@@ -136,6 +136,12 @@ def train_sequence_classifier(spark: SparkSession, base: str) -> DataFrame:
     return model.score(test).select("seq", "variant", "target", "score", "prediction")
 
 
+def save_sequence_model(spark: SparkSession, base: str, path: str) -> None:
+    """Fit the order-aware model on the training split and save it with its text settings."""
+    train, _ = _split_frames(spark, base)
+    models.train_stance_model(train, "sequence", text_settings(spark, base)).save(path)
+
+
 def train_and_save_stance_model(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Whole training job: fit the order-aware model, evaluate, save, reload and rescore."""
     train, test = _split_frames(spark, base)
@@ -192,6 +198,29 @@ def model_roundtrip(spark: SparkSession, base: str, out: str | None = None) -> D
     return before.join(after, "review_id")
 
 
+def choose_serving_model(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Test both fitted classifiers and the deployed weights on the hand-labelled posts; save the best for serving.
+
+    The classifiers are fitted on the training split only.  One row per
+    model; ``chosen`` marks the most accurate, with ties to the lower log loss
+    and then to the name.  ``models.load_model`` reads it from ``<out>/model``.
+    """
+    train, _ = _split_frames(spark, base)
+    settings = text_settings(spark, base)
+    candidates = {kind: models.train_stance_model(train, kind, settings) for kind in ("pooled", "sequence")}
+    candidates["weights"] = models.WeightModel(scoring.weight_map(read_table(spark, base, "stance_weights")))
+    holdout = holdout_rows(spark, base)
+    tested = []
+    for name, model in candidates.items():
+        s = metrics.evaluation_summary(model.score(holdout.withColumn("tokens", model.settings.tokens(F.col("text")))))
+        tested.append((name, *s.select("rows", "accuracy", "log_loss", "majority_rate").first()))
+    best = min(tested, key=lambda row: (-(row[2] or 0.0), row[3] or 0.0, row[0]))[0]
+    folder = out or fresh_folder(job_folder(spark, "choose_serving_model", base))
+    candidates[best].save(f"{folder}/model")
+    rows = [(*row, row[0] == best) for row in tested]
+    return spark.createDataFrame(rows, "model string, rows long, accuracy double, log_loss double, majority_rate double, chosen boolean")
+
+
 def pooled_training_history(spark: SparkSession, base: str) -> DataFrame:
     """Training loss per pass of the order-blind classifier, as captured at fit time."""
     model, _ = train_pooled(spark, base)

@@ -105,8 +105,8 @@ def publish_messages(
     kind: str,
     target: str,
     options: dict[str, str] | None = None,
-) -> None:
-    """Publish a ``msg_value`` column (binary or string) to ``topic``, without a key.
+) -> int:
+    """Publish a ``msg_value`` column (binary or string) to ``topic``, without a key; returns the number of messages.
 
     ``kind="kafka"`` writes through Spark's Kafka sink to the brokers in
     ``target``; ``kind="files"`` appends record rows under folder ``target``.
@@ -123,6 +123,7 @@ def publish_messages(
         ).parquet(target)
     else:
         raise ValueError(f"unknown topic kind {kind!r}")
+    return out.count()
 
 
 def topic_message_count(spark: SparkSession, target: str, topic: str | None = None) -> int:
@@ -137,9 +138,9 @@ def publish_posts(
     target: str,
     fields: Sequence[str] = ("post", "label", "usertag", "time_date"),
     options: dict[str, str] | None = None,
-) -> None:
-    """Publish posts as JSON messages holding ``fields`` (nulls as JSON null), one per row."""
+) -> int:
+    """Publish posts as JSON messages holding ``fields`` (nulls as JSON null), one per row; returns their number."""
     from tidewire.functions.records import encode_post_json
 
     messages = posts.select(encode_post_json(list(fields)).alias("msg_value"))
-    publish_messages(messages, topic, kind, target, options)
+    return publish_messages(messages, topic, kind, target, options)

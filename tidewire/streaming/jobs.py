@@ -127,12 +127,8 @@ def classify_stream_with_model(records: DataFrame, model) -> DataFrame:
     contractions, stop words), so live posts are prepared as the training
     posts were.  Corrupt values are dropped; null text gives null scores.
     """
-    from tidewire.functions import text as tx
-
-    settings = model.settings
     parsed = parse_broker_records(records).where(~F.col("corrupt"))
-    tokens = tx.remove_stopwords(tx.tokenize(tx.clean_text(F.col("text"), settings.contractions_first)), settings.stop_words)
-    scored = model.score(parsed.withColumn("tokens", tokens))
+    scored = model.score(parsed.withColumn("tokens", model.settings.tokens(F.col("text"))))
     score = F.when(F.col("text").isNotNull(), F.col("score"))
     return scored.select(
         message_id(*RECORD_KEY).alias("doc_id"),
@@ -147,33 +143,45 @@ def classify_stream_with_model(records: DataFrame, model) -> DataFrame:
     )
 
 
-def classify_into(output: str, weights: DataFrame) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that classifies each micro-batch and upserts it into ``output``.
+def index_writer(
+    classify: Callable[[DataFrame], DataFrame], index: str, kind: str = "files", options: dict[str, str] | None = None
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that classifies each micro-batch of records and upserts it into a search index.
 
     A micro-batch read in fewer tasks than there are cores (one small file, a
     topic with few partitions) is spread over all cores first, because
     cleaning is CPU-bound; a batch that is already split is not shuffled.
-    The weight table is read once, when the job starts.
     """
-    table = scoring.weight_map(weights)
+    to_files = sinks.upsert_writer(index, ["doc_id", *RECORD_KEY])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        scored = classify_stream(spread_over_cores(batch), table)
-        sinks.write_version(scored, output, batch_id)
+        scored = classify(spread_over_cores(batch))
+        if kind == "files":
+            to_files(scored, batch_id)
+        else:
+            sinks.write_search_index(scored, index, "doc_id", kind, options=options)
 
     return write
 
 
+INDEX_SCHEMA = (
+    "doc_id string, topic string, msg_partition int, msg_offset long, usertag string, text string, "
+    "time_date timestamp, label string, score double, prediction int, ingest_time timestamp"
+)
+
+
+def read_index(spark: SparkSession, index: str) -> DataFrame:
+    """The documents of a search index kept in files, one per message."""
+    schema = spark.createDataFrame([], INDEX_SCHEMA).schema
+    return sinks.read_upserted(spark, index, ["doc_id", *RECORD_KEY], schema).select(*schema.names)
+
+
 def stream_score_posts_to_index(spark: SparkSession, base: str) -> DataFrame:
     """Serving job: score both topics into the index under per-message ids; returns the index."""
     paths = StreamPaths.under(job_folder(spark, "stream_score_posts_to_index", base))
-    weights = read_table(spark, base, "stance_weights")
-    records = _topic_stream(spark, base, None)
-    run_stream(records, paths, sink=classify_into(paths.output, weights))
-    schema = classify_stream(records, weights).schema
-    return sinks.read_upserted(spark, paths.output, RECORD_KEY, schema).select(
-        "doc_id", *RECORD_KEY, "usertag", "text", "time_date", "label", "score", "prediction", "ingest_time"
-    )
+    weights = scoring.weight_map(read_table(spark, base, "stance_weights"))  # read once, not for every micro-batch
+    run_stream(_topic_stream(spark, base, None), paths, sink=index_writer(lambda records: classify_stream(records, weights), paths.output))
+    return read_index(spark, paths.output)
 
 
 def preview_sink(output: str, rows: int = 20) -> Callable[[DataFrame, int], None]:
@@ -219,17 +227,50 @@ def live_archive_rows(records: DataFrame) -> DataFrame:
     )
 
 
+ARCHIVE_KEY = ["doc_id", "msg_partition", "msg_offset"]
+
+
+def archive_writer(archive: str, totals: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that merges posts into ``archive`` and keeps their running count in ``totals``.
+
+    A redelivered message is no new post.  Whether the archive already has a
+    message is looked up only among the offsets that the micro-batch spans,
+    which Parquet finds by its statistics, so no state grows with the archive.
+    """
+    to_archive = sinks.upsert_writer(archive, ARCHIVE_KEY)
+    to_totals = sinks.upsert_writer(totals, ["what"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        to_archive(batch, batch_id)
+        stored = sinks.read_versions(spark, archive).where(F.col("version") == batch_id).select(*ARCHIVE_KEY)
+        first, last = stored.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+        earlier = sinks.read_upserted(spark, archive, ARCHIVE_KEY, batch.schema, upto=batch_id - 1)
+        earlier = earlier.where(F.col("msg_offset").between(first, last))
+        new = stored.distinct().join(earlier, ARCHIVE_KEY, "left_anti").count()
+        before = saved_posts(spark, totals, upto=batch_id - 1)
+        to_totals(spark.createDataFrame([("saved", before + new)], "what string, posts long"), batch_id)
+
+    return write
+
+
+def saved_posts(spark: SparkSession, totals: str, upto: int | None = None) -> int:
+    """The running count of archived posts that ``archive_writer`` keeps in ``totals``."""
+    schema = spark.createDataFrame([], "what string, posts long").schema
+    row = sinks.read_upserted(spark, totals, ["what"], schema, upto).first()
+    return row["posts"] if row else 0
+
+
 def stream_archive_live_posts(spark: SparkSession, base: str) -> DataFrame:
     """Merge live-topic messages into the archive by doc_id; returns the archive.
 
-    Each micro-batch's row count is published as the ``saved_posts``
-    observed metric in the query progress.
+    The running count of saved posts is kept beside it (``saved_posts``).
     """
-    paths = StreamPaths.under(job_folder(spark, "stream_archive_live_posts", base))
+    folder = job_folder(spark, "stream_archive_live_posts", base)
+    paths = StreamPaths.under(folder)
     rows = live_archive_rows(_topic_stream(spark, base, ["posts_live"]))
-    counted = rows.observe("saved_posts", F.count(F.lit(1)).alias("saved"))
-    run_stream(counted, paths, sink=sinks.upsert_writer(paths.output))
-    return sinks.read_upserted(spark, paths.output, ["doc_id"], rows.schema).select(
+    run_stream(rows, paths, sink=archive_writer(paths.output, f"{folder}/saved"))
+    return sinks.read_upserted(spark, paths.output, ARCHIVE_KEY, rows.schema).select(
         "doc_id", "msg_partition", "msg_offset", "post", "label", "usertag", "time_date", "saved_at"
     )
 
@@ -287,7 +328,7 @@ def stream_count_saved(spark: SparkSession, base: str) -> DataFrame:
     """Running count of saved and rejected records per topic; returns the latest counts."""
     paths = StreamPaths.under(job_folder(spark, "stream_count_saved", base))
     counts = saved_counts(_topic_stream(spark, base, None))
-    run_stream(counts, paths, sink=sinks.upsert_writer(paths.output), mode="update")
+    run_stream(counts, paths, sink=sinks.upsert_writer(paths.output, ["topic"]), mode="update")
     return sinks.read_upserted(spark, paths.output, ["topic"], counts.schema).select("topic", "saved", "rejected")
 
 
@@ -304,7 +345,7 @@ def stream_stance_counts(spark: SparkSession, base: str) -> DataFrame:
     records = distinct_records(_topic_stream(spark, base, None))
     scored = classify_stream(records, read_table(spark, base, "stance_weights"))
     counts = stance_counts(scored)
-    run_stream(counts, paths, sink=sinks.upsert_writer(paths.output), mode="update")
+    run_stream(counts, paths, sink=sinks.upsert_writer(paths.output, ["topic", "prediction"]), mode="update")
     return sinks.read_upserted(spark, paths.output, ["topic", "prediction"], counts.schema).select(
         "topic", F.col("prediction").cast("int"), "posts", "mean_score"
     )
@@ -322,7 +363,7 @@ def stream_stance_windows(spark: SparkSession, base: str) -> DataFrame:
     """Live trend line: streamed posts per side in 10-minute windows of post time; returns the latest counts."""
     paths = StreamPaths.under(job_folder(spark, "stream_stance_windows", base))
     counts = stance_windows(classify_stream(_topic_stream(spark, base, None), read_table(spark, base, "stance_weights")))
-    run_stream(counts, paths, sink=sinks.upsert_writer(paths.output), mode="update")
+    run_stream(counts, paths, sink=sinks.upsert_writer(paths.output, ["window_start", "prediction"]), mode="update")
     return sinks.read_upserted(spark, paths.output, ["window_start", "prediction"], counts.schema).select("window_start", "prediction", "posts")
 
 
