@@ -58,7 +58,7 @@ def serve_model(
 
 
 def stream_score_with_trained_model(spark: SparkSession, base: str, model: str | None = None) -> DataFrame:
-    """Serving job with the project's own model: score both topics and keep one document per message; returns the index.
+    """Serving job with the project's own model: score both topics and keep one document per message; returns the scored posts.
 
     ``model`` is the folder of a saved model; runs with the same one resume
     where the last stopped.  Without it, the order-aware model is trained and
@@ -71,7 +71,7 @@ def stream_score_with_trained_model(spark: SparkSession, base: str, model: str |
         training.save_sequence_model(spark, base, f"{folder}/model")
     index = f"{folder}/index"
     serve_model(spark, model or f"{folder}/model", f"{base.rstrip('/')}/post_messages*.parquet", index, f"{folder}/checkpoint")
-    return jobs.read_index(spark, index)
+    return jobs.read_index(spark, index).drop("doc_id", "ingest_time")
 
 
 def main(argv: list[str] | None = None) -> None:
