@@ -1,44 +1,87 @@
 """Find credentials in texts, with a random forest that removes false positives.
 
-Candidates are long strings of letters and digits.  The forest judges each by
-its length, character transitions, how much of it ordinary words cover, the
-path or address it is part of, and the words beside it.
+Candidates are values assigned to a credential name, keys of a known format, and
+long strings of letters and digits.  Known formats are secrets.  The forest judges
+all others by their length, character transitions, how much of them ordinary words
+cover, the path or address they are part of, and the words beside them.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.llm.common import keep, map_batches, text_column
 
 # A run of key characters with a digit in it; what is around it decides.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.@-]{12,}")
+KEY = re.compile(r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abps]-[A-Za-z0-9-]{10,})(?![A-Za-z0-9])")
+# A credential name, then "=" or ":", then a value in quotes or up to the next space.
+ASSIGNED = re.compile(
+    r"""(?:(?i:passw(?:or)?ds?|passphrase|secret|token|api[ _-]?key|access[ _-]?key|credentials?)|(?<![A-Za-z])(?i:pass|pwd|auth)|(?<=[a-z])(?:Pass|Pwd|Auth))(?i:[_-]?key)?"""
+    r"""\\?["'`]?\]?[ \t]*(?P<sign>={1,3}>?|:=|:(?![:/]))[ \t]*"""
+    r"""(?:(?P<quote>["'`])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])+)(?P=quote)(?!\w)|\\?["'`]?(?P<bare>[^\s"'`]\S*))"""
+)
+# Unquoted values that are code or stand for a value: calls, attributes, constants and placeholders.
+CODE = re.compile(r"[A-Za-z_][\w.]*[(\[]|(?:self|this|os|env|process|config|settings|args|options|request|params)\.|(?:None|null|nil|[Tt]rue|[Ff]alse|undefined)\b|\$\{|\{\{|<")
+HARMLESS_FORMAT = re.compile(r"[0-9./_-]+|.*@.*|[A-Za-z]+([./_-][A-Za-z0-9]+)+")
 BESIDE = 40  # characters on each side in which the neighbouring words are
 NAMES = re.compile(r"(?i)(pass(word|wd|phrase)?|secret|token|api.?key|access.?key|credential|auth)\W*$")
 HARMLESS = re.compile(r"(?i)(commit|sha\d*|md5|checksum|digest|uuid|guid|build|version|isbn|doi)\W*$")
 FEATURES = ("length", "digits", "capitals", "transitions", "variety", "dictionary", "path", "assigned", "quoted", "named", "harmless")
-FOUND = "start int, end int, value string, before string, after string"
+FOUND = "start int, end int, value string, before string, after string, secret int"
 
 
-def candidates(text: str) -> list[tuple[int, int, str, str, str]]:
-    """Start, end, value and surroundings of each candidate; in ``name=value`` only the value counts."""
-    found = []
+def candidates(text: str) -> list[tuple[int, int, str, str, str, int | None]]:
+    """Start, end, value, surroundings and label of each candidate, in order and without overlaps.
+
+    The label is 1 for known credential formats, 0 for known harmless ones and
+    None for all others.  In ``name=value`` only the value counts.
+    """
+    known = [x for m in ASSIGNED.finditer(text) if (x := _assigned(text, m))]
+    known = sorted([*known, *((*m.span(), 1) for m in KEY.finditer(text) if not _touching(known, *m.span()))], key=lambda x: x[0])
+    spans = list(known)
     for m in CANDIDATE.finditer(text):
-        start = m.start() + m[0].rstrip("=").rfind("=") + 1
-        value = text[start : m.end()].rstrip(".")
-        if len(value) >= 12 and any(c.isdigit() for c in value):
-            end = start + len(value)
-            found.append((start, end, value, text[max(start - BESIDE, 0) : start], text[end : end + BESIDE]))
-    return found
+        lo = m.start()
+        for start, end, _ in [*_touching(known, *m.span()), (m.end(), m.end(), None)]:
+            run = text[lo:start]
+            value = run[run.rstrip("=").rfind("=") + 1 :]
+            at = lo + len(run) - len(value)
+            value = value.rstrip(".")
+            if len(value) >= 12 and any(c.isdigit() for c in value):
+                spans.append((at, at + len(value), 0 if HARMLESS_FORMAT.fullmatch(value) else None))
+            lo = end
+    return [(start, end, text[start:end], text[max(start - BESIDE, 0) : start], text[end : end + BESIDE], label) for start, end, label in sorted(spans, key=lambda x: x[:2])]
+
+
+def _touching(spans: list[tuple], start: int, end: int) -> list[tuple]:
+    """Those of the ordered ``spans`` that overlap the one from ``start`` to ``end``."""
+    return spans[bisect_right(spans, start, key=lambda x: x[1]) : bisect_left(spans, end, key=lambda x: x[0])]
+
+
+def _assigned(text: str, m: re.Match) -> tuple[int, int, int | None] | None:
+    """Start, end and label of the value in a match of ``ASSIGNED``; None if it is code."""
+    if m["quoted"]:
+        return *m.span("quoted"), 1
+    start, value = m.start("bare"), m["bare"]
+    if CODE.match(value):
+        return None
+    if re.search(r"[?&][\w.-]*$", text[max(m.start() - BESIDE, 0) : m.start()]):
+        value = value.split("&")[0]
+    value = value.rstrip("\\\"'`,;.)]}>")
+    end = start + len(value)
+    # "The secret: never give up" looks like an assignment too.
+    prose = m["sign"] == ":" and (value.isalpha() or value.isdigit()) and re.match(r"[ \t]+\w", text[end : end + BESIDE])
+    return (start, end, None if prose else 1) if value else None
 
 
 def features(value: str, before: str, after: str, words: frozenset[str]) -> list[float]:
@@ -63,26 +106,17 @@ def features(value: str, before: str, after: str, words: frozenset[str]) -> list
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """One row per candidate in ``docs`` (``doc_id``, ``text``): its place, value and surroundings."""
+    """One row per candidate in ``docs`` (``doc_id``, ``text``): its place, value, surroundings and label."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(doc_id, *c) for doc_id, text in zip(batch.column("doc_id").to_pylist(), text_column(batch).to_pylist(), strict=True) for c in candidates(text)]
             if found:
-                doc_id, start, end, *strings = zip(*found, strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(doc_id, pa.int64()), pa.array(start, pa.int32()), pa.array(end, pa.int32()), *map(pa.array, strings)], ["doc_id", "start", "end", "value", "before", "after"])
+                doc_id, start, end, *strings, secret = zip(*found, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(doc_id, pa.int64()), pa.array(start, pa.int32()), pa.array(end, pa.int32()), *map(pa.array, strings), pa.array(secret, pa.int32())], ["doc_id", "start", "end", "value", "before", "after", "secret"])
 
     return map_batches(docs.selectExpr("cast(doc_id as bigint) doc_id", "cast(text as string) text"), run, f"doc_id bigint, {FOUND}")
 
 
-def label_by_format() -> Column:
-    """1 for candidates of a known credential format, 0 for known harmless formats, null for all others."""
-    value, before = F.col("value"), F.col("before")
-    key = value.rlike(r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abps]-[A-Za-z0-9-]{10,}$")
-    assigned = before.rlike(r"(?i)(password|passwd|secret|token|api_?key)\s*[=:]\s*[\"']?$") & ~value.contains("@")
-    harmless = value.rlike(r"^[0-9./_-]+$|@|^[A-Za-z]+([./_-][A-Za-z0-9]+)+$")
-    return F.when(key | assigned, 1).when(harmless, 0)
-
-
 class Forest:
     """The trees of a fitted random forest as arrays, to judge candidates inside map tasks."""
 
@@ -108,8 +142,9 @@ class Forest:
             votes += node
         return votes / len(self.trees) if self.trees else 0.0
 
-    def judge(self, value: str, before: str, after: str) -> float:
-        return self.score(features(value, before, after, self.words))
+    def judge(self, value: str, before: str, after: str, secret: int | None = None) -> float:
+        """1 for what is known to be a secret, else the score."""
+        return 1.0 if secret == 1 else self.score(features(value, before, after, self.words))
 
 
 def train_forest(findings: DataFrame, sample: int = 20_000, trees: int = 20, depth: int = 6) -> Forest:
@@ -117,7 +152,8 @@ def train_forest(findings: DataFrame, sample: int = 20_000, trees: int = 20, dep
 
     At most ``sample`` different findings of each label are used, drawn by
     hash.  Ordinary words are those that stand beside these findings at least
-    three times.  Without findings of both labels nothing counts as a secret.
+    three times.  Without findings of both labels the forest is empty
+    and takes nothing for a secret that is not known to be one.
     """
     known = findings.where("secret in (0, 1)").dropDuplicates(["value"])
     drawn = [known.where(F.col("secret") == label).orderBy(F.xxhash64("value"), "value").limit(sample) for label in (0, 1)]
@@ -145,11 +181,11 @@ def scan_secrets(docs: DataFrame, least: float = 0.5) -> DataFrame:
     empty texts have no secrets; repeated rows repeat theirs.
     """
     found = keep(find_candidates(docs), "candidates")
-    forest = train_forest(found.withColumn("secret", label_by_format()))
+    forest = train_forest(found)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = pa.array([forest.judge(*x) for x in zip(*(batch.column(c).to_pylist() for c in ("value", "before", "after")), strict=True)], pa.float64())
+            scores = pa.array([forest.judge(*x) for x in zip(*(batch.column(c).to_pylist() for c in ("value", "before", "after", "secret")), strict=True)], pa.float64())
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "start", "end", "value")), scores], ["doc_id", "start", "end", "value", "score"])
 
     return map_batches(found, run, "doc_id bigint, start int, end int, value string, score double").where(F.col("score") >= least)
@@ -157,7 +193,7 @@ def scan_secrets(docs: DataFrame, least: float = 0.5) -> DataFrame:
 
 def mask_secrets(docs: DataFrame, least: float = 0.5, mask: str = "[secret]") -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by ``mask``; all rows and other columns stay."""
-    forest = train_forest(find_candidates(docs).withColumn("secret", label_by_format()))
+    forest = train_forest(find_candidates(docs))
 
     def clean(text: str | None) -> str | None:
         for start, end, *finding in reversed(candidates(text or "")):
