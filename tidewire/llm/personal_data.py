@@ -3,8 +3,9 @@
 E-mail and IP addresses, card and phone numbers are found by rule.  These
 seeds induce lexical patterns (the words right before them).  Looser matches
 that the rules refuse, such as phone numbers without a country code, are
-instances of the same patterns.  Patterns and instances score each other over
-a few rounds, and instances of confident patterns are added as further spans.
+instances of the same patterns.  Patterns and instances score each other until
+no score rises, so that instances found this way lead to further patterns, and
+instances of confident patterns are added as further spans.
 Everything here is Spark SQL expressions.
 """
 
@@ -68,23 +69,32 @@ def _possible_spans(text: str = "text") -> Column:
     return F.concat(matches(text, _MAYBE_EMAIL, "email", needs=r"@|[\[(]at[\])]"), matches(text, _MAYBE_NUMBER, "number"))
 
 
-def confident_patterns(contexts: DataFrame, rounds: int = 3, least: float = 0.6, support: int = 3) -> DataFrame:
+def confident_patterns(contexts: DataFrame, least: float = 0.6, support: int = 3) -> DataFrame:
     """Patterns (``context``, ``kind``) whose instances are personal data, with their ``score``.
 
     ``contexts`` has one row per occurrence: ``context``, ``kind``, ``value``
     and ``seed`` (found by rule).  A pattern scores the mean of its instances,
     with one doubtful one added; an instance that is no seed scores the mean
-    of its patterns.  ``support`` is the least number of different seeds.
+    of its patterns, or as much as its best confident one if that is more.
+    ``support`` is the least number of different instances of at least the
+    score ``least`` that a confident pattern has.
     """
     edges = keep(contexts.groupBy("context", "kind", "value").agg(F.max("seed").alias("seed")), "patterns")
     instances = edges.withColumn("belief", F.when(F.col("seed"), 1.0).otherwise(0.0))
-    scored = None
-    for _ in range(rounds):
-        scored = instances.groupBy("context", "kind").agg((F.sum("belief") / (F.count("*") + 1)).alias("score"), F.sum(F.col("seed").cast("long")).alias("seeds"))
+    supported = F.col("support") >= support
+    confident = supported & (F.col("score") >= least)
+    before = -1.0
+    while True:
+        scored = instances.groupBy("context", "kind").agg((F.sum("belief") / (F.count("*") + 1)).alias("score"), F.count_if(F.col("belief") >= least).alias("support"))
         scored = keep(scored, "patterns")
-        belief = edges.join(scored, ["context", "kind"]).groupBy("kind", "value").agg(F.when(F.max("seed"), 1.0).otherwise(F.avg("score")).alias("belief"))
+        # Scores only rise, so this ends.
+        total = scored.where(supported).agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
+        if total - before < 0.01:
+            return scored.where(confident).select("context", "kind", "score")
+        before = total
+        found = F.greatest(F.avg("score"), F.max(F.when(confident, F.col("score"))))
+        belief = edges.join(scored, ["context", "kind"]).groupBy("kind", "value").agg(F.when(F.max("seed"), 1.0).otherwise(found).alias("belief"))
         instances = edges.join(belief, ["kind", "value"])
-    return scored.where((F.col("score") >= least) & (F.col("seeds") >= support)).select("context", "kind", "score")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
