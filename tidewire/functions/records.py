@@ -31,12 +31,13 @@ def decode_value(col: Column) -> Column:
 
 
 def parse_json_objects(value: Column) -> Column:
-    """All JSON objects of a text as an array; null when anything but objects and commas is in it.
+    """The JSON objects of a text as an array, with an empty object after them; null when the text holds anything else.
 
     Reading the text as the inside of a JSON array makes whatever follows the
-    first object visible.
+    first object visible.  The parser stops at the first closing bracket, so
+    the last object is missing if the text has a bracket of its own.
     """
-    return F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(WIRE_SCHEMA))
+    return F.from_json(F.concat(F.lit("["), value, F.lit(",{}]")), T.ArrayType(WIRE_SCHEMA))
 
 
 def parse_post_json(value: Column) -> Column:
@@ -54,7 +55,7 @@ def post_fields(value: Column, objects: Column) -> Column:
     Fields of a corrupt value are null.
     """
     parsed = F.get(objects, F.lit(0))
-    corrupt = value.isNull() | objects.isNull() | (F.size(objects) != 1) | ~value.rlike(r"^\s*\{")
+    corrupt = value.isNull() | objects.isNull() | (F.size(objects) != 2) | ~value.rlike(r"^\s*\{")
 
     def keep(c: Column) -> Column:
         return F.when(~corrupt, c)
