@@ -11,10 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.llm import packing, personal_data, pieces, quality, repeats, secrets, url_filter
+from tidewire.llm import packing, personal_data, pieces, quality, repeats, secrets, token_files, url_filter
 from tidewire.llm.inner_products import largest_products
 from tidewire.llm.near_duplicates import near_duplicate_classes
 from tidewire.llm.nearest import nearest_neighbours
+from tidewire.session import job_folder
+from tidewire.sources.sinks import fresh_folder
 from tidewire.sources.tables import read_table
 
 
@@ -32,6 +34,13 @@ def sentencepiece_round_trip(spark: SparkSession, base: str) -> DataFrame:
     return pieces.codec_digests(read_table(spark, base, "documents"), _tokenizer("piece_bpe_32k.model"))
 
 
+def corpus_token_files(spark: SparkSession, base: str) -> DataFrame:
+    """Write all documents as token files and report from these where each document lies, with a checksum of its ids."""
+    folder = fresh_folder(job_folder(spark, "corpus_token_files", base))
+    token_files.write_token_files(read_table(spark, base, "documents"), folder, _tokenizer("word_bpe_49k.json"))
+    return token_files.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     """Quality score of every document; the labels of a third of the documents are held out of training."""
     docs = read_table(spark, base, "documents")

@@ -138,7 +138,7 @@ PACKED = "bucket bigint, kind string, data binary"
 def repeated_spans(texts: DataFrame, length: int, buckets: int) -> DataFrame:
     """Packed spans of repeated strings, by bucket of the key of their text.
 
-    ``texts`` has ``key`` (unique; a smaller one is earlier) and ``text``.
+    ``texts`` has ``_key`` (unique; a smaller one is earlier) and ``text``.
     """
     common = common_seeds(texts, texts.count())
 
@@ -150,7 +150,7 @@ def repeated_spans(texts: DataFrame, length: int, buckets: int) -> DataFrame:
                 seed, around, row, low, more = find_anchors(data, offsets, length, common)
                 rows = np.empty(len(seed), ANCHOR)
                 rows["anchor"], rows["around"], rows["more"] = seed, around, more
-                rows["key"], rows["start"] = batch.column("key").slice(lo, hi - lo).to_numpy()[row], low - offsets[row]
+                rows["key"], rows["start"] = batch.column("_key").slice(lo, hi - lo).to_numpy()[row], low - offsets[row]
                 first = first_ones(around, rows["key"], rows["start"])
                 known = as_spans(rows[~first])
                 out = [*by_bucket((rows["anchor"][first] % np.uint64(buckets)).astype(np.int64), rows[first], "anchors"), *by_bucket(known["key"] % buckets, known, "spans")]
@@ -172,7 +172,7 @@ def repeated_spans(texts: DataFrame, length: int, buckets: int) -> DataFrame:
         rows = unpacked(asked["data"].to_pylist(), REQUEST)
         if not len(rows):
             return _table([])
-        keys = table["key"].to_numpy()
+        keys = table["_key"].to_numpy()
         order = np.argsort(keys)
         data, offsets = utf8(table["text"].cast(pa.large_string()).combine_chunks())
         rows = np.sort(rows, order="anchor")
@@ -200,9 +200,9 @@ def repeated_spans(texts: DataFrame, length: int, buckets: int) -> DataFrame:
         return _table([*by_bucket(spans["key"] % buckets, spans, "spans")])
 
     ship_package(texts)
-    anchors = map_batches(texts.select("key", "text"), anchor, PACKED)
+    anchors = map_batches(texts.select("_key", "text"), anchor, PACKED)
     settled = keep(anchors.groupBy("bucket").applyInArrow(settle, PACKED), "repeats")
-    placed = texts.select("key", "text", F.pmod("key", F.lit(buckets)).alias("bucket"))
+    placed = texts.select("_key", "text", F.pmod("_key", F.lit(buckets)).alias("bucket"))
     fetched = placed.groupBy("bucket").cogroup(settled.where("kind = 'requests'").groupBy("bucket")).applyInArrow(fetch, PACKED)
     compared = fetched.groupBy("bucket").applyInArrow(compare, PACKED)
     return settled.where("kind = 'spans'").unionByName(compared)
@@ -234,7 +234,7 @@ def removed_bytes(table: pa.Table, spans: pa.Table, length: int) -> tuple[np.nda
     rows = unpacked(spans["data"].to_pylist(), SPAN)
     change = np.zeros(len(data) + 1, np.int32)
     if len(rows):
-        keys = table["key"].to_numpy()
+        keys = table["_key"].to_numpy()
         order = np.argsort(keys)
         begin = offsets[order[np.searchsorted(keys[order], rows["key"])]] + rows["start"]
         np.add.at(change, begin, 1)
@@ -243,16 +243,16 @@ def removed_bytes(table: pa.Table, spans: pa.Table, length: int) -> tuple[np.nda
 
 
 def with_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` with null texts as empty and a unique ``key`` in the order of ``doc_id``.
+    """``docs`` with null texts as empty and a unique ``_key`` in the order of ``doc_id``.
 
     That is ``doc_id`` itself unless it is null or repeated somewhere; then
     rows are numbered by it, those without one last and equals by their text.
     """
-    docs = docs.drop("key").withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
+    docs = docs.withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
     ids = docs.select(F.col("doc_id").cast("long").alias("id"))
     if ids.groupBy("id").count().where("count > 1 or id is null").isEmpty():
-        return docs.withColumn("key", F.col("doc_id").cast("long"))
-    return keep(docs.orderBy(F.col("doc_id").asc_nulls_last(), F.md5("text")).withColumn("key", F.monotonically_increasing_id()), "keyed")
+        return docs.withColumn("_key", F.col("doc_id").cast("long"))
+    return keep(docs.orderBy(F.col("doc_id").asc_nulls_last(), F.md5("text")).withColumn("_key", F.monotonically_increasing_id()), "keyed")
 
 
 def _over_repeats(docs: DataFrame, length: int, finish: Callable, schema) -> DataFrame:
@@ -262,8 +262,8 @@ def _over_repeats(docs: DataFrame, length: int, finish: Callable, schema) -> Dat
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = max(64, size // (16 << 20))
     spans = repeated_spans(docs, length, buckets)
-    placed = docs.withColumn("bucket", F.pmod("key", F.lit(buckets)))
-    return placed.groupBy("bucket").cogroup(spans.groupBy("bucket")).applyInArrow(finish, schema)
+    placed = docs.withColumn("_bucket", F.pmod("_key", F.lit(buckets)))
+    return placed.groupBy("_bucket").cogroup(spans.groupBy("bucket")).applyInArrow(finish, schema)
 
 
 def repeat_digests(docs: DataFrame, length: int = 100) -> DataFrame:
