@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from tidewire.llm.common import keep
 
 
-def usable(vectors: DataFrame, zero: bool) -> DataFrame:
-    """``vec_id`` and ``vector`` (doubles) of the rows that a search can compare.
+def usable(vectors: DataFrame, zero: bool, *more: str) -> DataFrame:
+    """``vec_id``, ``vector`` (doubles) and the columns ``more`` of the rows that a search can compare.
 
     Rows without an id, and vectors that are null, empty or hold null or
     non-finite components take no part, nor (unless ``zero``) do those of
     zeros alone.  Of vectors of different lengths the most frequent length
     takes part, the shortest among equally frequent ones.
     """
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"), *more)
     finite = "forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
     rows = rows.where(f"vec_id is not null and size(vector) > 0 and {finite}" + ("" if zero else " and exists(vector, x -> x != 0)"))
     most = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
