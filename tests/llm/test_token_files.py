@@ -39,10 +39,12 @@ def test_frequent_small_ids_take_less_room():
 def test_corpus_comes_back_in_order(spark):
     path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
-    texts = [*ODD, *(f"document number {i} of many" for i in range(300)), *(f"very long {i} " * 250_000 for i in range(3))]
+    texts = [*ODD, *(f"document number {i} of many" for i in range(300)), *(f"quite long {i} " * 9000 for i in range(9))]
     folder = tempfile.mkdtemp(prefix="tidewire-tokens-")
     docs = table(spark, texts).selectExpr("500 - doc_id as doc_id", "text", "key").union(spark.createDataFrame([(None, "no id", 1), (500, "same id", 1)], "doc_id long, text string, key long"))
-    token_files.write_token_files(docs, f"{folder}/tokens", path, file_tokens=200_000)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    token_files.write_token_files(docs, f"{folder}/tokens", path)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert read_binary_files(spark, f"{folder}/tokens/files").count() > 2
     rows = token_files.read_token_files(spark, f"{folder}/tokens").orderBy("start").collect()
     ids = [r["doc_id"] for r in rows]

@@ -155,7 +155,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
         for batch in batches:
             texts, doc_ids = text_column(batch), batch.column("doc_id").fill_null(NO_ID).to_numpy()
-            for lo, hi in slices(texts, 2 << 20):
+            for lo, hi in slices(texts, 24 << 20):  # each word is encoded once per slice
                 ids, n = tokenizer.encode(texts.slice(lo, hi - lo))
                 parts.append((doc_ids[lo:hi], n + 1, np.insert(ids, np.cumsum(n), end_id).astype(np.uint32)))
                 tokens += len(parts[-1][2])
