@@ -13,7 +13,6 @@ from tidewire.operators import lexicon, models, normalize
 from tidewire.plans import archive
 from tidewire.sources import broker
 from tidewire.sources.tables import read_table
-from tidewire.streaming import jobs
 
 
 def test_projection_helpers(spark):
@@ -86,19 +85,6 @@ def test_tag_pos_and_lemmatize_helpers(spark, small):
     assert sorted(map(tuple, lemmas.collect())) == sorted(map(tuple, archive.lemmatize_tokens(spark, small).collect()))
 
 
-def test_count_written_metric(spark, small):
-    import os
-    import shutil
-
-    src = tempfile.mkdtemp(prefix="tidewire-src-")
-    shutil.copy(os.path.join(small, "post_messages.parquet"), os.path.join(src, "post_messages.parquet"))
-    rows = jobs.live_archive_rows(jobs._topic_stream(spark, src, ["posts_live"]))
-    paths = jobs.StreamPaths.under(tempfile.mkdtemp(prefix="tidewire-out-"))
-    query = jobs.run_stream(jobs.count_written(rows, "saved"), paths)
-    observed = sum(p["observedMetrics"]["saved"]["rows"] for p in query.recentProgress if p.get("observedMetrics"))
-    assert observed == spark.read.parquet(paths.output).count()
-
-
 def test_cli_runs_a_job(spark, small):
     import os
 
@@ -126,7 +112,6 @@ def test_live_connectors_are_wired(spark):
 
 def test_small_operators(spark):
     from tidewire.operators import curate, stats
-    from tidewire.sources import sinks
 
     # Made-up posts.
     df = spark.createDataFrame(
@@ -141,9 +126,3 @@ def test_small_operators(spark):
     assert {r["label"]: r["count"] for r in stats.value_counts(df, "label").collect()} == {None: 1, "P": 1, "I": 2}
     with_time = records.add_ingest_time(df, at="2024-01-01 00:00:00")
     assert {str(r["ingest_time"]) for r in with_time.collect()} == {"2024-01-01 00:00:00"}
-
-    path = tempfile.mkdtemp(prefix="tidewire-compact-") + "/t"
-    sinks.write_version(spark.createDataFrame([("k", 1)], "k string, v int"), path, 0)
-    sinks.write_version(spark.createDataFrame([("k", 2)], "k string, v int"), path, 1)
-    sinks.compact(spark, path, ["k"], 1)
-    assert [tuple(r) for r in sinks.read_upserted(spark, path, ["k"]).collect()] == [("k", 2)]

@@ -6,14 +6,17 @@ import os
 import shutil
 import tempfile
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tidewire.functions.records import parse_broker_records
 from tidewire.operators import scoring
 from tidewire.plans import messages
 from tidewire.session import job_folder
+from tidewire.sources import sinks
 from tidewire.sources.tables import read_table
-from tidewire.streaming import jobs
+from tidewire.streaming import jobs, totals
 
 KEY = ["topic", "msg_partition", "msg_offset"]
 
@@ -70,9 +73,10 @@ def test_counts_equal_batch(spark, odd):
     assert got == want
 
     scored = _batch_scored(spark, base)
+    by_side = scored.groupBy("topic", "prediction").agg(F.count(F.lit(1)).alias("posts"), F.avg("score").alias("mean_score"))
     want2 = {
         (r["topic"], r["prediction"]): (r["posts"], round(r["mean_score"], 9) if r["mean_score"] is not None else None)
-        for r in jobs.stance_counts(scored).collect()
+        for r in by_side.collect()
     }
     got2 = {
         (r["topic"], r["prediction"]): (r["posts"], round(r["mean_score"], 9) if r["mean_score"] is not None else None)
@@ -90,19 +94,54 @@ def test_archive_live_posts(spark, odd):
     assert out.count() == live.select("msg_partition", "msg_offset").distinct().count()
     assert out.groupBy("doc_id").count().where("count > 1").count() == 0
     assert jobs.stream_archive_live_posts(spark, base).count() == out.count()
-    totals = f"{job_folder(spark, 'stream_archive_live_posts', base)}/saved"
-    assert jobs.saved_posts(spark, totals) == out.count()
+    archive = f"{job_folder(spark, 'stream_archive_live_posts', base)}/output"
+    assert jobs.saved_posts(spark, archive) == out.count()
 
 
-def test_running_count_ignores_redelivered_posts(spark):
-    folder = tempfile.mkdtemp(prefix="tidewire-saved-")
-    write = jobs.archive_writer(f"{folder}/archive", f"{folder}/saved")
+def test_saved_posts_ignore_redelivery_and_replays(spark):
+    archive = tempfile.mkdtemp(prefix="tidewire-saved-") + "/archive"
     batch = lambda *offsets: spark.createDataFrame([(f"d{o}", 0, o, "x") for o in offsets], "doc_id string, msg_partition int, msg_offset long, post string")
-    counts = []
+    counts = [jobs.saved_posts(spark, archive)]
     for batch_id, rows in [(0, batch(1, 2, 2)), (1, batch(2, 3, 9)), (1, batch(2, 3, 9)), (2, batch()), (3, batch(5, 1))]:
-        write(rows, batch_id)
-        counts.append(jobs.saved_posts(spark, f"{folder}/saved"))
-    assert counts == [2, 4, 4, 4, 5]
+        sinks.write_batch(rows, archive, batch_id)
+        counts.append(jobs.saved_posts(spark, archive))
+    assert counts == [0, 2, 4, 4, 4, 5]
+
+
+def test_seen_offsets_are_kept_as_ranges():
+    random = np.random.default_rng(1)
+    starts = ends = np.zeros(0, np.int64)
+    seen = set()
+    for _ in range(200):
+        offsets = np.unique(random.integers(0, 300, random.integers(0, 9)))
+        new, starts, ends = totals.add_offsets(starts, ends, offsets)
+        assert new.tolist() == [o not in seen for o in offsets.tolist()]
+        seen.update(offsets.tolist())
+        assert {o for a, b in zip(starts, ends, strict=True) for o in range(a, b)} == seen
+        assert (starts[1:] > ends[:-1]).all()
+    _, starts, ends = totals.add_offsets(starts, ends, np.arange(300))
+    assert (starts.tolist(), ends.tolist()) == ([0], [300])
+
+
+def test_totals_stay_exact_with_redelivery_over_many_batches(spark):
+    """Messages arrive in order, in pieces that repeat part of the one before."""
+    folder = tempfile.mkdtemp(prefix="tidewire-totals-")
+    paths = jobs.StreamPaths.under(tempfile.mkdtemp(prefix="tidewire-totals-out-"))
+    schema = "topic string, msg_partition int, msg_offset long, kind string, value double"
+    for piece in range(4):
+        rows = [("t", p, o, "odd" if o % 2 else "even", float(o)) for p in (0, 1) for o in range(piece * 10, piece * 10 + 15)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        query = jobs.run_stream(totals.totals_once(spark.readStream.schema(schema).parquet(folder)), paths, sink=sinks.batch_writer(paths.output), mode="update")
+        assert sum(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress[-1:]) == 2
+        got = sinks.read_newest(spark, paths.output, totals.TOTALS_KEY, spark.createDataFrame([], totals.TOTALS).schema).collect()
+        end = piece * 10 + 15
+        want = {(p, k): (len(range(k == "odd", end, 2)), float(sum(range(k == "odd", end, 2)))) for p in (0, 1) for k in ("odd", "even")}
+        assert {(r["msg_partition"], r["kind"]): (r["posts"], r["total"]) for r in got} == want
+
+
+def test_a_task_sends_each_author_once():
+    batches = [pa.RecordBatch.from_pydict({"usertag": x, "msg_offset": list(range(len(x)))}) for x in (["@a", "@b", "@a"], [], ["@b", "@c", "@c"])]
+    assert [b.to_pydict() for b in jobs.first_per_author(iter(batches))] == [{"usertag": ["@a", "@b"], "msg_offset": [0, 1]}, {"usertag": [], "msg_offset": []}, {"usertag": ["@c"], "msg_offset": [1]}]
 
 
 def test_preview_keeps_redeliveries(spark, small):
@@ -130,15 +169,14 @@ def test_quarantine_and_good_partition_records(spark, small):
 def test_model_scoring_stream_equals_batch(spark, small):
     from tidewire.operators import models
     from tidewire.plans import training
-    from tidewire.sources import sinks
 
     base = _copy_of(small)
     train, _ = training._split_frames(spark, small)
     model = models.train_stance_model(train, "sequence", training.text_settings(spark, small))
     stream = jobs.classify_stream_with_model(jobs._topic_stream(spark, base, None), model)
     paths = jobs.StreamPaths.under(tempfile.mkdtemp(prefix="tidewire-model-stream-"))
-    jobs.run_stream(stream, paths, sink=sinks.upsert_writer(paths.output, KEY))
-    got = sinks.read_upserted(spark, paths.output, KEY).select(*KEY, "score", "prediction")
+    jobs.run_stream(stream, paths, sink=sinks.batch_writer(paths.output))
+    got = sinks.read_newest(spark, paths.output, KEY, stream.schema).select(*KEY, "score", "prediction")
     batch = jobs.classify_stream_with_model(read_table(spark, base, "post_messages").dropDuplicates(KEY), model)
     want = batch.select(*KEY, "score", "prediction")
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
@@ -156,47 +194,18 @@ def test_empty_topic_gives_empty_results(spark, small):
     assert jobs.stream_archive_live_posts(spark, empty).count() == 0
 
 
-def test_replayed_version_is_read_once(spark):
-    from tidewire.sources import sinks
-
-    path = tempfile.mkdtemp(prefix="tidewire-versions-") + "/t"
-    df = spark.createDataFrame([("k1", 1), ("k2", 2)], "k string, v int")
-    sinks.write_version(df, path, 0)
-    sinks.write_version(df, path, 0)
-    sinks.write_version(spark.createDataFrame([("k1", 5)], "k string, v int"), path, 1)
-    assert sorted(map(tuple, sinks.read_versions(spark, path).select("k", "v").collect())) == [("k1", 1), ("k1", 5), ("k2", 2)]
-    assert sorted(map(tuple, sinks.read_upserted(spark, path, ["k"]).select("k", "v").collect())) == [("k1", 5), ("k2", 2)]
-
-
-def test_half_written_attempt_is_not_read(spark):
-    from tidewire.sources import sinks
-
-    path = tempfile.mkdtemp(prefix="tidewire-half-") + "/t"
-    df = spark.createDataFrame([(f"k{i}", i) for i in range(20)], "k string, v int").repartition(4)
-    sinks.write_version(df, path, 0)
-    # An attempt whose name sorts first holds one file of four and no mark that it was finished.
-    whole = os.path.join(path, "version=0", os.listdir(os.path.join(path, "version=0"))[0])
-    half = os.path.join(path, "version=0", "attempt=a0")
-    os.mkdir(half)
-    part = sorted(f for f in os.listdir(whole) if f.endswith(".parquet"))[0]
-    shutil.copy(os.path.join(whole, part), half)
-    assert sinks.read_versions(spark, path).count() == 20
-    assert sinks.read_upserted(spark, path, ["k"]).count() == 20
-
-
-def test_compaction_keeps_the_newest_rows(spark):
-    from tidewire.sources import sinks
-
-    path = tempfile.mkdtemp(prefix="tidewire-merge-") + "/t"
-    write = sinks.upsert_writer(path, ["k"], compact_every=3)
-    want = {}
-    for batch_id in range(8):
-        rows = [(None if k == 0 else f"k{k}", batch_id) for k in range(batch_id % 4, 5)]
-        want.update(rows)
-        write(spark.createDataFrame(rows, "k string, v int"), batch_id)
-        got = sinks.read_upserted(spark, path, ["k"]).collect()
-        assert len(got) == len(want) and {r["k"]: r["v"] for r in got} == want
-    assert sorted(f for f in os.listdir(path) if f.startswith("merged")) == ["merged=2", "merged=5"]
+def test_replayed_batch_replaces_its_rows(spark):
+    path = tempfile.mkdtemp(prefix="tidewire-batches-") + "/t"
+    rows = lambda *rows: spark.createDataFrame(list(rows), "k string, v int")
+    read = lambda: sorted(map(tuple, sinks.read_newest(spark, path, ["k"], rows().schema).collect()), key=repr)
+    assert read() == []
+    sinks.write_batch(rows(), path, 0)
+    assert read() == []
+    sinks.write_batch(rows(("k1", 1), ("k2", 2), (None, 3)), path, 1)
+    sinks.write_batch(rows(("k1", 5)).repartition(3), path, 2)
+    sinks.write_batch(rows(("k1", 1), ("k2", 2), (None, 3)), path, 1)
+    assert read() == sorted([("k1", 5), ("k2", 2), (None, 3)], key=repr)
+    assert spark.read.parquet(path).count() == 4
 
 
 def test_folder_table_streams_like_a_file(spark, odd):
@@ -250,19 +259,10 @@ def test_resume_after_stop_on_new_files(spark, odd):
     assert sorted(map(tuple, after)) == want
 
 
-def test_bounded_state_variants(spark, small):
-    from tidewire.sources import sinks
-
+def test_authors_within_a_delay(spark, small):
     base = _copy_of(small)
     paths = jobs.StreamPaths.under(tempfile.mkdtemp(prefix="tidewire-bounded-"))
     admitted = jobs.dedup_authors_stream(jobs._topic_stream(spark, base, ["posts_live"]), delay="365 days")
     jobs.run_stream(admitted.select("usertag", "msg_partition", "msg_offset"), paths)
     rows = spark.read.parquet(paths.output).collect()
     assert len(rows) == len({r["usertag"] for r in rows}) > 0
-
-    counts = jobs.saved_counts(jobs._topic_stream(spark, base, None), delay="365 days")
-    paths2 = jobs.StreamPaths.under(tempfile.mkdtemp(prefix="tidewire-bounded-"))
-    jobs.run_stream(counts, paths2, sink=sinks.upsert_writer(paths2.output, ["topic"]), mode="update")
-    got = {r["topic"]: (r["saved"], r["rejected"]) for r in sinks.read_upserted(spark, paths2.output, ["topic"]).collect()}
-    exact = {r["topic"]: (r["saved"], r["rejected"]) for r in jobs.stream_count_saved(spark, base).collect()}
-    assert got == exact

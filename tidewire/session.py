@@ -18,7 +18,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Part of every job folder's identity: a change to how jobs lay out their
 # sinks and checkpoints starts new folders instead of resuming old ones.
-OUTPUT_LAYOUT = "4"
+OUTPUT_LAYOUT = "5"
 
 
 def checkpoint_root(spark: SparkSession) -> str:

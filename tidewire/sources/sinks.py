@@ -1,17 +1,9 @@
 """Keyed sinks: the post archive and the search index.
 
-Without a table format that supports MERGE, an upsert table is kept as an
-append-only set of versions: every write lands in its own folder
-``<path>/version=<n>/attempt=<id>/`` and readers keep the newest version of
-each key.  A micro-batch that is replayed after a failure writes the same rows
-under the same version in a new attempt folder.  Readers take one attempt of
-each version, and only one that Spark marked as finished, so neither a replay
-nor a half-written attempt changes what they see.
-
-``compact`` merges the versions so far into ``<path>/merged=<n>/``; readers
-then start from the newest merged folder and add the versions after it.
-Nothing is ever deleted: folders up to the newest merged one are no longer
-read and can be removed by whoever looks after the storage.
+A stream writes each micro-batch as a partition of its own, ``batch=<id>``, of
+a Parquet table.  A micro-batch that runs again after a failure overwrites
+that partition, so a replay changes nothing.  Readers take the newest row of
+each key with one grouped aggregate.
 
 The live search index uses the Elasticsearch connector with the document id
 mapped to the key, which gives the same upsert semantics.
@@ -22,69 +14,25 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-# How many micro-batches a stream writes before it merges its versions.
-COMPACT_EVERY = 100
-
 # What Spark says of a folder that is missing or has no data files yet.
 _NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
-def _attempt() -> str:
-    # The letter prefix keeps partition discovery from reading the id as a number.
-    return f"attempt=a{uuid.uuid4().hex}"
-
-
-def write_version(df: DataFrame, path: str, version: int) -> None:
-    """Write ``df`` as version ``version`` of the table at ``path``, in a new attempt folder."""
-    df.write.parquet(f"{path}/version={int(version)}/{_attempt()}")
-
-
-def _finished(spark: SparkSession, path: str, kind: str) -> dict[int, str]:
-    """The first finished attempt folder of each ``version`` or ``merged`` number at ``path``."""
-    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{kind}=*/attempt=*/_SUCCESS")
-    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
-    folders: dict[int, str] = {}
-    for folder in sorted(mark.getPath().getParent().toString() for mark in found):
-        folders.setdefault(int(folder.split("/")[-2].partition("=")[2]), folder)
-    return folders
-
-
-def _read_folders(spark: SparkSession, path: str, folders: Sequence[str], schema: T.StructType | None) -> DataFrame:
-    """The rows of some version folders, with their ``version``."""
-    if folders:
-        return spark.read.option("basePath", path).parquet(*folders).drop("attempt")
-    if schema is None:
-        raise FileNotFoundError(f"nothing has been written to {path}")
-    return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("version", T.LongType())]))
-
-
-def read_versions(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Every row written to a versioned table, taking one finished attempt of each version.
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write ``df`` as partition ``batch_id`` of the table at ``path``, in place of what an earlier attempt left there."""
+    out = df.withColumn("batch", F.lit(int(batch_id)).cast("long")).write.partitionBy("batch")
+    out.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
-    For append-only outputs (such as a preview of every delivered record): a
-    replayed batch's second attempt is ignored instead of doubling its rows.
-    """
-    return _read_folders(spark, path, list(_finished(spark, path, "version").values()), schema)
-
-
-def upsert_writer(path: str, keys: Sequence[str], compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that upserts each micro-batch, versioned by batch id, and compacts now and then."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, path, batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            compact(batch.sparkSession, path, keys, batch_id)
-
-    return write
+def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes each micro-batch to the table at ``path``."""
+    return lambda batch, batch_id: write_batch(batch, path, batch_id)
 
 
 def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
@@ -103,41 +51,12 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.createDataFrame([], schema) if existing is None else existing
 
 
-def read_upserted(
-    spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType | None = None, upto: int | None = None
-) -> DataFrame:
-    """The current rows of an upsert table: the newest version of each key.
-
-    Only the versions after the last compaction are grouped; merged rows are
-    read as they are, less those with a newer version.  ``schema`` (without
-    the version column) gives the columns of a table that no batch has written
-    yet.  ``upto`` gives the table as it was after that version.
-    """
-    within = lambda folders: {n: f for n, f in folders.items() if upto is None or n <= upto}
-    merged = within(_finished(spark, path, "merged"))
-    base = max(merged, default=None)
-    newer = [f for n, f in within(_finished(spark, path, "version")).items() if base is None or n > base]
-    if base is not None and not newer:
-        return spark.read.parquet(merged[base])
-    raw = _read_folders(spark, path, newer, schema)
-    values = [c for c in raw.columns if c not in (*keys, "version")]
+def read_newest(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+    """The newest row of each key in a table of micro-batches; ``schema`` gives the columns of one that has none yet."""
+    rows = read_or_empty(spark, path, T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))
+    values = [c for c in rows.columns if c not in (*keys, "batch")]
     # A grouped max_by combines on the map side, so hot keys cost one partial row per task.
-    latest = raw.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("version")).alias("_v")).select(*keys, "_v.*")
-    if base is None:
-        return latest
-    old, new = spark.read.parquet(merged[base]), latest.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
-    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys])
-    return old.join(new, same, "left_anti").unionByName(latest)
-
-
-def compact(spark: SparkSession, path: str, keys: Sequence[str], upto: int) -> None:
-    """Merge the versions up to ``upto`` of the upsert table at ``path``; later reads start from the result."""
-    read_upserted(spark, path, keys, upto=upto).write.parquet(f"{path}/merged={int(upto)}/{_attempt()}")
-
-
-def backfill_version() -> int:
-    """A version for batch writes that sorts after every earlier write."""
-    return int(time.time() * 1000)
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_v")).select(*keys, "_v.*")
 
 
 def write_search_index(
@@ -145,14 +64,14 @@ def write_search_index(
     index: str,
     id_col: str = "doc_id",
     kind: str = "files",
-    version: int | None = None,
+    batch_id: int | None = None,
     options: dict[str, str] | None = None,
 ) -> None:
     """Upsert scored posts into a search index under their ``id_col``.
 
     ``kind="elasticsearch"`` writes through the Elasticsearch connector with
-    ``es.mapping.id``; ``kind="files"`` upserts into the versioned table at
-    ``index``.
+    ``es.mapping.id``; ``kind="files"`` writes one more batch of the table at
+    ``index``, which by default is newer than all before it.
     """
     if kind == "elasticsearch":
         writer = (
@@ -164,7 +83,7 @@ def write_search_index(
             writer = writer.option(k, v)
         writer.mode("append").save(index)
     elif kind == "files":
-        write_version(df, index, backfill_version() if version is None else version)
+        write_batch(df, index, int(time.time() * 1000) if batch_id is None else batch_id)
     else:
         raise ValueError(f"unknown index kind {kind!r}")
 

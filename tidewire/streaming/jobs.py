@@ -5,8 +5,8 @@ functions as the batch jobs, and writes to a sink that makes replays
 harmless:
 
 * keyed results (the search index, the archive, running counts) go through
-  ``foreachBatch`` into an upsert table, versioned by batch id, so a
-  re-executed micro-batch rewrites the same documents;
+  ``foreachBatch`` into a table with one partition per micro-batch, which a
+  re-executed micro-batch overwrites;
 * append-only results use Spark's file sink, which commits each batch once
   through its metadata log.
 
@@ -16,9 +16,10 @@ and input, so a stopped job resumes where it left off.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +30,7 @@ from tidewire.session import job_folder
 from tidewire.sources import sinks
 from tidewire.sources.broker import read_post_stream
 from tidewire.sources.tables import read_table, spread_over_cores
+from tidewire.streaming.totals import TOTALS_KEY, totals_once
 
 RECORD_KEY = ["topic", "msg_partition", "msg_offset"]
 
@@ -84,11 +86,6 @@ def run_stream(
     return query
 
 
-def resume_stream(df: DataFrame, paths: StreamPaths, **kwargs) -> StreamingQuery:
-    """Run a job again on the same checkpoint: only input not yet committed is processed."""
-    return run_stream(df, paths, **kwargs)
-
-
 def _topic_stream(spark: SparkSession, base: str, topics: Sequence[str] | None) -> DataFrame:
     """Broker records of the ``post_messages`` table of a folder, read as a file stream from the earliest file.
 
@@ -152,12 +149,10 @@ def index_writer(
     topic with few partitions) is spread over all cores first, because
     cleaning is CPU-bound; a batch that is already split is not shuffled.
     """
-    to_files = sinks.upsert_writer(index, ["doc_id", *RECORD_KEY])
-
     def write(batch: DataFrame, batch_id: int) -> None:
         scored = classify(spread_over_cores(batch))
         if kind == "files":
-            to_files(scored, batch_id)
+            sinks.write_batch(scored, index, batch_id)
         else:
             sinks.write_search_index(scored, index, "doc_id", kind, options=options)
 
@@ -173,7 +168,7 @@ INDEX_SCHEMA = (
 def read_index(spark: SparkSession, index: str) -> DataFrame:
     """The documents of a search index kept in files, one per message."""
     schema = spark.createDataFrame([], INDEX_SCHEMA).schema
-    return sinks.read_upserted(spark, index, ["doc_id", *RECORD_KEY], schema).select(*schema.names)
+    return sinks.read_newest(spark, index, ["doc_id", *RECORD_KEY], schema).select(*schema.names)
 
 
 def stream_score_posts_to_index(spark: SparkSession, base: str) -> DataFrame:
@@ -192,7 +187,7 @@ def preview_sink(output: str, rows: int = 20) -> Callable[[DataFrame, int], None
         batch.persist()
         try:
             batch.show(rows, truncate=False)
-            sinks.write_version(batch, output, batch_id)
+            sinks.write_batch(batch, output, batch_id)
         finally:
             batch.unpersist()
 
@@ -209,7 +204,7 @@ def preview_post_stream(spark: SparkSession, base: str, interval: str = "10 seco
     parsed = parse_broker_records(_topic_stream(spark, base, ["posts_replay"])).where(~F.col("corrupt"))
     preview = parsed.select("msg_partition", "msg_offset", "usertag", "text", "time_date", "label")
     run_stream(preview, paths, sink=preview_sink(paths.output), mode="update", trigger={"processingTime": interval})
-    return sinks.read_versions(spark, paths.output, preview.schema).drop("version")
+    return sinks.read_or_empty(spark, paths.output, preview.schema).select(preview.columns)
 
 
 def live_archive_rows(records: DataFrame) -> DataFrame:
@@ -230,62 +225,47 @@ def live_archive_rows(records: DataFrame) -> DataFrame:
 ARCHIVE_KEY = ["doc_id", "msg_partition", "msg_offset"]
 
 
-def archive_writer(archive: str, totals: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that merges posts into ``archive`` and keeps their running count in ``totals``.
-
-    A redelivered message is no new post.  Whether the archive already has a
-    message is looked up only among the offsets that the micro-batch spans,
-    which Parquet finds by its statistics, so no state grows with the archive.
-    """
-    to_archive = sinks.upsert_writer(archive, ARCHIVE_KEY)
-    to_totals = sinks.upsert_writer(totals, ["what"])
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        to_archive(batch, batch_id)
-        stored = sinks.read_versions(spark, archive).where(F.col("version") == batch_id).select(*ARCHIVE_KEY)
-        first, last = stored.agg(F.min("msg_offset"), F.max("msg_offset")).first()
-        earlier = sinks.read_upserted(spark, archive, ARCHIVE_KEY, batch.schema, upto=batch_id - 1)
-        earlier = earlier.where(F.col("msg_offset").between(first, last))
-        new = stored.distinct().join(earlier, ARCHIVE_KEY, "left_anti").count()
-        before = saved_posts(spark, totals, upto=batch_id - 1)
-        to_totals(spark.createDataFrame([("saved", before + new)], "what string, posts long"), batch_id)
-
-    return write
-
-
-def saved_posts(spark: SparkSession, totals: str, upto: int | None = None) -> int:
-    """The running count of archived posts that ``archive_writer`` keeps in ``totals``."""
-    schema = spark.createDataFrame([], "what string, posts long").schema
-    row = sinks.read_upserted(spark, totals, ["what"], schema, upto).first()
-    return row["posts"] if row else 0
+def saved_posts(spark: SparkSession, archive: str) -> int:
+    """How many posts a streamed archive holds by now; a redelivered message is no new post."""
+    existing = sinks.read_existing(spark, archive)
+    return existing.select(*ARCHIVE_KEY).distinct().count() if existing else 0
 
 
 def stream_archive_live_posts(spark: SparkSession, base: str) -> DataFrame:
-    """Merge live-topic messages into the archive by doc_id; returns the archive.
-
-    The running count of saved posts is kept beside it (``saved_posts``).
-    """
-    folder = job_folder(spark, "stream_archive_live_posts", base)
-    paths = StreamPaths.under(folder)
+    """Merge live-topic messages into the archive by doc_id; returns the archive."""
+    paths = StreamPaths.under(job_folder(spark, "stream_archive_live_posts", base))
     rows = live_archive_rows(_topic_stream(spark, base, ["posts_live"]))
-    run_stream(rows, paths, sink=archive_writer(paths.output, f"{folder}/saved"))
-    return sinks.read_upserted(spark, paths.output, ARCHIVE_KEY, rows.schema).select(
+    run_stream(rows, paths, sink=sinks.batch_writer(paths.output))
+    return sinks.read_newest(spark, paths.output, ARCHIVE_KEY, rows.schema).select(
         "doc_id", "msg_partition", "msg_offset", "post", "label", "usertag", "time_date", "saved_at"
     )
 
 
+def first_per_author(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first record of each ``usertag`` that a task holds."""
+    seen: set[str] = set()
+    for batch in batches:
+        authors = batch.column("usertag").to_pandas()
+        new = ~(authors.duplicated() | authors.isin(seen))
+        seen.update(authors[new])
+        yield batch.filter(pa.array(new))
+
+
 def dedup_authors_stream(records: DataFrame, delay: str | None = None) -> DataFrame:
     """Admit each author once: later records of a known author are dropped.
 
-    Without ``delay`` the state keeps every author seen.  With a delay,
-    ``dropDuplicatesWithinWatermark`` on the record time bounds the state,
-    and an author may be admitted again once the delay has passed.
+    Each task first drops the repeats that it holds, so an author who floods
+    the topic sends one row per task to the state.  Without ``delay`` the
+    state keeps every author seen.  With a delay,
+    ``dropDuplicatesWithinWatermark`` on the record time bounds the state, and
+    an author may be admitted again once the delay has passed.
     """
     parsed = parse_broker_records(records).where(~F.col("corrupt") & F.col("usertag").isNotNull())
+    slim = parsed.select("usertag", "msg_partition", "msg_offset", "msg_time")
+    first = slim.mapInArrow(first_per_author, slim.schema)
     if delay is None:
-        return parsed.dropDuplicates(["usertag"])
-    return parsed.withWatermark("msg_time", delay).dropDuplicatesWithinWatermark(["usertag"])
+        return first.dropDuplicates(["usertag"])
+    return first.withWatermark("msg_time", delay).dropDuplicatesWithinWatermark(["usertag"])
 
 
 def stream_dedup_authors(spark: SparkSession, base: str) -> DataFrame:
@@ -298,57 +278,39 @@ def stream_dedup_authors(spark: SparkSession, base: str) -> DataFrame:
     return sinks.read_or_empty(spark, paths.output, admitted.schema)
 
 
-def distinct_records(records: DataFrame, delay: str | None = None) -> DataFrame:
-    """Drop redelivered copies of a record (same topic, partition and offset).
-
-    Exact by default, with one state entry per record key.  With ``delay``,
-    the broker time bounds the state: copies arriving within the delay are
-    dropped and older keys are evicted.
-    """
-    if delay is None:
-        return records.dropDuplicates(RECORD_KEY)
-    return records.withWatermark("msg_time", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
-
-
-def saved_counts(records: DataFrame, delay: str | None = None) -> DataFrame:
-    """Running counts per topic of distinct records saved (a JSON object) and rejected."""
-    parsed = parse_broker_records(distinct_records(records, delay))
-    observed = parsed.observe(
-        "saved_per_batch",
-        F.count(F.when(~F.col("corrupt"), 1)).alias("saved"),
-        F.count(F.when(F.col("corrupt"), 1)).alias("rejected"),
-    )
-    return observed.groupBy("topic").agg(
-        F.count(F.when(~F.col("corrupt"), 1)).cast("long").alias("saved"),
-        F.count(F.when(F.col("corrupt"), 1)).cast("long").alias("rejected"),
-    )
+def saved_counts(records: DataFrame) -> DataFrame:
+    """Running counts per topic and partition of records saved (a JSON object) and rejected, as kinds of ``totals_once``."""
+    parsed = parse_broker_records(records)
+    kind = F.when(F.col("corrupt"), "rejected").otherwise("saved")
+    new = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("new")).otherwise(0)).alias(kind)
+    return totals_once(parsed.select(*RECORD_KEY, kind.alias("kind"), F.lit(0.0).alias("value"))).observe("saved_per_batch", new("saved"), new("rejected"))
 
 
 def stream_count_saved(spark: SparkSession, base: str) -> DataFrame:
     """Running count of saved and rejected records per topic; returns the latest counts."""
     paths = StreamPaths.under(job_folder(spark, "stream_count_saved", base))
     counts = saved_counts(_topic_stream(spark, base, None))
-    run_stream(counts, paths, sink=sinks.upsert_writer(paths.output, ["topic"]), mode="update")
-    return sinks.read_upserted(spark, paths.output, ["topic"], counts.schema).select("topic", "saved", "rejected")
+    run_stream(counts, paths, sink=sinks.batch_writer(paths.output), mode="update")
+    latest = sinks.read_newest(spark, paths.output, TOTALS_KEY, counts.schema)
+    of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("posts")).otherwise(0)).alias(kind)
+    return latest.groupBy("topic").agg(of("saved"), of("rejected"))
 
 
 def stance_counts(scored: DataFrame) -> DataFrame:
-    """Posts and mean score per (topic, prediction); null prediction is its own group."""
-    return scored.groupBy("topic", "prediction").agg(
-        F.count(F.lit(1)).cast("long").alias("posts"), F.avg("score").alias("mean_score")
-    )
+    """Running count and sum of scores per topic, partition and prediction, as kinds of ``totals_once``."""
+    kind = F.coalesce(F.col("prediction").cast("string"), F.lit("none"))
+    return totals_once(scored.select(*RECORD_KEY, kind.alias("kind"), F.coalesce("score", F.lit(0.0)).alias("value")))
 
 
 def stream_stance_counts(spark: SparkSession, base: str) -> DataFrame:
     """Live dashboard numbers: distinct scored posts per topic and side; returns the latest counts."""
     paths = StreamPaths.under(job_folder(spark, "stream_stance_counts", base))
-    records = distinct_records(_topic_stream(spark, base, None))
-    scored = classify_stream(records, read_table(spark, base, "stance_weights"))
-    counts = stance_counts(scored)
-    run_stream(counts, paths, sink=sinks.upsert_writer(paths.output, ["topic", "prediction"]), mode="update")
-    return sinks.read_upserted(spark, paths.output, ["topic", "prediction"], counts.schema).select(
-        "topic", F.col("prediction").cast("int"), "posts", "mean_score"
-    )
+    counts = stance_counts(classify_stream(_topic_stream(spark, base, None), read_table(spark, base, "stance_weights")))
+    run_stream(counts, paths, sink=sinks.batch_writer(paths.output), mode="update")
+    latest = sinks.read_newest(spark, paths.output, TOTALS_KEY, counts.schema)
+    latest = latest.withColumn("prediction", F.when(F.col("kind") != "none", F.col("kind").cast("int")))
+    mean = F.when(F.col("prediction").isNotNull(), F.sum("total") / F.sum("posts"))
+    return latest.groupBy("topic", "prediction").agg(F.sum("posts").alias("posts"), mean.alias("mean_score"))
 
 
 def stance_windows(scored: DataFrame, delay: str = "200 days") -> DataFrame:
@@ -363,8 +325,8 @@ def stream_stance_windows(spark: SparkSession, base: str) -> DataFrame:
     """Live trend line: streamed posts per side in 10-minute windows of post time; returns the latest counts."""
     paths = StreamPaths.under(job_folder(spark, "stream_stance_windows", base))
     counts = stance_windows(classify_stream(_topic_stream(spark, base, None), read_table(spark, base, "stance_weights")))
-    run_stream(counts, paths, sink=sinks.upsert_writer(paths.output, ["window_start", "prediction"]), mode="update")
-    return sinks.read_upserted(spark, paths.output, ["window_start", "prediction"], counts.schema).select("window_start", "prediction", "posts")
+    run_stream(counts, paths, sink=sinks.batch_writer(paths.output), mode="update")
+    return sinks.read_newest(spark, paths.output, ["window_start", "prediction"], counts.schema).select("window_start", "prediction", "posts")
 
 
 def rescore_archive_to_index(spark: SparkSession, base: str, index: str | None = None) -> DataFrame:
@@ -379,28 +341,6 @@ def rescore_archive_to_index(spark: SparkSession, base: str, index: str | None =
     )
     target = index or f"{job_folder(spark, 'rescore_archive_to_index', base)}/index"
     sinks.write_search_index(docs, target, kind="files")
-    return sinks.read_upserted(spark, target, ["doc_id"]).select(
+    return sinks.read_newest(spark, target, ["doc_id"], docs.schema).select(
         "doc_id", "usertag", "post", "time_date", "label", "score", "prediction"
     )
-
-
-def count_written(df: DataFrame, name: str = "written") -> DataFrame:
-    """Publish the row count of every micro-batch as observed metric ``name``.
-
-    The counts appear in ``StreamingQuery.lastProgress["observedMetrics"]``;
-    summing them over progress reports gives the running total.
-    """
-    return df.observe(name, F.count(F.lit(1)).alias("rows"))
-
-
-def preview_stream(df: DataFrame, checkpoint: str, interval: str = "10 seconds", rows: int = 20) -> StreamingQuery:
-    """Print parsed records to the console every ``interval``; returns the running query."""
-    return (
-        df.writeStream.outputMode("update")
-        .format("console")
-        .option("truncate", "false")
-        .option("numRows", str(rows))
-        .option("checkpointLocation", checkpoint)
-        .trigger(processingTime=interval)
-        .start()
-    )
