@@ -138,3 +138,18 @@ def test_quarantine(spark, odd):
     assert bad.groupBy("topic", "msg_partition", "msg_offset").count().where("count > 1").count() == 0
     reasons = {r["reason"] for r in bad.select("reason").distinct().collect()}
     assert reasons <= {"corrupt", "no_text", "no_time"}
+
+
+def test_text_after_a_closing_bracket_is_corrupt(spark):
+    values = ['{"post":"a"}', ' {"post":"a]"} ', '{"post":"a"}] junk', '{"post":"a"}]', '{"post":"a"},{}', '{"post":"a"},', '{"post":"a"}]}', '[{"post":"a"}]', "{}"]
+    df = spark.createDataFrame(list(enumerate(values)), "i int, v string")
+    rows = df.select("i", parse_post_json(F.col("v")).alias("p")).orderBy("i").collect()
+    assert [r["p"]["corrupt"] for r in rows] == [False, False, True, True, True, True, True, True, False]
+    assert rows[1]["p"]["text"] == "a]" and rows[2]["p"]["text"] is None
+
+
+def test_export_records_are_numbered_over_files(spark, odd):
+    rows = export_jobs.numbered_records(spark, odd, "labelled").orderBy("seq").collect()
+    kept = export_jobs.read_export_skip_bad(spark, odd, "labelled").orderBy("file_name", "record_no").collect()
+    assert [r["seq"] for r in rows] == list(range(1, len(kept) + 1))
+    assert [(r["file_name"], r["record_no"], r["post"]) for r in rows] == [(r["file_name"], r["record_no"], r["post"]) for r in kept]

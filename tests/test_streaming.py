@@ -161,9 +161,12 @@ def test_rescore_replaces_documents(spark, small):
 
 
 def test_quarantine_and_good_partition_records(spark, small):
-    good, bad = messages.split_good_bad(read_table(spark, small, "post_messages"))
+    folder = tempfile.mkdtemp(prefix="tidewire-quarantine-") + "/checked"
+    bad = messages.quarantine_bad_messages(spark, small, folder)
     total = read_table(spark, small, "post_messages").select(*KEY).distinct().count()
-    assert good.count() + bad.count() == total
+    good = spark.read.parquet(folder).where("not quarantined")
+    assert good.count() + bad.count() == total and bad.count() > 0
+    assert good.where("reason is not null or text is null or time_date is null or raw_value is not null").isEmpty()
 
 
 def test_model_scoring_stream_equals_batch(spark, small):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewire.functions.records import encode_post_json
 from tidewire.operators import dataset, stats
-from tidewire.session import job_folder
+from tidewire.session import cut_lineage, job_folder
 from tidewire.sources import exports
 from tidewire.sources.broker import publish_messages
 from tidewire.sources.sinks import fresh_folder
@@ -25,7 +25,7 @@ def export_files(spark: SparkSession, base: str, dataset_name: str | None = None
 
 def read_export_csv(spark: SparkSession, base: str) -> DataFrame:
     """Every record of every export file, padded or cut to seven fields, with its true width."""
-    return exports.parse_export_files(export_files(spark, base))
+    return exports.parse_export_files(export_files(spark, base)).drop("position")
 
 
 def read_export_skip_bad(spark: SparkSession, base: str, dataset_name: str | None = None) -> DataFrame:
@@ -55,17 +55,15 @@ def export_error_flags(spark: SparkSession, base: str) -> DataFrame:
 def numbered_records(spark: SparkSession, base: str, dataset_name: str) -> DataFrame:
     """Records of one export set numbered ``seq`` 1..n by file name, then record number.
 
-    Only the numbers of the skipped records and one count per file move; the
-    records themselves stay where they were parsed.
+    Records with too many fields are left out.  Each file is parsed once: the
+    parser numbers its records, and one count per file then says how many
+    records lie before it.
     """
-    records = exports.parse_export_files(export_files(spark, base, dataset_name))
-    wide = F.col("field_count") > len(exports.EXPORT_FIELDS)
-    skipped = F.sort_array(F.collect_list(F.when(wide, F.col("record_no"))))
-    files = records.groupBy("file_name").agg(F.count(F.when(~wide, 1)).alias("_n"), skipped.alias("_skipped"))
-    files = files.withColumn("_before", F.sum("_n").over(Window.orderBy("file_name")) - F.col("_n")).drop("_n")
-    rows = exports.skip_wide_records(records).select(*RECORD_COLUMNS).join(files, "file_name")
-    earlier = F.size(F.filter("_skipped", lambda n: n < F.col("record_no")))
-    return rows.withColumn("seq", F.col("_before") + F.col("record_no") - earlier).drop("_before", "_skipped")
+    records = exports.parse_export_files(export_files(spark, base, dataset_name)).where(F.col("position").isNotNull())
+    records = cut_lineage(records.select(*RECORD_COLUMNS, "position"))
+    files = records.groupBy("file_name").agg(F.max("position").alias("_n"))
+    files = files.select("file_name", (F.sum("_n").over(Window.orderBy("file_name")) - F.col("_n")).alias("_before"))
+    return records.join(files, "file_name").select(*RECORD_COLUMNS, (F.col("_before") + F.col("position")).alias("seq"))
 
 
 def slice_posts(spark: SparkSession, base: str, first: int = 2, last: int | None = None) -> DataFrame:
@@ -125,7 +123,7 @@ def replay_export_to_topic(
     spark: SparkSession, base: str, kind: str = "files", target: str | None = None, topic: str = "posts_replay"
 ) -> DataFrame:
     """Publish the unlabelled exports to the replay topic, one message per record; returns the messages."""
-    messages = replay_messages(spark, base)
+    messages = cut_lineage(replay_messages(spark, base))
     sink = target or fresh_folder(job_folder(spark, "replay_export_to_topic", base))
     publish_messages(messages, topic, kind, sink)
     return messages

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.functions.records import encode_post_json, parse_broker_records
-from tidewire.session import job_folder
+from tidewire.session import cut_lineage, job_folder
 from tidewire.sources.broker import publish_messages
 from tidewire.sources.sinks import fresh_folder, store_count
 from tidewire.sources.tables import read_table
@@ -33,24 +33,26 @@ def bad_reason() -> Column:
     )
 
 
-def split_good_bad(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parsed, deduplicated records split into posts and quarantined records with a reason.
+def checked_messages(records: DataFrame) -> DataFrame:
+    """Parsed records, each once, with the ``reason`` why one cannot become a post.
 
     Redelivered copies are identical rows, so one row per record key is kept.
     """
-    parsed = parse_broker_records(records.dropDuplicates(RECORD_KEY)).withColumn("reason", bad_reason())
-    good = parsed.where(F.col("reason").isNull()).drop("reason", "corrupt", "raw_value")
-    bad = parsed.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "reason", "raw_value")
-    return good, bad
+    return parse_broker_records(records.dropDuplicates(RECORD_KEY)).withColumn("reason", bad_reason())
 
 
 def quarantine_bad_messages(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Write good records and quarantined bad records side by side; return the quarantine."""
-    good, bad = split_good_bad(post_messages(spark, base))
+    """Store all records in one pass, posts apart from what cannot become one; returns the latter.
+
+    The table has a partition ``quarantined=false`` with the posts and one
+    ``quarantined=true`` with the bad records as they were sent.
+    """
+    checked = checked_messages(post_messages(spark, base)).withColumn("quarantined", F.col("reason").isNotNull())
+    checked = checked.withColumn("raw_value", F.when(F.col("quarantined"), F.col("raw_value"))).drop("corrupt")
     folder = out or fresh_folder(job_folder(spark, "quarantine_bad_messages", base))
-    good.write.parquet(f"{folder}/posts")
-    bad.write.parquet(f"{folder}/quarantine")
-    return spark.read.parquet(f"{folder}/quarantine")
+    checked.write.partitionBy("quarantined").parquet(folder)
+    stored = spark.read.schema(checked.schema).parquet(folder)
+    return stored.where("quarantined").select(*RECORD_KEY, "reason", "raw_value")
 
 
 def archive_messages(spark: SparkSession, base: str) -> DataFrame:
@@ -67,7 +69,7 @@ def publish_archive_to_topic(
 
     The number of messages written is kept in the run's folder (``report``).
     """
-    messages = archive_messages(spark, base)
+    messages = cut_lineage(archive_messages(spark, base))
     folder = fresh_folder(job_folder(spark, "publish_archive_to_topic", base))
     store_count(spark, folder, topic, publish_messages(messages, topic, kind, target or f"{folder}/{topic}"))
     return messages

@@ -110,6 +110,7 @@ def publish_messages(
 
     ``kind="kafka"`` writes through Spark's Kafka sink to the brokers in
     ``target``; ``kind="files"`` appends record rows under folder ``target``.
+    ``messages`` is read twice, to send and to count them, so pass a stored table.
     """
     out = messages.select(F.col("msg_value").cast("binary").alias("value"))
     if kind == "kafka":

@@ -33,6 +33,7 @@ RECORD_SCHEMA = T.StructType(
         T.StructField("record_no", T.IntegerType()),
         *[T.StructField(f, T.StringType()) for f in EXPORT_FIELDS],
         T.StructField("field_count", T.IntegerType()),
+        T.StructField("position", T.IntegerType()),
     ]
 )
 
@@ -53,10 +54,12 @@ def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 continue
             reader = csv.reader(io.StringIO(content, newline=""), strict=False)
             next(reader, None)  # the header line
+            position = 0
             for number, record in enumerate(reader, start=1):
                 fields = [v if v != "" else None for v in record[:width]]
                 fields += [None] * (width - len(fields))
-                rows.append([name, number, *fields, len(record)])
+                position += len(record) <= width
+                rows.append([name, number, *fields, len(record), position if len(record) <= width else None])
                 if len(rows) >= _CHUNK_ROWS:
                     yield pd.DataFrame(rows, columns=columns)
                     rows = []
@@ -70,7 +73,8 @@ def parse_export_files(files: DataFrame) -> DataFrame:
     ``record_no`` counts records after the header from 1.  Fields map by
     position to ``EXPORT_FIELDS``; an empty field is null and other values are
     kept as written.  Short records are padded with nulls, fields past the
-    seventh are dropped and ``field_count`` keeps the true width.
+    seventh are dropped and ``field_count`` keeps the true width.  ``position``
+    counts the records that are not too wide, for which it is null.
     """
     return files.select("file_name", "content").mapInPandas(_parse_files, RECORD_SCHEMA)
 
@@ -81,7 +85,7 @@ def skip_wide_records(records: DataFrame) -> DataFrame:
     ``skipped_per_file`` reports how many records each file loses.
     """
     wide = F.col("field_count") > len(EXPORT_FIELDS)
-    return records.where(~wide).drop("field_count")
+    return records.where(~wide).drop("field_count", "position")
 
 
 def skipped_per_file(records: DataFrame) -> DataFrame:
