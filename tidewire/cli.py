@@ -86,6 +86,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_stance_windows": streaming.stream_stance_windows,
     "stream_score_with_trained_model": serving.stream_score_with_trained_model,
     "choose_serving_model": training.choose_serving_model,
+    "score_with_external_model": archive.score_with_external_model,
+    "learn_term_vectors": training.learn_term_vectors,
 }
 
 

@@ -1,10 +1,13 @@
 """Stance models on MLlib: vocabulary, sequence encoding, training and persistence.
 
-Two model shapes are offered:
+Three model shapes are offered:
 
 * ``pooled``: an order-blind model over term counts of the vocabulary
   (``CountVectorizerModel`` then ``LogisticRegression``); permuting a
   text's tokens never changes its score.
+* ``vectors``: order-blind too, but every term also has a learned vector, and
+  terms influence each other by the products of their vectors
+  (``FMClassifier``); ``term_vectors`` gives what it learned about words.
 * ``sequence``: an order-aware model over the fixed-length id sequence: the
   ids and every pair of adjacent ids are hashed into features for a logistic
   regression, so two texts with the same words in another order can score
@@ -20,8 +23,9 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass, field
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.classification import FMClassifier, LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import CountVectorizerModel, HashingTF, NGram, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -100,6 +104,12 @@ def pooled_pipeline(terms: list[str], max_iter: int = 20, hidden: list[int] | No
     return Pipeline(stages=[counts, _classifier(max_iter, hidden, len(terms))])
 
 
+def vectors_pipeline(terms: list[str], max_iter: int = 50, size: int = 15) -> Pipeline:
+    counts = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="features")
+    machine = FMClassifier(featuresCol="features", labelCol="target", factorSize=size, maxIter=max_iter, stepSize=0.05, seed=42)
+    return Pipeline(stages=[counts, machine])
+
+
 def sequence_pipeline(num_features: int = 1 << 18, max_iter: int = 20, hidden: list[int] | None = None) -> Pipeline:
     ids_as_terms = SQLTransformer(
         statement="SELECT *, transform(filter(token_ids, x -> x > 0), x -> CAST(x AS STRING)) AS id_terms FROM __THIS__"
@@ -198,6 +208,9 @@ def train_stance_model(
     if kind == "pooled":
         pipeline = pooled_pipeline(terms, max_iter, hidden)
         prepared = train
+    elif kind == "vectors":
+        pipeline = vectors_pipeline(terms)
+        prepared = train
     elif kind == "sequence":
         pipeline = sequence_pipeline(num_features, max_iter, hidden)
         prepared = train.withColumn("token_ids", encode_ids(F.col(tokens), terms, settings.sequence_length))
@@ -233,6 +246,15 @@ def training_history(spark: SparkSession, model: StanceModel) -> DataFrame:
     return spark.createDataFrame(list(enumerate(model.loss_history)), "pass int, loss double")
 
 
+def term_vectors(spark: SparkSession, model: StanceModel) -> DataFrame:
+    """``term`` and its ``vector``: the term's own weight for class 1, then its learned factors."""
+    if model.kind != "vectors":
+        raise ValueError("only a model of kind vectors has term vectors")
+    machine = model.pipeline.stages[-1]
+    vectors = np.column_stack([machine.linear.toArray(), machine.factors.toArray()])
+    return spark.createDataFrame(list(zip(model.terms, vectors.tolist(), strict=True)), "term string, vector array<double>")
+
+
 def linear_weights(model: StanceModel) -> tuple[dict[str, float], float]:
     """Term weights and intercept of an order-blind model (its logistic regression over term counts)."""
     if model.kind != "pooled":

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewire.functions import text as tx
 from tidewire.functions.arrays import explode_elements
-from tidewire.operators import curate, dataset, lexicon, normalize, scoring, stats
+from tidewire.operators import curate, dataset, lexicon, networks, normalize, scoring, stats
 from tidewire.sources.tables import read_table
 
 STANCE_CLASSES = ("P", "I")
@@ -223,6 +223,16 @@ def score_posts_fixed_weights(spark: SparkSession, base: str) -> DataFrame:
     return scored.select("doc_id", "score", "prediction")
 
 
+def score_with_external_model(spark: SparkSession, base: str, model: str | None = None) -> DataFrame:
+    """Every archived post scored by a recurrent network that was trained elsewhere.
+
+    ``model`` is the network's file, by default the one that the setting
+    ``spark.tidewire.model`` names.
+    """
+    path = model or spark.conf.get("spark.tidewire.model")
+    return networks.score_with_network(normalized_archive(spark, base), path).select("doc_id", "score", "prediction")
+
+
 def predict_sql_function(spark: SparkSession, base: str) -> DataFrame:
     """Stance prediction called from SQL as predict(post)."""
     scoring.register_predict(spark, weights(spark, base))

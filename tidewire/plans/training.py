@@ -157,6 +157,22 @@ def train_and_save_stance_model(spark: SparkSession, base: str, out: str | None
     return summary.select(F.col("rows").alias("test_rows"), "accuracy", "log_loss", "majority_rate", "reload_agreement")
 
 
+def learn_term_vectors(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Learn a vector for every term together with a stance classifier, save both, and return the vectors.
+
+    They come from the training split alone.  ``<out>/model`` holds the
+    classifier and ``<out>/vectors`` the table of terms, for reuse elsewhere.
+    """
+    train, _ = _split_frames(spark, base)
+    settings = text_settings(spark, base)
+    model = models.train_stance_model(train, "vectors", settings)
+    folder = out or fresh_folder(job_folder(spark, "learn_term_vectors", base))
+    model.save(f"{folder}/model")
+    freq = models.build_vocabulary(train, settings.max_tokens).select("term", "freq")
+    freq.join(models.term_vectors(spark, model), "term").write.parquet(f"{folder}/vectors")
+    return spark.read.parquet(f"{folder}/vectors")
+
+
 def holdout_rows(spark: SparkSession, base: str) -> DataFrame:
     """Hand-labelled posts with text and a label of exactly P (target 0) or I (target 1)."""
     holdout = read_table(spark, base, "holdout_posts")
