@@ -13,6 +13,7 @@ from tidewire.functions.records import encode_post_json, parse_post_json
 from tidewire.plans import exports as export_jobs
 from tidewire.plans import messages
 from tidewire.sources import exports
+from tidewire.sources.large_csv import read_csv_records, read_large_csv
 
 
 def test_parse_post_json_cases(spark):
@@ -83,8 +84,8 @@ def test_spark_csv_reader_agrees(spark):
     folder = tempfile.mkdtemp(prefix="tidewire-csv-")
     with open(os.path.join(folder, "f.csv"), "w", encoding="utf-8") as f:
         f.write(EDGE_CSV)
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in exports.EXPORT_FIELDS])
-    read = exports.read_csv_skip_bad(spark, folder, schema).collect()
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in [*exports.EXPORT_FIELDS, "_more"]])
+    read = exports.read_posts_csv(spark, folder, schema).where("_more is null").collect()
     assert sorted(r["usertag"] for r in read) == ["@a", "@b", "@d"]
     parsed = exports.skip_wide_records(exports.parse_export_files(_files(spark))).collect()
     assert sorted((r["post"], r["usertag"]) for r in read) == sorted((r["post"], r["usertag"]) for r in parsed)
@@ -98,12 +99,58 @@ def test_read_export_csv_against_spark_reader(spark, sf001):
         with open(os.path.join(folder, f"{i}.csv"), "w", encoding="utf-8", newline="") as out:
             out.write(f["content"])
     names = ["post", "usertag", "time_date", "label", "key", "error", "has_error"]
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    spark_read = exports.read_csv_skip_bad(spark, folder, schema)
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in [*names, "_more"]])
+    spark_read = exports.read_posts_csv(spark, folder, schema).where("_more is null")
     ours = export_jobs.read_export_skip_bad(spark, sf001)
     a = sorted((tuple(r) for r in spark_read.select(*names).collect()), key=repr)
     b = sorted((tuple(r) for r in ours.select(*names).collect()), key=repr)
     assert a == b
+    # Blocks of 4 kB, so that many records cross from one to the next.
+    settings = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    records = read_csv_records(spark, folder)
+    assert records.select("file", "block").distinct().count() > 50
+    c = sorted((tuple(r) for r in read_large_csv(spark, folder, names).collect()), key=repr)
+    in_order = [r["fields"][0] for r in records.where("file like '%/0.csv'").orderBy("block", "number").collect()]
+    for key in settings:
+        spark.conf.unset(key)
+    assert c == b
+    assert in_order == [r["post"] for r in exports.parse_export_files(export_jobs.export_files(spark, sf001).where(F.col("file_name") == files[0]["file_name"])).orderBy("record_no").collect()]
+
+
+def test_indexed_search_reads_only_its_terms(spark, odd):
+    import io
+    from contextlib import redirect_stdout
+
+    from tidewire.operators import term_index
+    from tidewire.plans import archive
+
+    folder = tempfile.mkdtemp(prefix="tidewire-terms-") + "/index"
+    term_index.write_term_index(archive.archive(spark, odd), folder)
+    for terms in (["Tunnel"], ["harbour", "now", "tunnel"], ["no-such-term"], []):
+        found = archive.search_indexed_posts(spark, odd, terms, folder)
+        want = archive.search_posts(spark, odd, terms) if terms else found.limit(0)
+        assert sorted(map(tuple, found.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    with redirect_stdout(io.StringIO()) as plan:
+        archive.search_indexed_posts(spark, odd, ["tunnel"], folder).explain("formatted")
+    assert "PartitionFilters: [isnotnull(part" in plan.getvalue() or "PartitionFilters: [part" in plan.getvalue()
+    assert "EqualTo(term,tunnel)" in plan.getvalue()
+
+
+def test_every_way_to_cut_a_csv_file_gives_the_same_records(spark):
+    folder = tempfile.mkdtemp(prefix="tidewire-cut-")
+    with open(os.path.join(folder, "f.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write(EDGE_CSV.replace("\n", "\r\n") + '"a ""long"" one\n\n' + "x\u2028y\n" * 30 + '",@e\n\nlast,@f')
+    names, found = exports.EXPORT_FIELDS[:7], []
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    for size in (7, 31, 64, 100_000):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(size))
+        found.append(sorted(map(tuple, read_large_csv(spark, folder, names).collect()), key=repr))
+    for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
+        spark.conf.unset(key)
+    assert all(rows == found[-1] for rows in found)
+    assert {r[1]: r[0] for r in found[-1]} == {"@a": 'one\r\n\r\n"two", three', "@b": "short", "@d": "ok", "@e": 'a "long" one\n\n' + "x\u2028y\n" * 30, "@f": "last"}
 
 
 def test_export_sample_and_replay(spark, sf001):

@@ -88,6 +88,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "choose_serving_model": training.choose_serving_model,
     "score_with_external_model": archive.score_with_external_model,
     "learn_term_vectors": training.learn_term_vectors,
+    "search_indexed_posts": archive.search_indexed_posts,
+    "read_export_folder": exports.read_export_folder,
 }
 
 

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tidewire.functions import text as tx
 from tidewire.functions.arrays import explode_elements
-from tidewire.operators import curate, dataset, lexicon, networks, normalize, scoring, stats
+from tidewire.operators import curate, dataset, lexicon, networks, normalize, scoring, stats, term_index
+from tidewire.session import job_folder
+from tidewire.sources.sinks import fresh_folder
 from tidewire.sources.tables import read_table
 
 STANCE_CLASSES = ("P", "I")
@@ -207,6 +209,20 @@ def search_posts(spark: SparkSession, base: str, terms: Sequence[str] = ("tunnel
     return curate.search_posts(archive(spark, base), terms).select("doc_id", "usertag", "post")
 
 
+def search_indexed_posts(spark: SparkSession, base: str, terms: Sequence[str] = ("tunnel",), index: str | None = None) -> DataFrame:
+    """Archived posts containing any of the search terms, looked up in a stored term index.
+
+    ``index`` is the folder of an index made before; without it the archive
+    is indexed first.  A search then cleans no text at all.
+    """
+    posts = read_table(spark, base, "post_archive")
+    if index is None:
+        index = fresh_folder(job_folder(spark, "search_indexed_posts", base))
+        term_index.write_term_index(archive(spark, base), index)
+    found = term_index.search_term_index(spark.read.parquet(index), posts, terms)
+    return found.select("doc_id", "usertag", "post")
+
+
 def exclude_seen_authors(spark: SparkSession, base: str) -> DataFrame:
     """Archived posts whose author is not on the seen list."""
     seen = read_table(spark, base, "seen_authors")

@@ -10,6 +10,7 @@ from tidewire.operators import dataset, stats
 from tidewire.session import cut_lineage, job_folder
 from tidewire.sources import exports
 from tidewire.sources.broker import publish_messages
+from tidewire.sources.large_csv import read_large_csv
 from tidewire.sources.sinks import fresh_folder
 from tidewire.sources.tables import read_table
 
@@ -28,6 +29,11 @@ def read_export_csv(spark: SparkSession, base: str) -> DataFrame:
     return exports.parse_export_files(export_files(spark, base)).drop("position")
 
 
+def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of the CSV export files that lie in ``folder``, without those with too many fields; large files are split."""
+    return read_large_csv(spark, folder, exports.EXPORT_FIELDS)
+
+
 def read_export_skip_bad(spark: SparkSession, base: str, dataset_name: str | None = None) -> DataFrame:
     """Export records without the ones that have too many fields; numbering keeps its gaps."""
     records = exports.parse_export_files(export_files(spark, base, dataset_name))

@@ -1,11 +1,12 @@
 """CSV exports of the post archive.
 
 Exports follow RFC 4180 (quoted fields may hold commas, doubled quotes and
-newlines), so a file cannot be split at arbitrary line breaks.  Two inputs are
-supported:
+newlines), so a file cannot be split at arbitrary line breaks.  Three ways to
+read them:
 
-* files on storage, read by Spark's CSV reader in multi-line mode
+* small files on storage by Spark's CSV reader in multi-line mode
   (``read_posts_csv``), one task per file;
+* files of any size on storage by many tasks per file (``large_csv``);
 * a table holding whole files in a ``content`` column (``parse_export_files``),
   where each file is parsed by Python's standard ``csv`` module inside
   ``mapInPandas``; files are spread over tasks and each task parses only the
@@ -102,17 +103,6 @@ def read_posts_csv(spark: SparkSession, path: str, schema: T.StructType | str |
     return reader.csv(path)
 
 
-def read_csv_skip_bad(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV files, dropping records with too many fields and padding short ones.
-
-    Spark's permissive mode pads short records; a trailing overflow column
-    catches records that are too wide, which are then filtered out.
-    """
-    wide = T.StructType(schema.fields + [T.StructField("_overflow", T.StringType())])
-    df = read_posts_csv(spark, path, wide)
-    return df.where(F.col("_overflow").isNull()).drop("_overflow")
-
-
 def write_posts_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Write rows as CSV with a header, quoting so newlines and quotes survive.
 
