@@ -3,15 +3,20 @@
 Candidates are values assigned to a credential name, keys of a known format, and
 long strings of letters and digits.  Known formats are secrets.  The forest judges
 all others by their length, character transitions, how much of them ordinary words
-cover, the path or address they are part of, and the words beside them.
+cover, the path or address they are part of, and the words beside them.  It is
+trained on labelled findings: those of the caller, candidates whose format tells
+what they are, and examples of what people write after the name of a credential.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
+from base64 import b64encode
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -35,17 +40,24 @@ ASSIGNED = re.compile(
 CODE = re.compile(r"[A-Za-z_][\w.]*[(\[]|(?:self|this|os|env|process|config|settings|args|options|request|params)\.|(?:None|null|nil|[Tt]rue|[Ff]alse|undefined)\b|\$\{|\{\{|<")
 HARMLESS_FORMAT = re.compile(r"[0-9./_-]+|.*@.*|[A-Za-z]+([./_-][A-Za-z0-9]+)+")
 BESIDE = 40  # characters on each side in which the neighbouring words are
-NAMES = re.compile(r"(?i)(pass(word|wd|phrase)?|secret|token|api.?key|access.?key|credential|auth)\W*$")
+NAMES = re.compile(r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api.?key|access.?key|credential|auth)s?(.?key)?\W*$")
 HARMLESS = re.compile(r"(?i)(commit|sha\d*|md5|checksum|digest|uuid|guid|build|version|isbn|doi)\W*$")
-FEATURES = ("length", "digits", "capitals", "transitions", "variety", "dictionary", "path", "assigned", "quoted", "named", "harmless")
+FEATURES = ("length", "digits", "capitals", "symbols", "transitions", "variety", "dictionary", "spaces", "path", "address", "assigned", "quoted", "named", "harmless")
+# What stands after the name of a credential without being one.
+ORDINARY = tuple("""
+    required optional missing invalid expired incorrect wrong correct changed unchanged forgotten reset empty none null nothing unknown undefined default
+    yes no true false on off enabled disabled allowed denied accepted rejected failed fail passed success error warning
+    string text number integer boolean object array value name type field key token tokens tokenizer password secret user username login account admin
+    here there below above see ask keep never always please enter choose type again later soon hidden encrypted hashed stored shared public private basic bearer
+""".split())
 FOUND = "start int, end int, value string, before string, after string, secret int"
 
 
 def candidates(text: str) -> list[tuple[int, int, str, str, str, int | None]]:
     """Start, end, value, surroundings and label of each candidate, in order and without overlaps.
 
-    The label is 1 for known credential formats, 0 for known harmless ones and
-    None for all others.  In ``name=value`` only the value counts.
+    The label is 1 for known key formats, 0 for known harmless ones and None
+    for all others.  In ``name=value`` only the value counts.
     """
     known = [x for m in ASSIGNED.finditer(text) if (x := _assigned(text, m))]
     known = sorted([*known, *((*m.span(), 1) for m in KEY.finditer(text) if not _touching(known, *m.span()))], key=lambda x: x[0])
@@ -70,18 +82,16 @@ def _touching(spans: list[tuple], start: int, end: int) -> list[tuple]:
 
 def _assigned(text: str, m: re.Match) -> tuple[int, int, int | None] | None:
     """Start, end and label of the value in a match of ``ASSIGNED``; None if it is code."""
+    label = lambda value: 1 if KEY.fullmatch(value) else None
     if m["quoted"]:
-        return *m.span("quoted"), 1
+        return *m.span("quoted"), label(m["quoted"])
     start, value = m.start("bare"), m["bare"]
     if CODE.match(value):
         return None
     if re.search(r"[?&][\w.-]*$", text[max(m.start() - BESIDE, 0) : m.start()]):
         value = value.split("&")[0]
     value = value.rstrip("\\\"'`,;.)]}>")
-    end = start + len(value)
-    # "The secret: never give up" looks like an assignment too.
-    prose = m["sign"] == ":" and (value.isalpha() or value.isdigit()) and re.match(r"[ \t]+\w", text[end : end + BESIDE])
-    return (start, end, None if prose else 1) if value else None
+    return (start, start + len(value), label(value)) if value else None
 
 
 def features(value: str, before: str, after: str, words: frozenset[str]) -> list[float]:
@@ -94,10 +104,13 @@ def features(value: str, before: str, after: str, words: frozenset[str]) -> list
         float(min(len(value), 200)),
         kinds.count("d") / len(value),
         kinds.count("u") / len(value),
+        sum(c in "!#$%&*+?^~@=<>|" for c in value) / len(value),
         sum(a != b for a, b in zip(kinds, kinds[1:], strict=False)) / len(value),
         -sum(p * math.log2(p) for p in counts),
         covered / len(value),
+        float(value.count(" ")),
         float(value.count("/") + value.count(".") + 2 * value.count("@")),
+        float(bool(re.search(r"[?&][\w.-]*=$", before))),
         float(before.rstrip(" \"'").endswith(("=", ":"))),
         float(before.endswith(('"', "'"))),
         float(bool(NAMES.search(before))),
@@ -105,6 +118,26 @@ def features(value: str, before: str, after: str, words: frozenset[str]) -> list
     ]
 
 
+def example_findings() -> list[tuple[str, str, str, int]]:
+    """Labelled findings, made by rule: value, text before and after it, and whether it is a secret."""
+    draws = (hashlib.sha256(str(i).encode()).hexdigest() for i in count())
+    letters = lambda n: "".join(chr(ord("a") + int(c, 16)) for c in next(draws)[:n])
+    found = []
+    for name in ("password", "Password", "secret", "db_password", "api_key", "token", "auth_token", "pass", "PASSWORD"):
+        forms = [(f"{name}=", "\n"), (f"{name} = ", "\n"), (f"{name}: ", " and"), (f"{name} = \"", "\""), (f"\"{name}\": \"", "\","), (f"{name}: '", "'")]
+        for before, after in forms:
+            quoted = before.endswith(("\"", "'"))
+            secrets = [next(draws)[:n] for n in (12, 18, 32, 40)] + [b64encode(next(draws).encode()).decode()[:n] for n in (12, 24, 44)]
+            secrets += [letters(6) + next(draws)[:1] + str(n) for n in (2, 77)] + [letters(5).capitalize() + "!" + str(int(next(draws)[:3], 16)), "$".join(letters(8)), letters(4) + "#" + letters(4).upper(), str(int(next(draws)[:8], 16) + 10**6)]
+            secrets += [" ".join(letters(6) for _ in range(n)) for n in (3, 4)] if quoted else []
+            others = [*ORDINARY, *(letters(n) for n in range(3, 11)), letters(7).capitalize(), "5", "12", "512", "4096", "1.0", "2.1.3", "2024-03-01", "12:30", f"max_{letters(5)}", f"{letters(4)}-{letters(5)}"]
+            found += [(value, before, after, 1) for value in secrets] + [(value, before, after, 0) for value in others]
+        found += [(letters(n) if n % 2 else next(draws)[:n], f"https://{letters(6)}.example/x?{name}=", "&page=2", 1) for n in range(3, 20)]
+    for name in ("commit", "sha256:", "checksum", "build", "uuid", "version", "md5 ="):
+        found += [(next(draws)[:n], f"see {name} ", " for", 0) for n in (12, 16, 32, 40, 64)]
+    return found
+
+
 def find_candidates(docs: DataFrame) -> DataFrame:
     """One row per candidate in ``docs`` (``doc_id``, ``text``): its place, value, surroundings and label."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,41 +180,40 @@ class Forest:
         return 1.0 if secret == 1 else self.score(features(value, before, after, self.words))
 
 
-def train_forest(findings: DataFrame, sample: int = 20_000, trees: int = 20, depth: int = 6) -> Forest:
+def train_forest(findings: DataFrame, sample: int = 20_000, trees: int = 30, depth: int = 10) -> Forest:
     """Fit a forest to labelled findings: ``value``, ``before``, ``after`` and ``secret`` (1, 0 or null).
 
     At most ``sample`` different findings of each label are used, drawn by
-    hash.  Ordinary words are those that stand beside these findings at least
-    three times.  Without findings of both labels the forest is empty
-    and takes nothing for a secret that is not known to be one.
+    hash, and ``example_findings`` besides.  Ordinary words are those that
+    stand beside these findings at least three times, and ``ORDINARY``.
     """
-    known = findings.where("secret in (0, 1)").dropDuplicates(["value"])
+    known = findings.where("secret in (0, 1)").select("value", "before", "after", "secret").dropDuplicates(["value"])
     drawn = [known.where(F.col("secret") == label).orderBy(F.xxhash64("value"), "value").limit(sample) for label in (0, 1)]
     drawn = keep(drawn[0].unionByName(drawn[1]), "findings")
-    if drawn.select("secret").distinct().count() < 2:
-        return Forest("", frozenset())
     beside = drawn.select(F.explode(F.split(F.lower(F.concat_ws(" ", "before", "after")), r"[^a-z]+")).alias("word")).where("length(word) between 3 and 12")
-    words = frozenset(r[0] for r in beside.groupBy("word").count().where("count >= 3").orderBy(F.desc("count"), "word").limit(5000).collect())
+    words = frozenset(r[0] for r in beside.groupBy("word").count().where("count >= 3").orderBy(F.desc("count"), "word").limit(5000).collect()) | frozenset(ORDINARY)
+    examples = findings.sparkSession.createDataFrame(example_findings(), "value string, before string, after string, secret int")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [features(*x, words) for x in zip(*(batch.column(c).to_pylist() for c in ("value", "before", "after")), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("secret").cast(pa.float64()), pa.array(rows, pa.list_(pa.float64()))], ["label", "features"])
 
-    rows = map_batches(drawn, run, "label double, features array<double>").select("label", array_to_vector("features").alias("features"))
+    rows = map_batches(drawn.unionByName(examples), run, "label double, features array<double>").select("label", array_to_vector("features").alias("features"))
     model = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7).fit(rows)
     return Forest(model.toDebugString, words)
 
 
-def scan_secrets(docs: DataFrame, least: float = 0.5) -> DataFrame:
+def scan_secrets(docs: DataFrame, least: float = 0.5, findings: DataFrame | None = None) -> DataFrame:
     """Secrets in ``docs`` (``doc_id``, ``text``): ``doc_id``, ``start``, ``end``, ``value`` and ``score``.
 
-    The forest is trained on candidates of these texts whose format tells what
-    they are.  Positions count code points from 0, ends exclusive.  Null and
+    ``findings`` are labelled ones to learn from (see ``train_forest``), by
+    default the candidates of these texts whose format tells what they are.
+    A null ``doc_id`` stays null.  Positions count code points from 0, ends exclusive.  Null and
     empty texts have no secrets; repeated rows repeat theirs.
     """
     found = keep(find_candidates(docs), "candidates")
-    forest = train_forest(found)
+    forest = train_forest(findings or found)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,9 +223,9 @@ def scan_secrets(docs: DataFrame, least: float = 0.5) -> DataFrame:
     return map_batches(found, run, "doc_id bigint, start int, end int, value string, score double").where(F.col("score") >= least)
 
 
-def mask_secrets(docs: DataFrame, least: float = 0.5, mask: str = "[secret]") -> DataFrame:
+def mask_secrets(docs: DataFrame, least: float = 0.5, mask: str = "[secret]", findings: DataFrame | None = None) -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by ``mask``; all rows and other columns stay."""
-    forest = train_forest(find_candidates(docs))
+    forest = train_forest(findings or find_candidates(docs))
 
     def clean(text: str | None) -> str | None:
         for start, end, *finding in reversed(candidates(text or "")):
