@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
-from tidewire.llm.inner_products import largest_products
+from tidewire.llm import nearest
+from tidewire.llm.inner_products import ImpactIndex, largest_products
 from tidewire.llm.nearest import nearest_neighbours
 
 
@@ -46,3 +47,32 @@ def test_most_neighbours_are_found(spark):
         assert np.allclose([cosines[i] for i, _ in found[query]], [s for _, s in found[query]])
     assert hits >= 0.9 * 5 * len(found)
     assert nearest_neighbours(df.limit(0)).count() == largest_products(df.limit(0)).count() == 0
+
+
+def test_neighbours_are_found_without_clusters(spark, monkeypatch):
+    """Vectors in all directions are the hardest case for an index of cells."""
+    monkeypatch.setattr(nearest, "ASKED", 60)
+    random = np.random.default_rng(6)
+    vectors = random.normal(size=(6000, 64)) * np.linspace(1.5, 0.5, 64)
+    vectors[1000] = vectors[3000]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    found = by_query(nearest_neighbours(df))
+    right = []
+    for query in range(0, 6000, 50):
+        cosines = unit @ unit[query]
+        cosines[query] = -2
+        right.append(len({i for i, _ in found[query]} & set(np.lexsort((np.arange(6000), -cosines.round(12)))[:5].tolist())) / 5)
+    assert np.mean(right) > 0.92
+    assert found[1000][0] == (3000, found[1000][0][1]) and abs(found[1000][0][1] - 1) < 1e-12
+
+
+def test_few_rows_are_scored_exactly():
+    random = np.random.default_rng(7)
+    rows = np.floor(random.normal(size=(4000, 64)) * 32).astype(int)
+    index, scored = ImpactIndex(rows), []
+    index.rows = type("Counted", (), {"__len__": lambda self: len(rows), "__getitem__": lambda self, at: scored.append(len(at)) or rows[at].astype(float)})()
+    for query in rows[:20]:
+        found, scores = index.search(query, 5)
+        assert sorted(scores.tolist(), reverse=True)[:5] == sorted((rows @ query).tolist(), reverse=True)[:5]
+    assert np.mean(scored) < 0.1 * len(rows)

@@ -4,8 +4,8 @@ Per component, rows are listed by descending impact, the product with the
 query's component over the least possible one.  A query adds up the lists'
 segments by descending impact over all components.  Whatever a row has not yet
 received is at most the current impact for each component left, which proves
-for many rows that they are not among the best.  The search stops once scoring
-all others exactly costs less than reading on.
+for most rows that they are not among the best.  The search stops once only few
+rows are left, which are then scored exactly.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from tidewire.llm.common import ship_package
 from tidewire.llm.vectors import best, flattened, found_rows, matrix, per_query, prepared, usable
 
 BLOCK = 16_384  # rows of one index, and queries that meet it at once
-STEPS = (0.8, 0.65, 0.5, 0.35, 0.2, 0.1, 0.0)  # impacts at which to look whether to stop, as shares of the largest
-READING = 16  # what reading a list entry costs, in multiplications of exact scoring
+STEPS = (0.4, 0.2, 0.1, 0.05, 0.02, 0.0)  # impacts at which to look whether to stop, as shares of the largest
+FEW = 0.1  # share of the rows that are scored exactly at most, unless more are tied
 _SEEN = float(1 << 36)  # counts the components a row has received, beside the sum of their impacts
 
 
@@ -57,10 +57,9 @@ class ImpactIndex:
             seen = np.floor(sums / _SEEN)
             received = sums - seen * _SEEN
             possible = np.flatnonzero(received + (len(used) - seen) * bound >= np.partition(received, n - k)[n - k])
-            unread = np.where(query > 0, done, n - done)[used].sum()
-            if len(possible) * len(query) <= READING * unread:
+            if len(possible) <= FEW * n:
                 break
-        scores = (self.rows @ query)[possible] if 2 * len(possible) > n else self.rows[possible] @ query
+        scores = self.rows[possible] @ query
         keep = best(scores, k)
         return possible[keep], scores[keep].astype(np.int64)
 

@@ -21,6 +21,7 @@ from tidewire.llm.common import keep, map_batches, ship_package, with_longs
 from tidewire.llm.vectors import best, flattened, found_rows, matrix, per_query, prepared, usable
 
 PART = 4096  # vectors that are compared in one task
+ASKED = 2048  # queries that are compared with them at once
 
 
 def codebook(points: np.ndarray, size: int, rounds: int = 12) -> np.ndarray:
@@ -62,14 +63,14 @@ def cells_by_distance(first: np.ndarray, second: np.ndarray, sizes: dict[tuple[i
             heapq.heappush(heap, (first[order[i + 1]] + second[other[0]], i + 1, 0))
 
 
-def nearest_neighbours(vectors: DataFrame, every: int = 50, k: int = 5, visited: float = 0.4, least: int = 2000, sample: int = 20_000, most_centres: int = 256) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, every: int = 50, k: int = 5, visited: float = 0.5, least: int = 2000, sample: int = 20_000, most_centres: int = 256) -> DataFrame:
     """The ``k`` nearest rows found for each row whose ``vec_id`` is divisible by ``every``.
 
     ``vectors`` has ``vec_id`` and ``embedding``; see ``usable`` for rows that
     take no part.  The codebooks are fitted to ``sample`` vectors and all are
     indexed.  A query looks at the share ``visited`` of them, or ``least`` if
-    that is more; the default finds nine in ten neighbours among vectors
-    without any clusters, and clustered ones need far less.  Returns
+    that is more; the default finds well over nine in ten neighbours among
+    vectors without any clusters, and clustered ones need far less.  Returns
     ``query_id``, ``rank``, ``vec_id`` and ``score``, the cosine; among equal
     ones the smaller ``vec_id`` comes first.
     """
@@ -124,5 +125,8 @@ def nearest_neighbours(vectors: DataFrame, every: int = 50, k: int = 5, visited:
     asked = groups.join(queries.select("group").distinct(), "group", "left_semi").select("group", "vector")
     stops = map_batches(asked, visit, "group bigint, vector array<double>, one bigint, part bigint, twos array<bigint>")
     part = F.pmod(F.xxhash64("group"), F.element_at(F.array(*map(F.lit, parts)), F.col("one").cast("int") + 1).cast("long"))
-    hits = stops.groupBy("one", "part").cogroup(indexed.withColumn("part", part).groupBy("one", "part")).applyInArrow(compare, "group bigint, vec_id bigint, score double")
+    blocks = max(1, -(-asked.count() // ASKED))
+    stops = stops.withColumn("block", F.pmod(F.xxhash64("group"), F.lit(blocks)))
+    there = indexed.withColumn("part", part).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    hits = stops.groupBy("one", "part", "block").cogroup(there.groupBy("one", "part", "block")).applyInArrow(compare, "group bigint, vec_id bigint, score double")
     return per_query(hits, queries, k)

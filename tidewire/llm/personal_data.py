@@ -107,7 +107,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     rows stay.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    found = keep(texts.select("doc_id", F.xxhash64("text", "doc_id").alias("_row"), base_spans().alias("base"), _possible_spans().alias("possible")), "personal")
+    # Stored with its number, a row keeps it whenever it is read.
+    found = keep(texts.select("doc_id", F.monotonically_increasing_id().alias("_row"), base_spans().alias("base"), _possible_spans().alias("possible")), "personal")
 
     free = F.expr("filter(possible, p -> not exists(base, b -> b.start < p.end and p.start < b.end))")
     seeds = found.select(F.explode("base").alias("x")).select("x.context", "x.kind", "x.value", F.lit(True).alias("seed"))

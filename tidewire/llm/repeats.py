@@ -26,7 +26,8 @@ SEED = 48
 COMMON = 0.05  # seeds that occur this often per document are anchors only where a string has no others
 _POSITION_BITS = 28
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
-ANCHOR = np.dtype([("anchor", "<u8"), ("around", "<u8"), ("key", "<i8"), ("start", "<i4"), ("more", "u1")])
+_OTHER_CODES = mix(np.arange(1001, 1257, dtype=np.uint64))  # for a second hash; equal strings agree in both
+ANCHOR = np.dtype([("anchor", "<u8"), ("around", "<u8"), ("other", "<u8"), ("key", "<i8"), ("start", "<i4"), ("more", "u1")])
 SPAN = np.dtype([("key", "<i8"), ("start", "<i4"), ("more", "<i4")])  # strings from start to start + more
 REQUEST = np.dtype([("anchor", "<u8"), ("key", "<i8"), ("start", "<i4"), ("more", "u1")])
 
@@ -56,11 +57,11 @@ def seed_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return prefix, span_hashes(prefix, at, at + SEED)
 
 
-def find_anchors(data: np.ndarray, offsets: np.ndarray, length: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchors of all strings of ``length`` bytes: hash, hash of the surroundings, text row, first string, further strings."""
+def find_anchors(data: np.ndarray, offsets: np.ndarray, length: int, common: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Anchors of all strings of ``length`` bytes: hash, two hashes of the surroundings, text row, first string, further strings."""
     none = np.zeros(0, np.int64)
     if len(data) < length:
-        return none.astype(np.uint64), none.astype(np.uint64), none, none, none
+        return (*[none.astype(np.uint64)] * 3, none, none, none)
     prefix, seeds = seed_hashes(data)
     value = (seeds >> np.uint64(_POSITION_BITS + 1) << np.uint64(_POSITION_BITS)) | np.arange(len(seeds), dtype=np.uint64)
     if len(common):
@@ -79,13 +80,13 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray, length: int, common: np.
         whole[max(end - length + 1, 0) : end] = False
     starts = np.flatnonzero(whole)
     if not len(starts):
-        return none.astype(np.uint64), none.astype(np.uint64), none, none, none
+        return (*[none.astype(np.uint64)] * 3, none, none, none)
     seed = (least[starts] & np.uint64((1 << _POSITION_BITS) - 1)).astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], (seed[1:] != seed[:-1]) | (starts[1:] != starts[:-1] + 1)]))
     last = np.append(first[1:], len(starts)) - 1
     low, high, seed = starts[first], starts[last], seed[first]
-    around = mix(span_hashes(prefix, low, high + length) + (seed - low).astype(np.uint64))
-    return seeds[seed], around, np.searchsorted(offsets, low, "right") - 1, low, high - low
+    around, other = (mix(span_hashes(p, low, high + length) + (seed - low).astype(np.uint64)) for p in (prefix, prefix_hashes(_OTHER_CODES[data])))
+    return seeds[seed], around, other, np.searchsorted(offsets, low, "right") - 1, low, high - low
 
 
 def common_seeds(texts: DataFrame, n_docs: int) -> np.ndarray:
@@ -108,11 +109,11 @@ def common_seeds(texts: DataFrame, n_docs: int) -> np.ndarray:
     return np.sort(np.array([r[0] for r in found.select("seed").collect()], np.int64).view(np.uint64))
 
 
-def first_ones(values: np.ndarray, keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Whether each value is the first of its equals by key and start."""
-    order = np.lexsort((starts, keys))
-    first = np.zeros(len(values), bool)
-    first[order[np.unique(values[order], return_index=True)[1]]] = True
+def first_ones(values: np.ndarray, others: np.ndarray, keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Whether each pair of a value and an other value is the first of its equals by key and start."""
+    order = np.lexsort((starts, keys, others, values))
+    first = np.ones(len(values), bool)
+    first[order[1:]] = (values[order][1:] != values[order][:-1]) | (others[order][1:] != others[order][:-1])
     return first
 
 
@@ -147,18 +148,18 @@ def repeated_spans(texts: DataFrame, length: int, buckets: int) -> DataFrame:
             column = batch.column("text").cast(pa.large_string())
             for lo, hi in slices(column, 2 << 20):
                 data, offsets = utf8(column.slice(lo, hi - lo))
-                seed, around, row, low, more = find_anchors(data, offsets, length, common)
+                seed, around, other, row, low, more = find_anchors(data, offsets, length, common)
                 rows = np.empty(len(seed), ANCHOR)
-                rows["anchor"], rows["around"], rows["more"] = seed, around, more
+                rows["anchor"], rows["around"], rows["other"], rows["more"] = seed, around, other, more
                 rows["key"], rows["start"] = batch.column("_key").slice(lo, hi - lo).to_numpy()[row], low - offsets[row]
-                first = first_ones(around, rows["key"], rows["start"])
+                first = first_ones(around, other, rows["key"], rows["start"])
                 known = as_spans(rows[~first])
                 out = [*by_bucket((rows["anchor"][first] % np.uint64(buckets)).astype(np.int64), rows[first], "anchors"), *by_bucket(known["key"] % buckets, known, "spans")]
                 yield from _table(out).to_batches()
 
     def settle(table: pa.Table) -> pa.Table:
         rows = unpacked(_parts(table, "anchors"), ANCHOR)
-        first = first_ones(rows["around"], rows["key"], rows["start"])
+        first = first_ones(rows["around"], rows["other"], rows["key"], rows["start"])
         spans = np.concatenate([unpacked(_parts(table, "spans"), SPAN), as_spans(rows[~first])])
         rows = rows[first]
         _, at, n = np.unique(rows["anchor"], return_inverse=True, return_counts=True)
@@ -192,11 +193,11 @@ def repeated_spans(texts: DataFrame, length: int, buckets: int) -> DataFrame:
         more = rows["more"].astype(np.int64)
         begin = np.cumsum(more + length) - (more + length)
         at = spans_to_indices(begin, more + 1)
-        hashes = span_hashes(prefix_hashes(_CODES[data]), at, at + length)
+        hashes, others = (span_hashes(prefix_hashes(codes[data]), at, at + length) for codes in (_CODES, _OTHER_CODES))
         found = np.empty(len(at), SPAN)
         found["key"], found["more"] = np.repeat(rows["key"], more + 1), 0
         found["start"] = at - np.repeat(begin, more + 1) + np.repeat(rows["start"], more + 1)
-        spans = joined(found[~first_ones(hashes, found["key"], found["start"])])
+        spans = joined(found[~first_ones(hashes, others, found["key"], found["start"])])
         return _table([*by_bucket(spans["key"] % buckets, spans, "spans")])
 
     ship_package(texts)
