@@ -261,7 +261,7 @@ def _over_repeats(docs: DataFrame, length: int, finish: Callable, schema) -> Dat
         raise ValueError(f"length must be between {SEED + 16} and {SEED + 255}")
     docs = with_keys(docs)
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    buckets = max(64, size // (16 << 20))
+    buckets = max(64, size // (12 << 20))
     spans = repeated_spans(docs, length, buckets)
     placed = docs.withColumn("_bucket", F.pmod("_key", F.lit(buckets)))
     return placed.groupBy("_bucket").cogroup(spans.groupBy("bucket")).applyInArrow(finish, schema)
