@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewire.plans import archive, collection, exports, messages, training
+from tidewire.plans import archive, collection, exports, messages, sharing, training
 from tidewire.streaming import jobs as streaming
 from tidewire.streaming import serving
 
@@ -90,6 +90,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "learn_term_vectors": training.learn_term_vectors,
     "search_indexed_posts": archive.search_indexed_posts,
     "read_export_folder": exports.read_export_folder,
+    "estimate_public_stance": sharing.estimate_public_stance,
+    "unify_posts": sharing.unify_posts,
+    "pseudonymise_archive": sharing.pseudonymise_archive,
+    "audit_training_labels": training.audit_training_labels,
+    "stream_trending_hashtags": streaming.stream_trending_hashtags,
 }
 
 

@@ -8,12 +8,14 @@ and a seeded split in which both copies of a record fall on the same side.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.operators import dataset, metrics, models, normalize, scoring, stats
 from tidewire.plans import exports
-from tidewire.session import job_folder
+from tidewire.session import cut_lineage, job_folder
 from tidewire.sources.sinks import fresh_folder
 from tidewire.sources.tables import read_table
 
@@ -173,6 +175,24 @@ def learn_term_vectors(spark: SparkSession, base: str, out: str | None = None) -
     return spark.read.parquet(f"{folder}/vectors")
 
 
+def audit_training_labels(spark: SparkSession, base: str, folds: int = 5, seed: int = SEED) -> DataFrame:
+    """Score every labelled post with a classifier that never saw it, and mark those whose label it doubts.
+
+    Labels come from hashtags, so the classifier reads each text without them.
+    Rows with equal normalised text share a fold.
+    """
+    tags = dataset.label_tags_list(read_table(spark, base, "label_tags"))
+    both = dataset.augment_without_tags(exports.tidy_export(spark, base).select("seq", "text", "target"), tags, text="text")
+    rows = normalize.normalize_posts(both.where("variant = 1"), read_table(spark, base, "stop_words"), text="text")
+    fold = F.pmod(F.xxhash64("clean_text", F.lit(seed)), F.lit(folds)).cast("int")
+    rows = cut_lineage(rows.select("seq", "target", "tokens", fold.alias("fold")))
+    settings, scored = text_settings(spark, base), []
+    for held_out in range(folds):
+        model = models.train_stance_model(rows.where(F.col("fold") != held_out), "pooled", settings)
+        scored.append(model.score(rows.where(F.col("fold") == held_out)))
+    return reduce(DataFrame.unionByName, scored).select("seq", "target", "fold", "score", (F.col("prediction") != F.col("target")).alias("suspect"))
+
+
 def holdout_rows(spark: SparkSession, base: str) -> DataFrame:
     """Hand-labelled posts with text and a label of exactly P (target 0) or I (target 1)."""
     holdout = read_table(spark, base, "holdout_posts")

@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewire.functions.records import message_id, parse_broker_records
+from tidewire.functions.text import hashtags
 from tidewire.operators import scoring
+from tidewire.operators.stats import top_per_group
 from tidewire.session import job_folder
 from tidewire.sources import sinks
 from tidewire.sources.broker import read_post_stream
@@ -329,6 +331,26 @@ def stream_stance_windows(spark: SparkSession, base: str) -> DataFrame:
     return sinks.read_newest(spark, paths.output, ["window_start", "prediction"], counts.schema).select("window_start", "prediction", "posts")
 
 
+def hashtag_days(records: DataFrame, delay: str = "200 days") -> DataFrame:
+    """Distinct messages per UTC day of post time and hashtag; ``delay`` is how late a post may arrive to count."""
+    parsed = parse_broker_records(records).where(~F.col("corrupt") & F.col("text").isNotNull() & F.col("time_date").isNotNull())
+    timed = parsed.select(*RECORD_KEY, "time_date", hashtags(F.col("text")).alias("tags")).withWatermark("time_date", delay)
+    used = timed.dropDuplicates([*RECORD_KEY, "time_date"]).select("time_date", F.explode("tags").alias("hashtag"))
+    counts = used.groupBy(F.window("time_date", "1 day").alias("window"), "hashtag").count()
+    return counts.select(F.col("window.start").alias("day_start"), "hashtag", F.col("count").alias("posts"))
+
+
+def stream_trending_hashtags(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    """Live list of what people talk about: the ``n`` most used hashtags of each day; returns the latest list."""
+    paths = StreamPaths.under(job_folder(spark, "stream_trending_hashtags", base))
+    counts = hashtag_days(_topic_stream(spark, base, None))
+    run_stream(counts, paths, sink=sinks.batch_writer(paths.output), mode="update")
+    latest = sinks.read_newest(spark, paths.output, ["day_start", "hashtag"], counts.schema)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("day_start") / 86_400).cast("int"))
+    top = top_per_group(latest.select(day.alias("day"), "hashtag", F.col("posts").alias("count")), ["day"], n, "hashtag")
+    return top.select("day", F.col("rank").cast("int").alias("rank"), "hashtag", F.col("count").alias("posts"))
+
+
 def rescore_archive_to_index(spark: SparkSession, base: str, index: str | None = None) -> DataFrame:
     """Backfill: score the deduplicated archive and upsert it into the index by doc_id; returns the index."""
     from tidewire.functions.text import parse_post_time
