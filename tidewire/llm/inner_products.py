@@ -2,9 +2,10 @@
 
 Per component, rows are listed by descending impact, the product with the
 query's component over the least possible one.  A query adds up the lists'
-segments by descending impact over all components.  Whatever a row has not yet
-received is at most the current impact for each component left, which proves
-for most rows that they are not among the best.  The search stops once only few
+segments by descending impact over all components.  What a row has not yet
+received is at most the current impact, or the component's largest one if that
+is less, for each component left.  That proves for most rows that they are not
+among the best.  The search stops once only few
 rows are left, which are then scored exactly.
 """
 
@@ -19,8 +20,8 @@ from tidewire.llm.common import ship_package
 from tidewire.llm.vectors import best, flattened, found_rows, matrix, per_query, prepared, usable
 
 BLOCK = 16_384  # rows of one index, and queries that meet it at once
-STEPS = (0.4, 0.2, 0.1, 0.05, 0.02, 0.0)  # impacts at which to look whether to stop, as shares of the largest
-FEW = 0.1  # share of the rows that are scored exactly at most, unless more are tied
+STEPS = (0.3, 0.07, 0.05, 0.03, 0.0)  # impacts at which to look whether to stop, as shares of the largest
+FEW = 0.4  # share of the rows that are scored exactly at most, unless more are tied
 _SEEN = float(1 << 36)  # counts the components a row has received, beside the sum of their impacts
 
 
@@ -29,20 +30,22 @@ class ImpactIndex:
 
     def __init__(self, rows: np.ndarray):
         self.rows = rows.astype(float)  # products of such integers are exact in double precision
-        self.order = np.argsort(rows, axis=0, kind="stable").T.astype(np.int32)
+        self.order = np.argsort(rows, axis=0, kind="stable").T.copy()
         self.values = np.take_along_axis(rows.T, self.order, axis=1)
 
     def search(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows that include the ``k`` of largest product (and all equal to the last), and their products."""
         n, used = len(self.rows), np.flatnonzero(query)
         ends = np.stack([self.values[:, 0] * query, self.values[:, -1] * query])
-        least, top = ends.min(axis=0), int((ends.max(axis=0) - ends.min(axis=0)).max())
+        least, reach = ends.min(axis=0), ends.max(axis=0) - ends.min(axis=0)
+        top = int(reach.max())
         done = np.where(query > 0, n, 0)  # lists are read from the end where a larger value has more impact
         sums, possible = np.zeros(n), np.arange(n)
         for step in STEPS if n > k and top else ():
             bound = int(step * top)
             docs, gains = [], []
-            for d in used.tolist():
+            listed = reach[used] > bound  # other components have no entries of that impact
+            for d in used[listed].tolist():
                 q, needed = int(query[d]), bound + int(least[d])
                 if q > 0:
                     until = int(np.searchsorted(self.values[d], -(-needed // q)))
@@ -52,11 +55,12 @@ class ImpactIndex:
                     part = slice(done[d], until)
                 done[d] = until
                 docs.append(self.order[d, part])
-                gains.append(self.values[d, part] * q - least[d])
-            sums += np.bincount(np.concatenate(docs), np.concatenate(gains) + _SEEN, n)
+                gains.append(self.values[d, part] * q + (_SEEN - least[d]))
+            sums += np.bincount(np.concatenate(docs), np.concatenate(gains), n)
             seen = np.floor(sums / _SEEN)
             received = sums - seen * _SEEN
-            possible = np.flatnonzero(received + (len(used) - seen) * bound >= np.partition(received, n - k)[n - k])
+            left = (listed.sum() - seen) * bound + reach[used][~listed].sum()
+            possible = np.flatnonzero(received + left >= np.partition(received, n - k)[n - k])
             if len(possible) <= FEW * n:
                 break
         scores = self.rows[possible] @ query
