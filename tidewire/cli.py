@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewire.plans import archive, collection, exports, messages, sharing, training
+from tidewire.plans import accounts, archive, collection, exports, messages, sharing, training
 from tidewire.streaming import jobs as streaming
 from tidewire.streaming import serving
 
@@ -95,6 +95,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "pseudonymise_archive": sharing.pseudonymise_archive,
     "audit_training_labels": training.audit_training_labels,
     "stream_trending_hashtags": streaming.stream_trending_hashtags,
+    "stream_author_bursts": streaming.stream_author_bursts,
+    "rank_influential_accounts": accounts.rank_influential_accounts,
 }
 
 

@@ -20,13 +20,13 @@ PAGE_PATTERNS = {
     "body": r'(?s)<div\b[^>]*\bclass="post-body"[^>]*>(.*?)</div>',
     "handle": r'(?s)<span\b[^>]*\bclass="handle"[^>]*>(.*?)</span>',
     "time": r"<time\b[^>]*>",
+    "reply": r'<div class="reply"><span class="handle">([^<]*)</span>',
 }
 
 # The datetime attribute inside a time tag.
 DATETIME_ATTRIBUTE = r'\bdatetime="([^"]*)"'
 
 
-
 @F.pandas_udf(T.StringType())
 def unescape_entities(s: pd.Series) -> pd.Series:
     """Decode HTML character references (named, decimal and hex)."""
@@ -57,6 +57,11 @@ def page_handle(page: Column, pattern: str = PAGE_PATTERNS["handle"]) -> Column:
     return unescape_entities(F.regexp_replace(_first_group(page, pattern), r"<[^>]*>", ""))
 
 
+def reply_handles(page: Column, pattern: str = PAGE_PATTERNS["reply"]) -> Column:
+    """The handles of all who replied on the page."""
+    return F.regexp_extract_all(page, F.lit(pattern), 1)
+
+
 def page_time(page: Column, pattern: str = PAGE_PATTERNS["time"]) -> Column:
     """The datetime of the page's first ``<time>`` tag as ``yyyy-MM-dd HH:mm:ss`` text, or ``unknown``."""
     tag = F.try_element_at(F.regexp_extract_all(page, F.lit(pattern), 0), F.lit(1))

@@ -153,6 +153,17 @@ def hashtags(col: Column) -> Column:
     )
 
 
+def mentions(col: Column) -> Column:
+    """The accounts that a post mentions, each with its ``@``; links are no mentions."""
+    pattern = next(pattern for name, pattern, _ in CLEANING_RULES if name == "mentions")
+    return F.regexp_extract_all(remove_urls(col), F.lit(pattern), 0)
+
+
+def lower_ascii(col: Column) -> Column:
+    """Lower-case the letters A to Z and leave all others."""
+    return F.translate(col, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
 def parse_post_time(col: Column) -> Column:
     """Parse a post time into a UTC timestamp; junk such as ``unknown`` gives null.
 

@@ -63,8 +63,7 @@ def account_code(account: Column, secret: str) -> Column:
     The account is hashed twice, each time after a key made from the secret.
     """
     inner, outer = (hashlib.sha256(f"{part}:{secret}".encode()).hexdigest() for part in ("inner", "outer"))
-    small = F.translate(account, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.sha2(F.concat(F.lit(outer), F.sha2(F.concat(F.lit(inner), small), 256)), 256)
+    return F.sha2(F.concat(F.lit(outer), F.sha2(F.concat(F.lit(inner), tx.lower_ascii(account)), 256)), 256)
 
 
 def pseudonymise_archive(spark: SparkSession, base: str, secret: str | None = None, out: str | None = None) -> DataFrame:

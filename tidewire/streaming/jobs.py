@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -351,6 +351,40 @@ def stream_trending_hashtags(spark: SparkSession, base: str, n: int = 10) -> Dat
     return top.select("day", F.col("rank").cast("int").alias("rank"), "hashtag", F.col("count").alias("posts"))
 
 
+def author_hours(records: DataFrame, delay: str = "200 days") -> DataFrame:
+    """First and last post time and number of distinct messages per author and clock hour of post time.
+
+    ``delay`` is how late a post may arrive to count.
+    """
+    parsed = parse_broker_records(records).where(~F.col("corrupt") & F.col("usertag").isNotNull() & F.col("time_date").isNotNull())
+    timed = parsed.select(*RECORD_KEY, "time_date", "usertag").withWatermark("time_date", delay).dropDuplicates([*RECORD_KEY, "time_date"])
+    hours = timed.groupBy(F.window("time_date", "1 hour").alias("window"), "usertag")
+    return hours.agg(F.min("time_date").alias("first_post"), F.max("time_date").alias("last_post"), F.count("*").alias("posts")).select(
+        F.col("window.start").alias("hour"), "usertag", "first_post", "last_post", "posts"
+    )
+
+
+def join_bursts(hours: DataFrame) -> DataFrame:
+    """Runs of posts by one author in which none is more than an hour after the one before.
+
+    The posts of a clock hour always belong together, so only the ends of an
+    author's hours (see ``author_hours``) are compared, however many posts they hold.
+    """
+    in_time = Window.partitionBy("usertag").orderBy("hour")
+    apart = F.col("first_post") > F.lag("last_post").over(in_time) + F.expr("interval 1 hour")
+    numbered = hours.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int")).withColumn("burst", F.sum("apart").over(in_time))
+    bursts = numbered.groupBy("usertag", "burst").agg(F.min("first_post").alias("first_post"), F.max("last_post").alias("last_post"), F.sum("posts").alias("posts"))
+    return bursts.drop("burst")
+
+
+def stream_author_bursts(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts that flood the topics: unbroken runs of posts by one author; returns the runs as of the latest message."""
+    paths = StreamPaths.under(job_folder(spark, "stream_author_bursts", base))
+    hours = author_hours(_topic_stream(spark, base, None))
+    run_stream(hours, paths, sink=sinks.batch_writer(paths.output), mode="update")
+    return join_bursts(sinks.read_newest(spark, paths.output, ["hour", "usertag"], hours.schema))
+
+
 def rescore_archive_to_index(spark: SparkSession, base: str, index: str | None = None) -> DataFrame:
     """Backfill: score the deduplicated archive and upsert it into the index by doc_id; returns the index."""
     from tidewire.functions.text import parse_post_time
