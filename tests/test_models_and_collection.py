@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -152,9 +153,34 @@ def test_sql_function_of_trained_model(spark, sf001, split_frames):
     assert via_sql == direct
 
 
-def test_collection_run_is_idempotent(spark, small):
-    import tempfile
+def test_sql_functions_of_few_and_many_weights_agree(spark, odd):
+    from tidewire.operators import scoring
+    from tidewire.plans import archive
+
+    weights = scoring.weight_map(archive.weights(spark, odd))
+    scoring.register_weights(spark, weights, "predict_few", 0.1)
+    scoring.register_weights(spark, weights | {f"unused{i}": 1.0 for i in range(300)}, "predict_many", 0.1)
+    archive.archive(spark, odd).createOrReplaceTempView("posts_for_sql")
+    few, many = ([r[0] for r in spark.sql(f"SELECT predict_{name}(post) FROM posts_for_sql ORDER BY doc_id").collect()] for name in ("few", "many"))
+    assert few == many and set(few) == {0, 1, None}
+
 
+def test_reports_read_the_saved_model(spark, small, monkeypatch):
+    trained = []
+    fit = models.train_stance_model
+    monkeypatch.setattr(models, "train_stance_model", lambda *args, **kwargs: trained.append(args[1]) or fit(*args, **kwargs))
+    for _ in range(2):
+        losses = [r["loss"] for r in training.pooled_training_history(spark, small).orderBy("pass").collect()]
+        assert len(losses) > 2 and losses[-1] < losses[0]
+    assert trained == ["pooled"]
+    folder = tempfile.mkdtemp(prefix="tidewire-described-")
+    training.train_and_save_stance_model(spark, small, folder)
+    stages = training.describe_stance_model(spark, small, f"{folder}/model").collect()
+    assert trained == ["pooled", "sequence"]
+    assert {r["kind"]: r["parameters"] for r in stages}["LogisticRegressionModel"] == (1 << 18) + 1
+
+
+def test_collection_run_is_idempotent(spark, small):
     folder = tempfile.mkdtemp(prefix="tidewire-run-")
     args = dict(terms=("tunnel",), label="P", n=10, sink="archive", archive_path=f"{folder}/archive")
     pages, seen = read_table(spark, small, "timeline_pages"), read_table(spark, small, "seen_authors")

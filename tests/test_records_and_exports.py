@@ -138,6 +138,27 @@ def test_indexed_search_reads_only_its_terms(spark, odd):
     assert "EqualTo(term,tunnel)" in plan.getvalue()
 
 
+def test_term_index_grows_by_new_files_only(spark, odd):
+    from tidewire.functions import text as tx
+    from tidewire.plans import archive
+    from tidewire.streaming import jobs
+
+    base, index = (tempfile.mkdtemp(prefix="tidewire-grown-") for _ in range(2))
+    index += "/index"
+    posts = archive.archive(spark, odd).select("doc_id", "usertag", "post")
+    pairs = posts.select("doc_id", F.explode(tx.tokenize(tx.clean_text(F.col("post")))).alias("term")).distinct()
+    half = F.pmod(F.crc32("doc_id"), F.lit(2))
+    for n in range(2):
+        posts.where(half == n).write.mode("append").parquet(f"{base}/post_archive.parquet")
+        got = jobs.refresh_term_index(spark, base, index).select("doc_id", "term").collect()
+        assert sorted(map(tuple, got)) == sorted(map(tuple, pairs.where(half <= n).collect()))
+    batches = spark.read.parquet(index).select("batch", half).distinct().collect()
+    assert sorted(map(tuple, batches)) == [(0, 0), (1, 1)]
+    assert jobs.refresh_term_index(spark, base, index).count() == len(got)
+    found = archive.search_indexed_posts(spark, base, ["tunnel"], index).collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(map(tuple, archive.search_posts(spark, base, ["tunnel"]).collect()), key=repr) != []
+
+
 def test_every_way_to_cut_a_csv_file_gives_the_same_records(spark):
     folder = tempfile.mkdtemp(prefix="tidewire-cut-")
     with open(os.path.join(folder, "f.csv"), "w", encoding="utf-8", newline="") as f:

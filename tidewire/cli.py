@@ -96,6 +96,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "audit_training_labels": training.audit_training_labels,
     "stream_trending_hashtags": streaming.stream_trending_hashtags,
     "stream_author_bursts": streaming.stream_author_bursts,
+    "refresh_term_index": streaming.refresh_term_index,
     "rank_influential_accounts": accounts.rank_influential_accounts,
 }
 

@@ -49,19 +49,24 @@ def map_elements(spark: SparkSession, array: Column, mapping: dict, default: Col
     return F.transform(mapped, lambda v: F.coalesce(v, default))
 
 
-def weight_sum(spark: SparkSession, array: Column, weights: dict[str, float]) -> Column:
-    """Sum of ``weights`` over the elements (missing terms 0); a null array gives null."""
-    if len(weights) <= LITERAL_MAX_ENTRIES:
-        if not weights:
-            return F.when(array.isNotNull(), F.lit(0.0))
-        lookup = _literal_map({k: float(v) for k, v in weights.items()})
-        return F.aggregate(array, F.lit(0.0), lambda acc, t: acc + F.coalesce(F.try_element_at(lookup, t), F.lit(0.0)))
+def weight_sum_udf(spark: SparkSession, weights: dict[str, float]):
+    """A function that sums broadcast ``weights`` over the elements of an array (missing terms 0)."""
     shared = spark.sparkContext.broadcast({k: float(v) for k, v in weights.items()})
 
     @F.pandas_udf(T.DoubleType())
     def total(arrays: pd.Series) -> pd.Series:
-        # Plain additions in order, as the literal map above adds; sum() would round otherwise.
+        # Plain additions in order, as the literal map of weight_sum adds; sum() would round otherwise.
         table = shared.value
         return arrays.map(lambda ts: None if ts is None else reduce(add, (table.get(t, 0.0) for t in ts), 0.0))
 
-    return total(array)
+    return total
+
+
+def weight_sum(spark: SparkSession, array: Column, weights: dict[str, float]) -> Column:
+    """Sum of ``weights`` over the elements (missing terms 0); a null array gives null."""
+    if len(weights) <= LITERAL_MAX_ENTRIES:
+        if not weights:
+            return F.when(array.isNotNull(), F.lit(0.0))
+        lookup = _literal_map({k: float(v) for k, v in weights.items()})
+        return F.aggregate(array, F.lit(0.0), lambda acc, t: acc + F.coalesce(F.try_element_at(lookup, t), F.lit(0.0)))
+    return weight_sum_udf(spark, weights)(array)

@@ -268,15 +268,13 @@ def linear_weights(model: StanceModel) -> tuple[dict[str, float], float]:
 def register_model_predict(spark: SparkSession, model: StanceModel, name: str = "predict") -> None:
     """Register ``name(text)`` in SQL for an order-blind model.
 
-    The model is linear in term counts, so its weights are inlined into a
-    plain SQL function; stop words carry no weight because they never enter
-    the vocabulary.
+    The model is linear in term counts, so its weights are all it needs; stop
+    words carry none because they never enter the vocabulary.
     """
     if model.settings.contractions_first:
         raise ValueError("the SQL function cleans text with contractions left in place")
     weights, intercept = linear_weights(model)
-    body = scoring.predict_sql(weights, "text", intercept)
-    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING) RETURNS INT RETURN {body}")
+    scoring.register_weights(spark, weights, name, intercept)
 
 
 def score_posts(df: DataFrame, model: StanceModel, tokens: str = "tokens") -> DataFrame:

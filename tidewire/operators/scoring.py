@@ -54,33 +54,35 @@ def score_text(df: DataFrame, weights: DataFrame | dict, text: str, keys: Sequen
     return score_tokens(with_tokens, weights, keys, "_tokens").drop("_tokens")
 
 
-def predict_sql(mapping: dict[str, float], text: str = "text", intercept: float = 0.0) -> str:
-    """The prediction of a literal weight map (plus ``intercept``) as a Spark SQL expression over ``text``."""
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    def lit(s: str) -> str:
-        return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    expr = text
+def register_weights(spark, weights: dict[str, float], name: str = "predict", intercept: float = 0.0) -> None:
+    """Register ``name(text)`` as a temporary SQL function: 1 if the weights (plus ``intercept``) take a text for class 1, else 0.
+
+    The cleaning rules are plain Spark SQL.  Few weights are looked up in a
+    literal map; many are broadcast, and ``<name>_sum`` adds them up.
+    """
+    expr = "text"
     for _, pattern, replacement in tx.CLEANING_RULES:
-        expr = f"regexp_replace({expr}, {lit(pattern)}, {lit(replacement)})"
+        expr = f"regexp_replace({expr}, {_quoted(pattern)}, {_quoted(replacement)})"
     tokens = f"array_remove(split(lower(trim({expr})), ' '), '')"
-    if mapping:
-        pairs = ", ".join(f"{lit(k)}, CAST({float(mapping[k])!r} AS DOUBLE)" for k in sorted(mapping))
-        lookup = f"map({pairs})"
-        total = f"aggregate({tokens}, CAST(0 AS DOUBLE), (acc, t) -> acc + coalesce(try_element_at({lookup}, t), CAST(0 AS DOUBLE)))"
+    if len(weights) > lookup.LITERAL_MAX_ENTRIES:
+        spark.udf.register(f"{name}_sum", lookup.weight_sum_udf(spark, weights))
+        total = f"{name}_sum({tokens})"
+    elif weights:
+        pairs = ", ".join(f"{_quoted(k)}, CAST({float(weights[k])!r} AS DOUBLE)" for k in sorted(weights))
+        total = f"aggregate({tokens}, CAST(0 AS DOUBLE), (acc, t) -> acc + coalesce(try_element_at(map({pairs}), t), CAST(0 AS DOUBLE)))"
     else:
-        total = f"CASE WHEN {text} IS NULL THEN NULL ELSE CAST(0 AS DOUBLE) END"
-    return f"CAST(1.0 / (1.0 + exp(-(CAST({float(intercept)!r} AS DOUBLE) + {total}))) >= 0.5 AS INT)"
+        total = "CASE WHEN text IS NULL THEN NULL ELSE CAST(0 AS DOUBLE) END"
+    body = f"CAST(1.0 / (1.0 + exp(-(CAST({float(intercept)!r} AS DOUBLE) + {total}))) >= 0.5 AS INT)"
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING) RETURNS INT RETURN {body}")
 
 
 def register_predict(spark, weights: DataFrame, name: str = "predict") -> None:
-    """Register ``name(text)`` as a temporary SQL function giving the stance prediction.
-
-    The function body is plain Spark SQL (the cleaning rules and a literal
-    weight map), so it runs inside the JVM wherever SQL calls it.
-    """
-    body = predict_sql(weight_map(weights), "text")
-    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING) RETURNS INT RETURN {body}")
+    """Register ``name(text)`` as a SQL function that gives the stance prediction of a weight table."""
+    register_weights(spark, weight_map(weights), name)
 
 
 def register_sql_functions(spark, weights: DataFrame) -> None:

@@ -23,16 +23,23 @@ def part_of(term: Column) -> Column:
     return F.pmod(F.crc32(term), F.lit(PARTS)).cast("int")
 
 
-def write_term_index(posts: DataFrame, path: str, text: str = "post", key: str = "doc_id") -> None:
+def write_term_index(posts: DataFrame, path: str, text: str = "post", key: str = "doc_id", batch: int | None = None) -> None:
     """Index the cleaned terms of ``posts`` in the new folder ``path``; each term of a post counts once.
 
+    With ``batch`` they are added to an index that grows in numbered batches;
+    a batch that is written again replaces what it wrote before.
+
     Rows are dealt out by term and key, so a term that most posts hold is
     written by several tasks.
     """
     terms = posts.select(key, F.array_distinct(tx.tokenize(tx.clean_text(F.col(text)))).alias("terms"))
     entries = explode_elements(terms, F.col("terms"), "term", [key]).withColumn("part", part_of(F.col("term")))
     dealt = entries.repartitionByRange("part", "term", key).sortWithinPartitions("part", "term", key)
-    dealt.write.partitionBy("part").parquet(path)
+    if batch is None:
+        dealt.write.partitionBy("part").parquet(path)
+    else:
+        out = dealt.withColumn("batch", F.lit(batch).cast("long")).write.partitionBy("batch", "part")
+        out.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def search_term_index(index: DataFrame, posts: DataFrame, terms: Sequence[str], key: str = "doc_id") -> DataFrame:

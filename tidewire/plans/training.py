@@ -8,6 +8,7 @@ and a seeded split in which both copies of a record fall on the same side.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tidewire.operators import dataset, metrics, models, normalize, scoring, stats
 from tidewire.plans import exports
 from tidewire.session import cut_lineage, job_folder
+from tidewire.sources import sinks
 from tidewire.sources.sinks import fresh_folder
 from tidewire.sources.tables import read_table
 
@@ -257,17 +259,29 @@ def choose_serving_model(spark: SparkSession, base: str, out: str | None = None)
     return spark.createDataFrame(rows, "model string, rows long, accuracy double, log_loss double, majority_rate double, chosen boolean")
 
 
-def pooled_training_history(spark: SparkSession, base: str) -> DataFrame:
-    """Training loss per pass of the order-blind classifier, as captured at fit time."""
-    model, _ = train_pooled(spark, base)
-    return models.training_history(spark, model)
+def saved_model(spark: SparkSession, base: str, job: Callable[[SparkSession, str], DataFrame]) -> models.StanceModel:
+    """The model that the training job ``job`` last saved for these tables; runs the job if there is none yet."""
+    runs = f"{job_folder(spark, job.__name__, base)}/run-*/model"
+    for _ in range(2):
+        # The settings are written last, so a model that has them is complete; names of runs begin with their time.
+        settings = sinks.read_existing(spark, f"{runs}/meta", "text")
+        newest = settings and settings.agg(F.max("_metadata.file_path")).first()[0]
+        if newest:
+            return models.StanceModel.load(spark, newest.rsplit("/", 2)[0])
+        job(spark, base)
+    raise RuntimeError(f"{job.__name__} saved no model under {runs}")
 
 
-def describe_stance_model(spark: SparkSession, base: str) -> DataFrame:
-    """Stages of the order-aware classifier with their parameter counts."""
-    train, _ = _split_frames(spark, base)
-    model = models.train_stance_model(train, "sequence", text_settings(spark, base))
-    return models.describe_model(spark, model)
+def pooled_training_history(spark: SparkSession, base: str, model: str | None = None) -> DataFrame:
+    """Training loss per pass of a saved order-blind classifier, by default the last one trained on these tables."""
+    saved = models.StanceModel.load(spark, model) if model else saved_model(spark, base, train_pooled_classifier)
+    return models.training_history(spark, saved)
+
+
+def describe_stance_model(spark: SparkSession, base: str, model: str | None = None) -> DataFrame:
+    """Stages of a saved classifier with their parameter counts, by default the last order-aware one trained on these tables."""
+    saved = models.StanceModel.load(spark, model) if model else saved_model(spark, base, train_and_save_stance_model)
+    return models.describe_model(spark, saved)
 
 
 def holdout_disagreements(spark: SparkSession, base: str) -> DataFrame:

@@ -35,10 +35,10 @@ def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     return lambda batch, batch_id: write_batch(batch, path, batch_id)
 
 
-def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet folder ``path``, or None if nothing has been written there; other errors are raised."""
+def read_existing(spark: SparkSession, path: str, kind: str = "parquet") -> DataFrame | None:
+    """The folder ``path`` of ``kind`` files, or None if nothing has been written there; other errors are raised."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.format(kind).load(path)
     except AnalysisException as error:
         if error.getCondition() in _NOTHING_WRITTEN:
             return None

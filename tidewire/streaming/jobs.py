@@ -22,12 +22,14 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewire.functions.records import message_id, parse_broker_records
 from tidewire.functions.text import hashtags
 from tidewire.operators import scoring
 from tidewire.operators.stats import top_per_group
+from tidewire.operators.term_index import write_term_index
 from tidewire.session import job_folder
 from tidewire.sources import sinks
 from tidewire.sources.broker import read_post_stream
@@ -385,6 +387,20 @@ def stream_author_bursts(spark: SparkSession, base: str) -> DataFrame:
     return join_bursts(sinks.read_newest(spark, paths.output, ["hour", "usertag"], hours.schema))
 
 
+def refresh_term_index(spark: SparkSession, base: str, index: str | None = None) -> DataFrame:
+    """Add the posts of archive files that came since the last run to a stored term index; returns the index.
+
+    The archive only grows, so its files are read as a stream: each is indexed
+    once, and the checkpoint knows which ones are done.  ``search_indexed_posts``
+    takes the folder ``index``.
+    """
+    paths = StreamPaths.under(job_folder(spark, "refresh_term_index", base, *([index] if index else [])))
+    target = index or paths.output
+    posts = spark.readStream.schema(read_table(spark, base, "post_archive").schema).parquet(f"{base.rstrip('/')}/post_archive*.parquet")
+    run_stream(posts, paths, sink=lambda batch, batch_id: write_term_index(spread_over_cores(batch), target, batch=batch_id))
+    return sinks.read_or_empty(spark, target, T.StructType.fromDDL("term string, doc_id string")).select("term", "doc_id")
+
+
 def rescore_archive_to_index(spark: SparkSession, base: str, index: str | None = None) -> DataFrame:
     """Backfill: score the deduplicated archive and upsert it into the index by doc_id; returns the index."""
     from tidewire.functions.text import parse_post_time
