@@ -1,4 +1,4 @@
-"""Smaller building blocks: projections, publishing, external models, normalisation settings."""
+"""Smaller building blocks: publishing, external models, normalisation settings."""
 
 from __future__ import annotations
 
@@ -8,23 +8,12 @@ import tempfile
 import numpy as np
 from pyspark.sql import functions as F
 
-from tidewire.functions import records
 from tidewire.operators import lexicon, models, normalize
 from tidewire.plans import archive
 from tidewire.sources import broker
 from tidewire.sources.tables import read_table
 
 
-def test_projection_helpers(spark):
-    df = spark.createDataFrame([(1, None, 2.5)], "a int, b string, c double")
-    assert records.cast_all_string(df).collect()[0].asDict() == {"a": "1", "b": None, "c": "2.5"}
-    assert records.rename_export(df, ["x", "y", "z"]).columns == ["x", "y", "z"]
-    assert records.drop_incomplete(df, ["b"]).count() == 0
-    assert records.filter_class(spark.createDataFrame([("P",), ("I",)], "label string"), "P").count() == 1
-    nested = spark.createDataFrame([((1, "t"),)], "value struct<n:int,s:string>")
-    assert records.flatten_post(nested).columns == ["n", "s"]
-
-
 def test_publish_posts_round_trip(spark):
     # Made-up posts.
     posts = spark.createDataFrame(
@@ -120,9 +109,4 @@ def test_small_operators(spark):
     assert [r["seq"] for r in curate.slice_posts(df, 2, offset=1).collect()] == [2, 3]
     assert curate.drop_empty_posts(df).count() == 3
     assert {r["label"] for r in curate.assign_label(df, "P").collect()} == {"P"}
-    assert sorted(stats.distinct_values(df, "label").collect(), key=repr) == sorted(
-        [(None,), ("P",), ("I",)], key=repr
-    )
     assert {r["label"]: r["count"] for r in stats.value_counts(df, "label").collect()} == {None: 1, "P": 1, "I": 2}
-    with_time = records.add_ingest_time(df, at="2024-01-01 00:00:00")
-    assert {str(r["ingest_time"]) for r in with_time.collect()} == {"2024-01-01 00:00:00"}

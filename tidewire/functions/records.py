@@ -113,39 +113,3 @@ def encode_post_json(fields: list[str]) -> Column:
 def message_id(*coords: str) -> Column:
     """A document id that depends only on the given record coordinates."""
     return F.concat_ws("-", *[F.col(c).cast("string") for c in coords])
-
-
-def flatten_post(df: DataFrame, column: str = "value") -> DataFrame:
-    """Lift the fields of a struct column to top-level columns."""
-    return df.select(f"{column}.*")
-
-
-def rename_export(df: DataFrame, names: list[str]) -> DataFrame:
-    """Rename columns by position, as exports that carry their own header names are read."""
-    return df.toDF(*names)
-
-
-def cast_all_string(df: DataFrame) -> DataFrame:
-    """Every column cast to string in one projection; nulls stay null."""
-    return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
-
-
-def project_posts(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Keep only ``columns``, in that order."""
-    return df.select(*columns)
-
-
-def drop_incomplete(df: DataFrame, required: list[str]) -> DataFrame:
-    """Drop rows with a null in any of the ``required`` columns."""
-    return df.dropna(subset=list(required))
-
-
-def filter_class(df: DataFrame, label: str, column: str = "label") -> DataFrame:
-    """Keep the rows of one class."""
-    return df.where(F.col(column) == label)
-
-
-def add_ingest_time(df: DataFrame, at=None, column: str = "ingest_time") -> DataFrame:
-    """Add the processing time, or the fixed time ``at`` (for reproducible runs)."""
-    value = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
-    return df.withColumn(column, value)

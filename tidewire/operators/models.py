@@ -277,17 +277,6 @@ def register_model_predict(spark: SparkSession, model: StanceModel, name: str =
     scoring.register_weights(spark, weights, name, intercept)
 
 
-def score_posts(df: DataFrame, model: StanceModel, tokens: str = "tokens") -> DataFrame:
-    """Class-1 probability ``score`` and ``prediction`` of each row's tokens."""
-    return model.score(df, tokens)
-
-
-def persist_model(model: StanceModel, path: str) -> StanceModel:
-    """Save ``model`` with its vocabulary and text settings under ``path`` and load it back."""
-    model.save(path)
-    return StanceModel.load(SparkSession.getActiveSession(), path)
-
-
 def score_with_external_model(
     df: DataFrame,
     make_predict_fn,

@@ -83,8 +83,3 @@ def register_weights(spark, weights: dict[str, float], name: str = "predict", in
 def register_predict(spark, weights: DataFrame, name: str = "predict") -> None:
     """Register ``name(text)`` as a SQL function that gives the stance prediction of a weight table."""
     register_weights(spark, weight_map(weights), name)
-
-
-def register_sql_functions(spark, weights: DataFrame) -> None:
-    """Register the SQL functions of the stance model: ``predict(text)``."""
-    register_predict(spark, weights)

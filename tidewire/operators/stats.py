@@ -80,8 +80,3 @@ def profile_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Data
         ),
     )
     return stacked.select("ord", "column", "type", F.col("non_null").cast("long"), F.col("_rows").cast("long").alias("rows"))
-
-
-def distinct_values(df: DataFrame, column: str) -> DataFrame:
-    """The distinct values of ``column``, null included."""
-    return df.select(column).distinct()

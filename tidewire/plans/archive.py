@@ -153,26 +153,20 @@ def _lexicons(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
 def normalize_posts_full(spark: SparkSession, base: str) -> DataFrame:
     """Normalised tokens, lemmatised by part of speech, then stemmed."""
     pos, lemmas = _lexicons(spark, base)
-    normed = normalized_archive(spark, base).select("doc_id", "clean_text", "tokens")
-    return lexicon.lemmatize_and_stem(normed, pos, lemmas).select("doc_id", "clean_text", "tokens")
-
-
-def _token_rows(spark: SparkSession, base: str) -> DataFrame:
-    normed = normalized_archive(spark, base)
-    return lexicon.explode_tokens(normed, ["doc_id"])
+    posts = archive(spark, base).select("doc_id", "post")
+    return normalize.normalize_text(posts, stop_words(spark, base), pos_lexicon=pos, lemma_lexicon=lemmas).select("doc_id", "clean_text", "tokens")
 
 
 def tag_pos(spark: SparkSession, base: str) -> DataFrame:
     """One row per normalised token with its most frequent tag and coarse class."""
     pos, _ = _lexicons(spark, base)
-    return lexicon.tag_tokens(_token_rows(spark, base), pos).select("doc_id", "pos", "token", "tag", "coarse")
+    return lexicon.tag_pos(normalized_archive(spark, base), pos, ["doc_id"]).select("doc_id", "pos", "token", "tag", "coarse")
 
 
 def lemmatize_tokens(spark: SparkSession, base: str) -> DataFrame:
     """One row per normalised token with its lemma for its coarse class."""
     pos, lemmas = _lexicons(spark, base)
-    tagged = lexicon.tag_tokens(_token_rows(spark, base), pos)
-    return lexicon.lemmatize_tokens(tagged, lemmas).select("doc_id", "pos", "token", "coarse", "lemma")
+    return lexicon.lemmatize(normalized_archive(spark, base), pos, lemmas, ["doc_id"]).select("doc_id", "pos", "token", "coarse", "lemma")
 
 
 def stem_corpus(spark: SparkSession, base: str) -> DataFrame:

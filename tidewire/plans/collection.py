@@ -172,8 +172,3 @@ def collect_search_run(
     )
     sinks.store_count(spark, folder, sink, result.saved)
     return result.posts
-
-
-def extract_post_fields(pages: DataFrame, patterns: dict[str, str] | None = None) -> DataFrame:
-    """Body, author and post time of stored pages, with element patterns for the page layout."""
-    return extract_posts(pages, patterns=patterns)
