@@ -80,6 +80,14 @@ def test_parse_export_files(spark):
     assert sorted(r["record_no"] for r in kept) == [1, 2, 4]
 
 
+def test_each_export_file_reaches_python_alone(spark):
+    files = spark.createDataFrame([(f"f{i}", f"post,usertag\nhello {i},@a\n") for i in range(20)] + [(None, "post\nx\n"), ("none", None)], "file_name string, content string").coalesce(1)
+    parsed = exports.parse_export_files(files)
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapGroupsInPandas [file_name" in plan and "MapInPandas _parse" not in plan
+    assert {(r["file_name"], r["post"]) for r in parsed.collect()} == {(None, "x"), *((f"f{i}", f"hello {i}") for i in range(20))}
+
+
 def test_spark_csv_reader_agrees(spark):
     folder = tempfile.mkdtemp(prefix="tidewire-csv-")
     with open(os.path.join(folder, "f.csv"), "w", encoding="utf-8") as f:

@@ -8,9 +8,9 @@ read them:
   (``read_posts_csv``), one task per file;
 * files of any size on storage by many tasks per file (``large_csv``);
 * a table holding whole files in a ``content`` column (``parse_export_files``),
-  where each file is parsed by Python's standard ``csv`` module inside
-  ``mapInPandas``; files are spread over tasks and each task parses only the
-  files it holds.
+  where each file is parsed by Python's standard ``csv`` module as a group of
+  its own; files are spread over tasks and each task holds one file at a time
+  in Python, however many it parses.
 """
 
 from __future__ import annotations
@@ -77,7 +77,7 @@ def parse_export_files(files: DataFrame) -> DataFrame:
     seventh are dropped and ``field_count`` keeps the true width.  ``position``
     counts the records that are not too wide, for which it is null.
     """
-    return files.select("file_name", "content").mapInPandas(_parse_files, RECORD_SCHEMA)
+    return files.select("file_name", "content").groupBy("file_name").applyInPandas(_parse_files, RECORD_SCHEMA)
 
 
 def skip_wide_records(records: DataFrame) -> DataFrame:
