@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidewire.functions.records import parse_post_json
 from tidewire.operators import dataset, normalize, scoring
 from tidewire.plans import archive, exports, training
+from tidewire.sources.broker import RECORD_SCHEMA
 from tidewire.sources.exports import parse_export_files
 from tidewire.streaming import jobs
 
@@ -30,6 +31,16 @@ def test_stance_windows_count_each_message_once(spark, small):
     assert {(r["window_start"], r["prediction"]): r["posts"] for r in jobs.stream_stance_windows(spark, small).collect()} == expected
 
 
+def test_stance_windows_clean_each_text_once(spark):
+    # Made-up broker values: a post, one without text and one without a time.
+    values = ['{"text":"a tunnel","time_date":"2024-05-01 10:07:00"}', '{"time_date":"2024-05-01 10:07:00"}', '{"text":"a tunnel"}', None]
+    rows = [("posts_live", 0, i, None, None, v and v.encode()) for i, v in enumerate(values)]
+    counts = jobs.stance_windows(jobs.classify_stream(spark.createDataFrame(rows, RECORD_SCHEMA), {"tunnel": 1.0}))
+    assert [(r["prediction"], r["posts"]) for r in counts.collect()] == [(1, 1)]
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("https?://") == 1
+
+
 def test_only_a_single_json_object_is_a_post(spark):
     # Made-up broker values, some broken on purpose.
     values = ['{"post":"a"}', ' {"post":"a"} ', '{"post":"a"} junk', '{"post":"a"} {"post":"b"}', '{"post":"a"},{"post":"b"}', "[]", "", "{oops", '{"post":"a"', None]

stream_stance_windows: clean and score each text once

Symptom: stream_stance_windows took 1629 CPU seconds per GB of input, nearly all of it in the stage that parses and scores the messages.
Evidence: The optimized plan had the whole cleaning and scoring chain twice, in the projection and in the filter on prediction that Spark had pushed below it.
Fix: The windows leave out rows by their text, which is null exactly where the prediction is null and is cheap to filter on.
Effect: at 1 GB of input CPU 1135 -> 874 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 71 -> 46 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4788 -> 2910 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.72 GB, longest task 168 -> 107 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1182 -> 870 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 74 -> 47 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -318,8 +318,13 @@ def stream_stance_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stance_windows(scored: DataFrame, delay: str = "200 days") -> DataFrame:
-    """Distinct messages per 10 minutes of post time and side; ``delay`` is how late a post may arrive to count."""
-    timed = scored.where(F.col("time_date").isNotNull() & F.col("prediction").isNotNull()).withWatermark("time_date", delay)
+    """Distinct messages per 10 minutes of post time and side; ``delay`` is how late a post may arrive to count.
+
+    Every text has a prediction, so ``text`` tells which rows to leave out: Spark
+    copies what a filter reads below the projection, and for ``prediction`` that
+    is all of the cleaning and scoring.
+    """
+    timed = scored.where(F.col("time_date").isNotNull() & F.col("text").isNotNull()).withWatermark("time_date", delay)
     window = F.window("time_date", "10 minutes")
     counts = timed.dropDuplicates([*RECORD_KEY, "time_date"]).groupBy(window.alias("window"), "prediction").count()
     return counts.select(F.col("window.start").alias("window_start"), "prediction", F.col("count").alias("posts"))
