@@ -76,3 +76,26 @@ def test_few_rows_are_scored_exactly():
         found, scores = index.search(query, 5)
         assert sorted(scores.tolist(), reverse=True)[:5] == sorted((rows @ query).tolist(), reverse=True)[:5]
     assert np.mean(scored) < 0.25 * len(rows)
+
+
+def test_less_than_half_of_the_lists_is_read():
+    random = np.random.default_rng(8)
+    rows = np.floor(random.normal(size=(4000, 64)) * 32).astype(int)
+    index, read = ImpactIndex(rows), []
+    order = index.order
+    index.order = type("Counted", (), {"__getitem__": lambda self, at: read.append(order[at].size) or order[at]})()
+    for query in rows[:20]:
+        index.search(query, 5)
+    assert sum(read) < 0.5 * 20 * rows.size
+
+
+def test_products_are_exact_for_vectors_of_all_lengths():
+    random = np.random.default_rng(9)
+    normal = random.normal(size=(700, 12)) * 50
+    for rows in (normal, normal * random.exponential(size=(700, 1)) ** 3, normal + 4000, np.sign(normal), normal * (np.arange(12) > 8), normal[:3], normal[:, :1]):
+        rows = np.floor(rows).astype(int)
+        for query in (*rows[:3], -rows[0], rows[0] * 0):
+            scores = rows @ query
+            wanted = np.flatnonzero(scores >= np.sort(scores)[-min(5, len(rows))])
+            found, products = ImpactIndex(rows).search(query, 5)
+            assert found.tolist() == wanted.tolist() and products.tolist() == scores[wanted].tolist()

op4_impact_ordered_top_k: read fewer list entries per query

Symptom: op4_impact_ordered_top_k took 1301 CPU seconds per GB of input, 990 of its 1300 in Python, nearly all in the search of the lists.
Evidence: Each query read 72 % of all list entries before the bound left few enough rows. Rows were bounded by the largest impact that each unread component could still add, which is far too much for dense vectors.
Fix: An impact is now what a component takes from the product, half its squared difference from the query. The lists are read from both ends by descending impact, and exact products of the most promising rows set the limit that others must reach. About 28 % of the entries are read; results are exact as before.
Effect: at 0.6 GB of input CPU 320 -> 248 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 8332 -> 3422 s, shuffle 5.32 -> 5.32 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 130 -> 49 s, peak JVM execution memory of a task 279 -> 279 MB; with hot keys, at 0.6 GB of input CPU 258 -> 216 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -1,12 +1,14 @@
 """Exact top-k search by inner product of integer vectors, score at a time.
 
-Per component, rows are listed by descending impact, the product with the
-query's component over the least possible one.  A query adds up the lists'
-segments by descending impact over all components.  What a row has not yet
-received is at most the current impact, or the component's largest one if that
-is less, for each component left.  That proves for most rows that they are not
-among the best.  The search stops once only few
-rows are left, which are then scored exactly.
+The product of two vectors is half the sum of their squared lengths, less half
+the squared difference of each component.  Those halves are the impacts: what a
+component takes from a row's score.  Per component, rows are listed by value,
+so the greatest impacts stand at the two ends.  A query is first brought to the
+rows' usual length, which changes no order, and then reads the ends of all lists
+by descending impact.  What a row has lost by then bounds its product, and the
+products of the rows with the highest bounds tell which others cannot be among
+the best.  The search stops once only few rows are left, which are then scored
+exactly.
 """
 
 from __future__ import annotations
@@ -20,9 +22,9 @@ from tidewire.llm.common import ship_package
 from tidewire.llm.vectors import best, flattened, found_rows, matrix, per_query, prepared, usable
 
 BLOCK = 16_384  # rows of one index, and queries that meet it at once
-STEPS = (0.3, 0.07, 0.05, 0.03, 0.0)  # impacts at which to look whether to stop, as shares of the largest
-FEW = 0.4  # share of the rows that are scored exactly at most, unless more are tied
-_SEEN = float(1 << 36)  # counts the components a row has received, beside the sum of their impacts
+STEPS = (1.1, 0.7, 0.4, 0.0)  # differences at which to look whether to stop, as shares of the usual one
+FEW = 0.25  # share of the rows that are scored exactly at most, unless more are tied
+FIRST = 64  # rows that are scored at each look, besides those asked for
 
 
 class ImpactIndex:
@@ -30,39 +32,41 @@ class ImpactIndex:
 
     def __init__(self, rows: np.ndarray):
         self.rows = rows.astype(float)  # products of such integers are exact in double precision
-        self.order = np.argsort(rows, axis=0, kind="stable").T.copy()
-        self.values = np.take_along_axis(rows.T, self.order, axis=1)
+        self.halves = np.einsum("ij,ij->i", self.rows, self.rows) / 2
+        self.length = float(np.sqrt(2 * self.halves.mean()))
+        # The lists stand end to end; a shift for each component keeps the whole in order.
+        span = 2 * np.abs(self.rows).max() + 1
+        self.shifts = span * np.arange(rows.shape[1])
+        self.slack = (span * rows.shape[1]) ** 2 * 2.0**-50  # for rounding
+        lists = self.rows.T.copy()
+        self.order = lists.argsort(axis=1).ravel()
+        lists.sort(axis=1)
+        lists += self.shifts[:, None]
+        self.values = lists.ravel()
 
     def search(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows that include the ``k`` of largest product (and all equal to the last), and their products."""
-        n, used = len(self.rows), np.flatnonzero(query)
-        ends = np.stack([self.values[:, 0] * query, self.values[:, -1] * query])
-        least, reach = ends.min(axis=0), ends.max(axis=0) - ends.min(axis=0)
-        top = int(reach.max())
-        done = np.where(query > 0, n, 0)  # lists are read from the end where a larger value has more impact
-        sums, possible = np.zeros(n), np.arange(n)
-        for step in STEPS if n > k and top else ():
-            bound = int(step * top)
-            docs, gains = [], []
-            listed = reach[used] > bound  # other components have no entries of that impact
-            for d in used[listed].tolist():
-                q, needed = int(query[d]), bound + int(least[d])
-                if q > 0:
-                    until = int(np.searchsorted(self.values[d], -(-needed // q)))
-                    part = slice(until, done[d])
-                else:
-                    until = int(np.searchsorted(self.values[d], needed // q, "right"))
-                    part = slice(done[d], until)
-                done[d] = until
-                docs.append(self.order[d, part])
-                gains.append(self.values[d, part] * q + (_SEEN - least[d]))
-            sums += np.bincount(np.concatenate(docs), np.concatenate(gains), n)
-            seen = np.floor(sums / _SEEN)
-            received = sums - seen * _SEEN
-            left = (listed.sum() - seen) * bound + reach[used][~listed].sum()
-            possible = np.flatnonzero(received + left >= np.partition(received, n - k)[n - k])
-            if len(possible) <= FEW * n:
-                break
+        n, width, length = len(self.rows), len(query), float(np.linalg.norm(query))
+        possible = np.arange(n)
+        if n > k and length and self.length:
+            scale = self.length / length
+            wanted = query * scale + self.shifts
+            bounds = self.halves + self.length**2 / 2
+            low = n * np.arange(width)  # of each list, what lies between low and high is not read yet
+            high = low + n
+            for step in STEPS:
+                reach = step * self.length * (2 / width) ** 0.5
+                left, right = np.clip(self.values.searchsorted((wanted - reach, wanted + reach)), low, high)
+                begins, ends = np.concatenate([low, right]), np.concatenate([left, high])
+                parts = [slice(*part) for part in zip(begins.tolist(), ends.tolist(), strict=True)]
+                apart = np.concatenate([self.values[part] for part in parts]) - np.repeat(np.tile(wanted, 2), ends - begins)
+                bounds -= np.bincount(np.concatenate([self.order[part] for part in parts]), apart * apart / 2, n)
+                low, high = left, right
+                first = np.argpartition(-bounds, k + FIRST)[: k + FIRST] if n > k + FIRST else np.arange(n)
+                scores = self.rows[first] @ query
+                possible = np.flatnonzero(bounds >= np.partition(scores, len(scores) - k)[len(scores) - k] * scale - self.slack)
+                if len(possible) <= FEW * n:
+                    break
         scores = self.rows[possible] @ query
         keep = best(scores, k)
         return possible[keep], scores[keep].astype(np.int64)
