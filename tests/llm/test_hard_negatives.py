@@ -35,6 +35,19 @@ def test_cells_far_from_the_query_are_not_scored():
     assert sum(seen) < 2000
 
 
+def test_few_rows_are_copied_where_no_cell_is_far():
+    random = np.random.default_rng(3)
+    rows = np.round(random.normal(size=(6000, 32)) * 100).astype(int)
+    index, copied = hard_negatives.CellIndex(rows), []
+    index.rows = type("Counted", (), {"__getitem__": lambda self, at: copied.append(len(at)) or rows[at].astype(float), "__matmul__": lambda self, query: rows @ query})()
+    for query in rows[:10]:
+        scores = rows @ query
+        (found,) = index.search(query.astype(float), np.ones(6000, bool), [(-(2**62), 2**62)], 5)
+        assert sorted(found[:, 1].tolist()) == sorted(scores.tolist())[-len(found) :] and len(found) >= 5
+    assert sum(copied) < 0.3 * 10 * len(rows)
+    assert [len(found) for found in index.search(rows[0].astype(float), np.zeros(6000, bool), [(-5, 5), (5, 1)], 3)] == [0, 0]
+
+
 def test_negatives_match_a_comparison_of_all_rows(spark):
     vectors, df = embeddings(spark)
     df = df.selectExpr("*", "case when vec_id % 11 = 0 then null when vec_id between 650 and 900 then 1 else int(vec_id % 3) end as label", "'x' as group", "1 as windows")

op13_hard_negatives: score the rows of an anchor in two steps

Symptom: op13_hard_negatives took 994 and 990 CPU seconds per GB of input in two runs, 675 and 687 of them in Python, most of it in the two searches of the cells.
Evidence: A profile of the search showed rows copied out one by one before they were scored, up to five passes over all scores found so far, and a heap that took each cell in turn, though the bounds ruled out hardly any.
Fix: All cell bounds are computed at once. The best cells are scored first, their scores tell which other cells are needed, and those are scored together; where they hold many rows, by one product with the whole part.
Effect: at 0.6 GB of input CPU 320 -> 270 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 5448 -> 2844 s, shuffle 10.68 -> 10.68 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 55 -> 26 s, peak JVM execution memory of a task 323 -> 323 MB; with hot keys, at 0.6 GB of input CPU 272 -> 267 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -3,16 +3,13 @@
 Rows are dealt into parts, each with an inverted multi-index of its own: both
 halves of a vector belong to a cluster, and the pair of clusters is its cell.
 No inner product in a cell exceeds the sum of two bounds, one per half, each
-made of the cluster's centre and radius.  A query takes cells from a heap by
-that sum and stops once no cell left can change its result, so results are
-exact.
+made of the cluster's centre and radius.  A query scores the cells of the
+highest sums first.  What it finds there tells which other cells can change its
+result, and these are scored together, so results are exact.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -25,7 +22,8 @@ from tidewire.llm.vectors import matrix, usable
 PART = 16_384  # rows of one index
 ASKED = 512  # anchors that meet an index in one task
 CELL = 64  # rows of a cell, on average
-LOOK = 512  # rows that a query scores before it first looks whether to stop; each time it takes twice as many
+LOOK = 512  # rows that a query visits before it looks which others it needs
+MANY = 0.25  # share of the rows from which one product with all of them costs less than to pick them out
 
 
 class CellIndex:
@@ -40,70 +38,54 @@ class CellIndex:
         for half, sample in zip(self._halves(self.rows), self._halves(drawn), strict=True):
             book = codebook(sample, centres) if half.shape[1] else np.zeros((1, 0))
             nearest = distances(half, book).argmin(axis=1)
-            radii = np.full(len(book), -1.0)  # stays for a cluster without rows
+            radii = np.zeros(len(book))
             np.maximum.at(radii, nearest, np.linalg.norm(half - book[nearest], axis=1))
             self.books.append(book)
             self.radii.append(radii)
             found.append(nearest)
         cell = found[0] * len(self.books[1]) + found[1]
         self.order = np.argsort(cell, kind="stable")
-        self.begin = np.searchsorted(cell[self.order], np.arange(len(self.books[0]) * len(self.books[1]) + 1))
+        begin = np.searchsorted(cell[self.order], np.arange(len(self.books[0]) * len(self.books[1]) + 1))
+        self.filled = np.flatnonzero(np.diff(begin))
+        self.begin, self.end = begin[self.filled], begin[self.filled + 1]
 
     def _halves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return vectors[..., : self.cut], vectors[..., self.cut :]
 
-    def by_bound(self, query: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
-        """The cells' rows, each with a bound that no product there or in any later cell exceeds."""
-        bounds = []
-        for half, book, radii in zip(self._halves(query), self.books, self.radii, strict=True):
-            bound = np.where(radii >= 0, book @ half + np.maximum(radii, 0) * np.linalg.norm(half), -np.inf)
-            order = np.argsort(-bound)[: int((radii >= 0).sum())]
-            bounds.append((order.tolist(), bound[order].tolist()))
-        (one, first), (two, second) = bounds
-        slack = 1e-9 * sum(map(abs, (first[0], first[-1], second[0], second[-1])))  # for rounding
-        heap = [(-first[0] - second[0], 0, 0)]
-        while heap:
-            bound, i, j = heapq.heappop(heap)
-            cell = one[i] * len(self.books[1]) + two[j]
-            if self.begin[cell] < self.begin[cell + 1]:
-                yield slack - bound, self.order[self.begin[cell] : self.begin[cell + 1]]
-            if j + 1 < len(two):
-                heapq.heappush(heap, (-first[i] - second[j + 1], i, j + 1))
-            if j == 0 and i + 1 < len(one):
-                heapq.heappush(heap, (-first[i + 1] - second[0], i + 1, 0))
+    def bounds(self, query: np.ndarray) -> np.ndarray:
+        """For each cell that has rows, a bound that no product there exceeds."""
+        one, two = (book @ half + radii * np.linalg.norm(half) for half, book, radii in zip(self._halves(query), self.books, self.radii, strict=True))
+        slack = 1e-9 * (np.abs(one).max() + np.abs(two).max())  # for rounding
+        return np.add.outer(one, two).ravel()[self.filled] + slack
+
+    def scored(self, cells: np.ndarray, query: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``allowed`` rows of some cells, and their products with the query."""
+        parts = zip(self.begin[cells].tolist(), self.end[cells].tolist(), strict=True)
+        at = np.concatenate([self.order[:0], *(self.order[begin:end] for begin, end in parts)])
+        at = at[allowed[at]]
+        return at, (self.rows @ query)[at] if len(at) > MANY * len(allowed) else self.rows[at] @ query
 
     def search(self, query: np.ndarray, allowed: np.ndarray, windows: list[tuple[int, int]], n: int) -> list[np.ndarray]:
         """For each window of scores (least, most), the ``allowed`` rows that include its ``n`` of highest score, with all that equal the last."""
-        rows, scores = [np.zeros(0, np.int64)], [np.zeros(0)]
-        waiting, size, enough, left = [], 0, LOOK, set(range(len(windows)))
-        found = [np.zeros((0, 2), np.int64)] * len(windows)
-
-        def look(bound: float) -> None:
-            """Score what waits, and settle the windows that nothing below ``bound`` can change."""
-            at = np.concatenate(waiting)
-            at = at[allowed[at]]
-            rows.append(at)
-            scores.append(self.rows[at] @ query)
-            all_rows, all_scores = np.concatenate(rows), np.concatenate(scores)
-            for w in list(left):
-                least, most = windows[w]
-                inside = np.flatnonzero((all_scores >= least) & (all_scores <= most))
-                last = np.partition(all_scores[inside], len(inside) - n)[len(inside) - n] if len(inside) >= n else least
-                if bound < last:
-                    inside = inside[all_scores[inside] >= last]
-                    found[w] = np.stack([all_rows[inside], all_scores[inside].astype(np.int64)], axis=1)
-                    left.remove(w)
-
-        for bound, cell in self.by_bound(query):
-            if size >= enough:
-                look(bound)
-                waiting, size, enough = [], 0, 2 * enough
-                if not left:
-                    return found
-            waiting.append(cell)
-            size += len(cell)
-        if waiting:
-            look(-np.inf)
+
+        def inside(scores: np.ndarray, least: int, most: int) -> tuple[np.ndarray, float]:
+            """Which scores lie in a window, and the ``n``-th best of them, or ``least`` if there are fewer."""
+            at = np.flatnonzero((scores >= least) & (scores <= most))
+            return at, np.partition(scores[at], len(at) - n)[len(at) - n] if len(at) >= n else least
+
+        bounds = self.bounds(query)
+        order = np.argsort(-bounds)
+        first = int(np.searchsorted(np.cumsum((self.end - self.begin)[order]), LOOK)) + 1
+        rows, scores = self.scored(order[:first], query, allowed)
+        needed = min((inside(scores, *window)[1] for window in windows), default=np.inf)  # no window needs a lower score
+        more, more_scores = self.scored(order[first:][bounds[order[first:]] >= needed], query, allowed)
+        rows, scores = np.concatenate([rows, more]), np.concatenate([scores, more_scores])
+        enough = scores >= needed
+        rows, scores, found = rows[enough], scores[enough], []
+        for window in windows:
+            at, last = inside(scores, *window)
+            at = at[scores[at] >= last]
+            found.append(np.stack([rows[at], scores[at].astype(np.int64)], axis=1))
         return found
 
 
